@@ -28,7 +28,7 @@ def sales_metrics(orders: DataFrame, group_cols: Sequence[Column | str], run_ts=
 
     Paid means status ``paid``; the refund rate is refunded orders over all orders of the group,
     rounded half up to 4 decimals; the average is net revenue over paid orders rounded half up to
-    cents and null when nothing is paid. ``updated_at`` is ``run_ts`` when given.
+    cents and null when nothing is paid. ``updated_at`` is ``run_ts`` (null when not given).
     """
     paid = _is(PAID)
     out = orders.groupBy(*group_cols).agg(
@@ -47,9 +47,7 @@ def sales_metrics(orders: DataFrame, group_cols: Sequence[Column | str], run_ts=
                     F.round(F.col("__refunded").cast("decimal(20,0)") / F.col("__orders").cast("decimal(20,0)"), 4)
                     .cast(RATE))
     )
-    if run_ts is not None:
-        out = out.withColumn("updated_at", F.lit(run_ts).cast("timestamp"))
-    return out
+    return out.withColumn("updated_at", F.lit(run_ts).cast("timestamp"))
 
 
 DAILY_COLUMNS = ("dt", "paid_orders", "unique_buyers", "gross_revenue_eur", "net_revenue_eur",
