@@ -17,13 +17,11 @@ from tidyhouse.functions.text import as_column
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Calendar date, optionally followed by a time (T or space, HH:MM, optional seconds and fraction)
-# and an optional UTC offset (Z or +-HH:MM).
+# and an optional UTC offset (Z or +-HH:MM). Groups: date, HH:MM, :SS[.fraction], offset.
 INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?:[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
-_HAS_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]"
-_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 TRUE_SPELLINGS = ("true", "1")
 FALSE_SPELLINGS = ("false", "0")
@@ -43,13 +41,18 @@ def parse_id(col: Column | str) -> Column:
 def parse_instant(col: Column | str) -> Column:
     """ISO-8601 date or date-time to a UTC instant; a value with no offset is taken as UTC.
 
-    Missing parts are made explicit (midnight, ``Z``) so the result does not depend on the
-    session time zone. Impossible dates such as 2026-02-30 give null.
+    The value is rebuilt from its parts with every optional part made explicit (midnight, seconds,
+    ``Z``), so the result does not depend on the session time zone. Impossible dates such as
+    2026-02-30 give null.
     """
     c = as_column(col)
-    with_time = F.when(c.rlike(_HAS_TIME), c).otherwise(F.concat(c, F.lit("T00:00:00")))
-    with_zone = F.when(c.rlike(_HAS_OFFSET), with_time).otherwise(F.concat(with_time, F.lit("Z")))
-    return F.when(c.rlike(INSTANT_PATTERN), with_zone.try_cast("timestamp"))
+
+    def part(i: int, default: str) -> Column:
+        p = F.regexp_extract(c, INSTANT_PATTERN, i)
+        return F.when(p == "", F.lit(default)).otherwise(p)
+
+    full = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    return F.when(c.rlike(INSTANT_PATTERN), full.try_cast("timestamp"))
 
 
 def parse_amount(col: Column | str) -> Column:

@@ -29,6 +29,7 @@ def sales_metrics(orders: DataFrame, group_cols: Sequence[Column | str], run_ts=
     Paid means status ``paid``; the refund rate is refunded orders over all orders of the group,
     rounded half up to 4 decimals; the average is net revenue over paid orders rounded half up to
     cents and null when nothing is paid. ``updated_at`` is ``run_ts`` (null when not given).
+    ``__orders`` (all orders of the group) and ``__refunded`` are kept for callers that need them.
     """
     paid = _is(PAID)
     out = orders.groupBy(*group_cols).agg(

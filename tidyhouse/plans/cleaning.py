@@ -57,14 +57,15 @@ def stage_customers(raw: DataFrame) -> DataFrame:
     return customer_values(distinct_lines(raw))
 
 
-CUSTOMER_RULES = [
-    ("invalid_customer_id", F.col("customer_id").isNull()),
-    ("invalid_signup_ts", F.col("signup_ts").isNull()),
-]
+def customer_rules() -> list:
+    return [
+        ("invalid_customer_id", F.col("customer_id").isNull()),
+        ("invalid_signup_ts", F.col("signup_ts").isNull()),
+    ]
 
 
 def tag_customers(raw: DataFrame) -> DataFrame:
-    return tag_rejects(customer_values(raw), CUSTOMER_RULES)
+    return tag_rejects(customer_values(raw), customer_rules())
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -184,13 +185,14 @@ def stage_events(raw: DataFrame) -> DataFrame:
     return event_values(distinct_lines(raw))
 
 
-EVENT_RULES = [
-    ("invalid_event_id", F.col("event_id").isNull() | (F.col("event_id") == "")),
-    ("invalid_customer_id", F.col("customer_id").isNull()),
-    ("invalid_event_ts", F.col("event_ts").isNull()),
-    ("invalid_event_type", missing_or_outside("event_type", EVENT_TYPES)),
-    ("invalid_order_id", F.col("order_id_given") & F.col("order_id").isNull()),
-]
+def event_rules() -> list:
+    return [
+        ("invalid_event_id", F.col("event_id").isNull() | (F.col("event_id") == "")),
+        ("invalid_customer_id", F.col("customer_id").isNull()),
+        ("invalid_event_ts", F.col("event_ts").isNull()),
+        ("invalid_event_type", missing_or_outside("event_type", EVENT_TYPES)),
+        ("invalid_order_id", F.col("order_id_given") & F.col("order_id").isNull()),
+    ]
 
 ROUTE = "__route"
 
@@ -213,7 +215,7 @@ def first_exact_copies(raw: DataFrame) -> DataFrame:
 
 def tag_events(raw: DataFrame) -> DataFrame:
     """Event lines left after the exact-copy step, tagged; keeps position and route."""
-    return tag_rejects(event_values(first_exact_copies(raw)), EVENT_RULES)
+    return tag_rejects(event_values(first_exact_copies(raw)), event_rules())
 
 
 def clean_events_from_tagged(tagged: DataFrame) -> DataFrame:

@@ -280,7 +280,7 @@ SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS order
        CAST(coalesce(sum(net_amount_eur) FILTER (WHERE status = 'paid'), 0) AS DECIMAL(18,2)) AS net_revenue_eur,
        CAST(CAST((2 * 10000 * count(*) FILTER (WHERE status = 'refunded') + count(*)) // (2 * count(*)) AS DOUBLE) / 10000
             AS DECIMAL(10,4)) AS refund_rate
-FROM fct_o GROUP BY 1""", CLEANING_CTES, LOADED_CTES)
+FROM fct_o WHERE created_at IS NOT NULL GROUP BY 1""", CLEANING_CTES, LOADED_CTES)
 
 ORPHAN_ORDERS_SQL = _with("""
 SELECT order_id, customer_id, created_at, status FROM fct_o

@@ -114,11 +114,11 @@ def daily_sales_by_country_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly sales metrics over the loaded order fact; buyers counted once per month."""
-    orders = _loaded_orders(spark, base_dir).withColumn("month", F.trunc(utc_day("created_at"), "month"))
+    orders = (_loaded_orders(spark, base_dir).filter(F.col("created_at").isNotNull())
+              .withColumn("month", F.trunc(utc_day("created_at"), "month")))
     m = sales_metrics(orders, ["month"], total_type="decimal(18,2)")
-    counts = orders.groupBy("month").agg(F.count(F.lit(1)).alias("orders"))
-    return m.join(counts, "month").select("month", "orders", "paid_orders", "unique_buyers", "gross_revenue_eur",
-                                          "net_revenue_eur", "refund_rate")
+    return m.select("month", F.col("__orders").alias("orders"), "paid_orders", "unique_buyers", "gross_revenue_eur",
+                    "net_revenue_eur", "refund_rate")
 
 
 def customer_order_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,13 +177,10 @@ def mart_fact_mismatch_days_job(spark: SparkSession, base_dir: str) -> DataFrame
                        "mart_net_revenue_eur", "fact_net_revenue_eur")
 
 
-_STATUS_OK = F.col("status").isin(*C.ORDER_STATUSES)
-
-
 def order_status_transitions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status changes between consecutive versions of each order in the change feed."""
     staged = C.stage_orders(read_landing(spark, base_dir, "orders")).filter(
-        F.col("order_id").isNotNull() & F.col("updated_at").isNotNull() & _STATUS_OK)
+        F.col("order_id").isNotNull() & F.col("updated_at").isNotNull() & F.col("status").isin(*C.ORDER_STATUSES))
     w = Window.partitionBy("order_id").orderBy("updated_at", "file_id", "line_no")
     pairs = staged.select("order_id", F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"))
     changes = pairs.filter(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))

@@ -158,7 +158,7 @@ class EventIngest:
         firsts = keep_first(lines, ["__content"])
         new = firsts.join(self.seen.before(batch_id).withColumnRenamed("content", "__content"), "__content", "left_anti")
         self.seen.write(new.select(F.col("__content").alias("content")), batch_id)
-        tagged = tag_rejects(C.event_values(new.drop("__content")), C.EVENT_RULES)
+        tagged = tag_rejects(C.event_values(new.drop("__content")), C.event_rules())
         self.rejects.write(tagged.filter(failed()).select(*EVENT_REJECTS.names), batch_id)
         last = keep_last(tagged.filter(passed()), ["event_id"])
         before = self.facts.before(batch_id)
