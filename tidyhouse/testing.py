@@ -50,7 +50,9 @@ def compare(df: DataFrame, sql: str, base_dir: str, ordered: bool = False) -> li
     problems = []
     if cols != df.columns:
         problems.append(f"columns differ: spark {df.columns} vs sql {cols}")
-    norm = lambda rows: [tuple(_decimal_text(normalize(v)) for v in r) for r in rows]
+    def norm(rows):
+        return [tuple(_decimal_text(normalize(v)) for v in r) for r in rows]
+
     a, e = norm(actual), norm(expected)
     if ordered:
         if a != e:
