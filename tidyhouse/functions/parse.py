@@ -17,11 +17,13 @@ from tidyhouse.functions.text import as_column
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Calendar date, optionally followed by a time (T or space, HH:MM, optional seconds and fraction)
-# and an optional UTC offset (Z or +-HH:MM). Groups: date, HH:MM, :SS[.fraction], offset.
+# and an optional UTC offset (Z or +-HH:MM).
 INSTANT_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
+# A time to the minute followed by an offset: the one accepted form Spark's cast refuses.
+_MINUTES_WITH_OFFSET = r"^.{10}[T ][0-9]{2}:[0-9]{2}(Z|[+-])"
 
 TRUE_SPELLINGS = ("true", "1")
 FALSE_SPELLINGS = ("false", "0")
@@ -41,18 +43,14 @@ def parse_id(col: Column | str) -> Column:
 def parse_instant(col: Column | str) -> Column:
     """ISO-8601 date or date-time to a UTC instant; a value with no offset is taken as UTC.
 
-    The value is rebuilt from its parts with every optional part made explicit (midnight, seconds,
-    ``Z``), so the result does not depend on the session time zone. Impossible dates such as
-    2026-02-30 give null.
+    After the grammar guard, Spark's cast does the work (one regular expression and one cast per
+    value); a minute-precision time with an offset first gets explicit seconds. Values without an
+    offset are read in the session time zone, which every job pins to UTC. Impossible dates such
+    as 2026-02-30 give null.
     """
     c = as_column(col)
-
-    def part(i: int, default: str) -> Column:
-        p = F.regexp_extract(c, INSTANT_PATTERN, i)
-        return F.when(p == "", F.lit(default)).otherwise(p)
-
-    full = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(c.rlike(INSTANT_PATTERN), full.try_cast("timestamp"))
+    seconds_added = F.when(c.rlike(_MINUTES_WITH_OFFSET), F.regexp_replace(c, r"^(.{16})", "$1:00")).otherwise(c)
+    return F.when(c.rlike(INSTANT_PATTERN), seconds_added.try_cast("timestamp"))
 
 
 def parse_amount(col: Column | str) -> Column:

@@ -19,13 +19,24 @@ from pyspark.sql import functions as F
 
 from tidyhouse.functions.money import RATES_TO_EUR, with_eur_columns
 from tidyhouse.functions.parse import parse_amount, parse_flag, parse_id, parse_instant
-from tidyhouse.functions.text import clean_lower, clean_text, clean_upper, null_if_missing
+from tidyhouse.functions.text import clean_text, null_if_missing
 from tidyhouse.operators.dedup import distinct_lines, keep_first, keep_last, keep_newest_version
 from tidyhouse.operators.rules import REASON, failed, missing_or_outside, passed, tag_rejects
 from tidyhouse.sources.schemas import FEED_COLUMNS
 
 POSITION = ["file_id", "line_no"]
 
+
+def _cleaned(raw: DataFrame, columns) -> DataFrame:
+    """Missing tokens nulled and whitespace stripped, once per column, in its own projection.
+
+    Parsers refer to a cleaned value several times (grammar guard, parts, cast); computing it in a
+    projection below them lets Catalyst keep one evaluation instead of inlining it into each use.
+    Other columns (such as routing keys) pass through.
+    """
+    keep = [c for c in raw.columns if c not in columns]
+    return raw.select(*keep, *[clean_text(c).alias(c) for c in columns])
+
 CUSTOMER_COLUMNS = ["customer_id", "signup_ts", "country", "email", "is_active"]
 ORDER_COLUMNS = ["order_id", "customer_id", "created_at", "updated_at", "status", "amount", "discount",
                  "currency"]
@@ -43,13 +54,13 @@ EVENT_TYPES = ("view_product", "add_to_cart", "checkout_started", "purchase")
 
 def customer_values(raw: DataFrame) -> DataFrame:
     """Typed, normalized customer lines with their landing position (no deduplication)."""
-    return raw.select(
+    return _cleaned(raw, FEED_COLUMNS["customers"]).select(
         *POSITION,
-        parse_id(clean_text("customer_id")).alias("customer_id"),
-        parse_instant(clean_text("signup_ts")).alias("signup_ts"),
-        clean_upper("country").alias("country"),
-        clean_lower("email").alias("email"),
-        parse_flag(clean_text("is_active")).alias("is_active"),
+        parse_id("customer_id").alias("customer_id"),
+        parse_instant("signup_ts").alias("signup_ts"),
+        F.upper("country").alias("country"),
+        F.lower("email").alias("email"),
+        parse_flag("is_active").alias("is_active"),
     )
 
 
@@ -94,16 +105,16 @@ def parent_customer_ids(raw_customers: DataFrame) -> DataFrame:
 
 def order_values(raw: DataFrame) -> DataFrame:
     """Typed, normalized order lines with their landing position (no deduplication)."""
-    return raw.select(
+    return _cleaned(raw, FEED_COLUMNS["orders"]).select(
         *POSITION,
-        parse_id(clean_text("order_id")).alias("order_id"),
-        parse_id(clean_text("customer_id")).alias("customer_id"),
-        parse_instant(clean_text("created_at")).alias("created_at"),
-        parse_instant(clean_text("updated_at")).alias("updated_at"),
-        clean_lower("status").alias("status"),
-        parse_amount(clean_text("amount")).alias("amount"),
-        parse_amount(clean_text("discount")).alias("discount"),
-        clean_upper("currency").alias("currency"),
+        parse_id("order_id").alias("order_id"),
+        parse_id("customer_id").alias("customer_id"),
+        parse_instant("created_at").alias("created_at"),
+        parse_instant("updated_at").alias("updated_at"),
+        F.lower("status").alias("status"),
+        parse_amount("amount").alias("amount"),
+        parse_amount("discount").alias("discount"),
+        F.upper("currency").alias("currency"),
     )
 
 
@@ -168,15 +179,16 @@ def order_rejects(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
 def event_values(raw: DataFrame) -> DataFrame:
     """Typed, normalized event lines with position and ``order_id_given`` (no deduplication)."""
     extra = [c for c in raw.columns if c.startswith("__")]
-    return raw.select(
+    given = raw.withColumn("__order_id_given", null_if_missing("order_id").isNotNull())
+    return _cleaned(given, FEED_COLUMNS["events"]).select(
         *POSITION,
-        clean_text("event_id").alias("event_id"),
-        parse_id(clean_text("customer_id")).alias("customer_id"),
-        parse_instant(clean_text("event_ts")).alias("event_ts"),
-        clean_lower("event_type").alias("event_type"),
-        parse_id(clean_text("order_id")).alias("order_id"),
-        null_if_missing("order_id").isNotNull().alias("order_id_given"),
-        clean_lower("source").alias("source"),
+        F.col("event_id"),
+        parse_id("customer_id").alias("customer_id"),
+        parse_instant("event_ts").alias("event_ts"),
+        F.lower("event_type").alias("event_type"),
+        parse_id("order_id").alias("order_id"),
+        F.col("__order_id_given").alias("order_id_given"),
+        F.lower("source").alias("source"),
         *extra,
     )
 
