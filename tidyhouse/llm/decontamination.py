@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tidyhouse.llm.common import alphanumeric_words, read_table
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: The words that alphanumeric_words finds, in a text whose letters still have their case.
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WINDOW_WORDS = 10
 #: Item words per automaton; a larger benchmark is searched in several blocks.
 BLOCK_WORDS = 100_000
