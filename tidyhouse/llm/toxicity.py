@@ -36,7 +36,7 @@ STEM_LETTERS, LEAST_ENDINGS = range(4, 9), 5
 SAMPLE_TEXTS, MOST_TERMS = 4_000, 2_000
 #: A term's share of toxic texts, at least, and how many times its share of clean texts that must be.
 LEAST_SHARE, LEAST_RATIO = 0.01, 20.0
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 
 
 class FuzzyTrie:
