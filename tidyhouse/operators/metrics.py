@@ -56,5 +56,7 @@ DAILY_COLUMNS = ("dt", "paid_orders", "unique_buyers", "gross_revenue_eur", "net
 
 
 def daily_sales_metrics(orders: DataFrame, run_ts) -> DataFrame:
-    """The daily sales mart rows for orders: one row per UTC creation day."""
-    return sales_metrics(orders.withColumn("dt", F.to_date("created_at")), ["dt"], run_ts).select(*DAILY_COLUMNS)
+    """The daily sales mart rows for orders: one row per UTC creation day. Orders without a creation
+    time belong to no day."""
+    dated = orders.filter(F.col("created_at").isNotNull()).withColumn("dt", F.to_date("created_at"))
+    return sales_metrics(dated, ["dt"], run_ts).select(*DAILY_COLUMNS)

@@ -72,33 +72,26 @@ def customer_event_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def sessionize(events: DataFrame, gap_seconds: int = 30 * 60, bucket: str = "hour") -> DataFrame:
     """Split each customer's events into sessions separated by more than ``gap_seconds``.
 
-    The timeline is cut into time buckets. Within a (customer, bucket) partition events are
-    ordered locally; the event before a bucket's first event is the previous non-empty bucket's
-    last event, found from a per-bucket summary that is tiny next to the events. Session numbers
-    are the running count of session starts, offset by the starts in earlier buckets. No task ever
-    holds more than one bucket of one customer.
+    Sessions are first built within each hour of a customer, so no task holds more than that many of
+    the busiest customer's events. The few sessions of each hour are then joined to their neighbours
+    where the gap between them allows it. Events at the same instant always share a session.
     """
-    ev = events.select("customer_id", "event_ts", "event_type").withColumn("__bucket", F.date_trunc(bucket, "event_ts"))
+    far = gap_seconds * 1_000_000
+    ev = events.select("customer_id", "event_type", "event_ts", F.date_trunc(bucket, "event_ts").alias("__bucket"))
     ts = F.unix_micros("event_ts")
     in_bucket = Window.partitionBy("customer_id", "__bucket").orderBy("event_ts")
-    local = ev.withColumn("__prev", F.lag(ts).over(in_bucket))
-    summary = ev.groupBy("customer_id", "__bucket").agg(F.max(ts).alias("__last"))
-    by_bucket = Window.partitionBy("customer_id").orderBy("__bucket")
-    summary = summary.withColumn("__prev_last", F.lag("__last").over(by_bucket))
-    joined = local.join(summary.select("customer_id", "__bucket", "__prev_last"), ["customer_id", "__bucket"])
-    prev = F.coalesce(F.col("__prev"), F.col("__prev_last"))
-    starts = joined.withColumn("__start", (prev.isNull() | (ts - prev > gap_seconds * 1_000_000)).cast("int"))
-    starts = starts.withColumn("__local_no", F.sum("__start").over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    bucket_starts = starts.groupBy("customer_id", "__bucket").agg(F.sum("__start").alias("__n"))
-    offsets = bucket_starts.withColumn("__offset", F.coalesce(F.sum("__n").over(
-        by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = starts.join(offsets.select("customer_id", "__bucket", "__offset"), ["customer_id", "__bucket"])
-    numbered = numbered.withColumn("__session", F.col("__offset") + F.col("__local_no"))
-    return numbered.groupBy("customer_id", "__session").agg(
-        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "purchase").alias("purchases"),
-    ).drop("__session")
+    # The range frame counts all events of an instant at once, in whatever order the sort left them.
+    part = F.sum("__start").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    parts = (ev.withColumn("__start", F.when(ts - F.lag(ts).over(in_bucket) > far, 1).otherwise(0))
+             .withColumn("__part", part).groupBy("customer_id", "__bucket", "__part")
+             .agg(F.min("event_ts").alias("__first"), F.max("event_ts").alias("__last"), F.count(F.lit(1)).alias("__events"),
+                  F.count_if(F.col("event_type") == "purchase").alias("__purchases")))
+    of_customer = Window.partitionBy("customer_id").orderBy("__first")
+    gap = F.unix_micros("__first") - F.unix_micros(F.lag("__last").over(of_customer))
+    return (parts.withColumn("__start", F.when(gap > far, 1).otherwise(0))
+            .withColumn("__session", F.sum("__start").over(of_customer)).groupBy("customer_id", "__session")
+            .agg(F.min("__first").alias("session_start"), F.max("__last").alias("session_end"),
+                 F.sum("__events").alias("events"), F.sum("__purchases").alias("purchases")).drop("__session"))
 
 
 def sessionize_events_job(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:

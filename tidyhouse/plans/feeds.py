@@ -7,7 +7,6 @@ write it (and its quarantine) to a fresh folder of the run and return the writte
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,19 +78,16 @@ def clean_customers_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame
 def clean_orders_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean order table (newest valid version, EUR amounts), written with its quarantine.
 
-    The tagged newest versions are persisted so the clean and reject writes share one pass of
-    deduplication and parent checks.
+    The tagged newest versions are written once, so the clean and reject writes share one pass of
+    deduplication and parent checks and a lost executor costs no recomputation.
     """
     raw_orders = _landing(spark, base_dir, "orders")
     raw_customers = read_landing(spark, base_dir, "customers")
     out_dir = out_dir or new_run_dir(spark, "clean_orders")
-    tagged = C.tag_orders(raw_orders, C.parent_customer_ids(raw_customers)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = with_eur_columns(tagged.filter(passed())).select(*C.ORDER_COLUMNS, *C.ORDER_EUR_COLUMNS)
-        rejects = tagged.filter(failed()).select(*C.ORDER_COLUMNS, REASON)
-        return write_clean_and_rejects(clean, rejects, out_dir, "clean_orders")
-    finally:
-        tagged.unpersist()
+    tagged = write_table(C.tag_orders(raw_orders, C.parent_customer_ids(raw_customers)), f"{out_dir}/tagged_orders")
+    clean = with_eur_columns(tagged.filter(passed())).select(*C.ORDER_COLUMNS, *C.ORDER_EUR_COLUMNS)
+    rejects = tagged.filter(failed()).select(*C.ORDER_COLUMNS, REASON)
+    return write_clean_and_rejects(clean, rejects, out_dir, "clean_orders")
 
 
 def clean_orders_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,16 +96,13 @@ def clean_orders_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_events_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean event table, written with its quarantine from one persisted tagging pass."""
+    """Clean event table, written with its quarantine from one written tagging pass."""
     raw = _landing(spark, base_dir, "events")
     out_dir = out_dir or new_run_dir(spark, "clean_events")
-    tagged = C.tag_events(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = C.clean_events_from_tagged(tagged)
-        rejects = tagged.filter(failed()).select(*C.EVENT_COLUMNS, REASON)
-        return write_clean_and_rejects(clean, rejects, out_dir, "clean_events")
-    finally:
-        tagged.unpersist()
+    tagged = write_table(C.tag_events(raw), f"{out_dir}/tagged_events")
+    clean = C.clean_events_from_tagged(tagged)
+    rejects = tagged.filter(failed()).select(*C.EVENT_COLUMNS, REASON)
+    return write_clean_and_rejects(clean, rejects, out_dir, "clean_events")
 
 
 def clean_events_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,7 +177,7 @@ def cleaning_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     wide = stacked.groupBy("feed").agg(*(metric(m) for m in ("raw_rows", "landed_lines", "clean_rows", "rejected_rows")))
     return wide.withColumn(
         "dropped_duplicates",
-        F.greatest(F.col("landed_lines") - F.col("clean_rows") - F.col("rejected_rows"), F.lit(0)).cast("bigint"),
+        (F.col("landed_lines") - F.col("clean_rows") - F.col("rejected_rows")).cast("bigint"),
     ).select("feed", "raw_rows", "landed_lines", "clean_rows", "rejected_rows", "dropped_duplicates")
 
 

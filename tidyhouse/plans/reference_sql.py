@@ -159,7 +159,7 @@ SELECT {day} AS dt,
        CAST(CAST((2 * 10000 * count(*) FILTER (WHERE status = 'refunded') + count(*)) // (2 * count(*)) AS DOUBLE) / 10000
             AS DECIMAL(10,4)) AS refund_rate,
        {run_ts} AS updated_at
-FROM {source} GROUP BY 1"""
+FROM {source} WHERE created_at IS NOT NULL GROUP BY 1"""
 
 
 def _daily(source: str, day: str = "CAST(created_at AS DATE)", run_ts: str = RUN_TS) -> str:
@@ -210,7 +210,7 @@ rej AS (
 
 CLEANING_REPORT_SQL = _with("""
 SELECT feed, raw_rows, landed_lines, clean_rows, rejected_rows,
-       greatest(landed_lines - clean_rows - rejected_rows, 0) AS dropped_duplicates
+       landed_lines - clean_rows - rejected_rows AS dropped_duplicates
 FROM (
   SELECT 'customers' AS feed, (SELECT count(*) FROM raw_customers) AS raw_rows,
          (SELECT count(*) FROM (SELECT DISTINCT file_id, line_no FROM raw_customers)) AS landed_lines,
@@ -260,7 +260,7 @@ touched AS (
 MART_COLS = "dt, paid_orders, unique_buyers, gross_revenue_eur, net_revenue_eur, avg_order_value_eur, refund_rate"
 
 REFRESH_DAILY_MART_SQL = _with(f"""
-SELECT {MART_COLS}, {_utc('updated_at')} AS updated_at FROM wh_daily_sales WHERE dt NOT IN (SELECT dt FROM touched)
+SELECT {MART_COLS}, {_utc('updated_at')} AS updated_at FROM wh_daily_sales WHERE dt NOT IN (SELECT dt FROM touched WHERE dt IS NOT NULL)
 UNION ALL
 SELECT * FROM ({_daily("(SELECT * FROM fct_o WHERE CAST(created_at AS DATE) IN (SELECT dt FROM touched))")})""",
                                CLEANING_CTES, LOADED_CTES, TOUCHED)
@@ -295,13 +295,13 @@ FROM dim_c c LEFT JOIN fct_o o ON o.customer_id = c.customer_id GROUP BY c.custo
 DAILY_SALES_BY_COUNTRY_SQL = _with("""
 SELECT CAST(o.created_at AS DATE) AS dt, c.country, count(*) AS paid_orders,
        count(DISTINCT o.customer_id) AS unique_buyers, CAST(sum(o.net_amount_eur) AS DECIMAL(16,2)) AS net_revenue_eur
-FROM fct_o o LEFT JOIN dim_c c ON o.customer_id = c.customer_id WHERE o.status = 'paid' GROUP BY 1, 2""",
+FROM fct_o o LEFT JOIN dim_c c ON o.customer_id = c.customer_id WHERE o.status = 'paid' AND o.created_at IS NOT NULL GROUP BY 1, 2""",
                                    CLEANING_CTES, LOADED_CTES)
 
 NEW_BUYERS_DAILY_SQL = _with("""
 SELECT d.dt, count(DISTINCT b.customer_id) FILTER (WHERE b.dt = f.first_day) AS first_time_buyers,
        count(DISTINCT b.customer_id) FILTER (WHERE b.dt > f.first_day) AS returning_buyers
-FROM (SELECT DISTINCT CAST(created_at AS DATE) AS dt FROM fct_o WHERE status = 'paid') d
+FROM (SELECT DISTINCT CAST(created_at AS DATE) AS dt FROM fct_o WHERE status = 'paid' AND created_at IS NOT NULL) d
 LEFT JOIN (SELECT DISTINCT customer_id, CAST(created_at AS DATE) AS dt FROM fct_o
            WHERE status = 'paid' AND customer_id IS NOT NULL) b ON b.dt = d.dt
 LEFT JOIN (SELECT customer_id, min(CAST(created_at AS DATE)) AS first_day FROM fct_o

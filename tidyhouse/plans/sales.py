@@ -103,13 +103,17 @@ def customer_email_conflicts_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def daily_sales_by_country_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Paid sales per day and buyer country, over the loaded order fact and customer dimension."""
-    paid = _paid(_loaded_orders(spark, base_dir)).withColumn("dt", utc_day("created_at"))
+    """Paid sales per day and buyer country, over the loaded order fact and customer dimension.
+
+    Orders are summed per day and customer first, so the busiest customer joins once a day.
+    """
+    paid = (_paid(_loaded_orders(spark, base_dir)).filter(F.col("created_at").isNotNull())
+            .groupBy("customer_id", utc_day("created_at").alias("dt"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("net_amount_eur").alias("net")))
     countries = _loaded_customers(spark, base_dir).select("customer_id", "country")
     return (paid.join(countries, "customer_id", "left").groupBy("dt", "country")
-            .agg(F.count(F.lit(1)).alias("paid_orders"),
-                 F.count_distinct("customer_id").alias("unique_buyers"),
-                 F.sum("net_amount_eur").cast("decimal(16,2)").alias("net_revenue_eur")))
+            .agg(F.sum("orders").alias("paid_orders"), F.count("customer_id").alias("unique_buyers"),
+                 F.sum("net").cast("decimal(16,2)").alias("net_revenue_eur")))
 
 
 def monthly_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,18 +147,18 @@ def customer_order_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_buyers_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First-time versus returning paying customers per day over the loaded order fact."""
-    paid = _paid(_loaded_orders(spark, base_dir)).filter(F.col("customer_id").isNotNull())
-    buyer_days = paid.select("customer_id", utc_day("created_at").alias("dt")).distinct()
-    first = buyer_days.groupBy("customer_id").agg(F.min("dt").alias("__first"))
-    labelled = buyer_days.join(first, "customer_id")
-    all_days = _paid(_loaded_orders(spark, base_dir)).select(utc_day("created_at").alias("dt")).distinct()
-    counts = labelled.groupBy("dt").agg(
-        F.count_if(F.col("dt") == F.col("__first")).alias("first_time_buyers"),
-        F.count_if(F.col("dt") > F.col("__first")).alias("returning_buyers"))
-    return all_days.join(counts, "dt", "left").select(
-        "dt", F.coalesce("first_time_buyers", F.lit(0)).cast("bigint").alias("first_time_buyers"),
-        F.coalesce("returning_buyers", F.lit(0)).cast("bigint").alias("returning_buyers"))
+    """First-time versus returning paying customers per day over the loaded order fact.
+
+    Each customer's days are gathered in one pass; their number is bounded by the calendar. Orders
+    without a customer give their day a row but no buyer.
+    """
+    days = (_paid(_loaded_orders(spark, base_dir)).filter(F.col("created_at").isNotNull())
+            .groupBy("customer_id").agg(F.collect_set(utc_day("created_at")).alias("days")))
+    buyers = days.select("customer_id", F.array_min("days").alias("__first"), F.explode("days").alias("dt"))
+    known = F.col("customer_id").isNotNull()
+    return buyers.groupBy("dt").agg(
+        F.count_if(known & (F.col("dt") == F.col("__first"))).alias("first_time_buyers"),
+        F.count_if(known & (F.col("dt") > F.col("__first"))).alias("returning_buyers"))
 
 
 def orphan_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:

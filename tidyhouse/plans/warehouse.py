@@ -57,7 +57,11 @@ class Batch:
 
     def landing(self, feed: str) -> DataFrame:
         raw = read_landing(self.spark, self.base_dir, feed)
-        return raw if self._file_ids is None else raw.join(self._file_ids, "file_id", "left_semi")
+        if self._file_ids is None:
+            return raw
+        # The range of the wanted files reaches the scan, which then skips all other row groups.
+        first, last = self._file_ids.agg(F.min("file_id"), F.max("file_id")).first()
+        return raw.filter(F.col("file_id").between(first, last)).join(self._file_ids, "file_id", "left_semi")
 
     def stored(self, name: str) -> DataFrame:
         stored = self._state.get(name)
@@ -207,6 +211,8 @@ def refresh_daily_mart_job(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RU
     source = write_table(order_fact_rows(b.clean_orders()), f"{out_dir}/fct_order_source")
     M.require_unique_key(source, ORDER_KEY)
     merged = merge_orders(previous, source, run_ts)
+    # Written once: the touched days and the rebuilt rows both read the merge.
+    merged = write_table(merged, f"{out_dir}/fct_order_merged")
     refreshed = refresh_mart(b.stored("wh_daily_sales"), merged, previous, run_ts)
     return write_table(refreshed, f"{out_dir}/mart_daily_sales")
 
@@ -234,11 +240,15 @@ def _delete_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+#: Folder name that Spark gives the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.trunc(utc_day("created_at"), "month"))
 
 
-def publish_changed_months(merged: DataFrame, previous: DataFrame, publish_dir: str) -> list[dt.date]:
+def publish_changed_months(merged: DataFrame, previous: DataFrame, publish_dir: str) -> list[dt.date | None]:
     """Rewrite the month partitions the merge changed; return the months left without orders.
 
     Changed months are those of inserted or replaced orders and those the replaced orders moved
@@ -248,11 +258,14 @@ def publish_changed_months(merged: DataFrame, previous: DataFrame, publish_dir:
     months = (with_month(changed).select("month")
               .unionByName(with_month(previous.join(changed.select(ORDER_KEY), ORDER_KEY, "left_semi")).select("month"))
               .distinct())
-    rows = with_month(M.drop_change(merged)).join(months, "month", "left_semi")
+    # Orders without a creation time form a month of their own.
+    facts, months = with_month(M.drop_change(merged)), months.withColumnRenamed("month", "changed")
+    rows = facts.join(months, facts["month"].eqNullSafe(months["changed"]), "left_semi")
     (rows.select(*FACT_ORDER_COLUMNS, "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(publish_dir))
-    emptied = months.join(rows.select("month").distinct(), "month", "left_anti")
-    return [r["month"] for r in emptied.collect()]
+    left = rows.select("month").distinct()
+    emptied = months.join(left, months["changed"].eqNullSafe(left["month"]), "left_anti")
+    return [r["changed"] for r in emptied.collect()]
 
 
 def publish_order_fact_partitions_job(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS,
@@ -271,7 +284,7 @@ def publish_order_fact_partitions_job(spark: SparkSession, base_dir: str, run_ts
     M.require_unique_key(source, ORDER_KEY)
     merged = merge_orders(previous, source, run_ts)
     for month in publish_changed_months(merged, previous, publish_dir):
-        _delete_folder(spark, f"{publish_dir}/month={month.isoformat()}")
+        _delete_folder(spark, f"{publish_dir}/month={month.isoformat() if month else NULL_PARTITION}")
     schema = T.StructType(FCT_ORDER.fields + [T.StructField("month", T.DateType())])
     return spark.read.schema(schema).parquet(publish_dir)
 
@@ -413,6 +426,22 @@ def _done(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _new_attempt(day_dir: str) -> str:
+    return f"{day_dir}/attempt={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+
+
+def _finished_attempt(spark: SparkSession, day_dir: str) -> str | None:
+    """The attempt that completed this day, if one did. What other attempts left behind is never read."""
+    if not _done(spark, f"{day_dir}/finished"):
+        return None
+    row = spark.read.schema("value string").text(f"{day_dir}/finished").agg(F.min("value")).first()
+    return row[0]
+
+
+def _finish(spark: SparkSession, day_dir: str, attempt: str) -> None:
+    spark.createDataFrame([(attempt,)], "value string").write.mode("append").text(f"{day_dir}/finished")
+
+
 def extract_dates(spark: SparkSession, base_dir: str) -> list[dt.date]:
     """Distinct extract days of the manifest (one per calendar day, a small list)."""
     days = read_feed_files(spark, base_dir).select("extract_date").distinct().orderBy("extract_date")
@@ -448,19 +477,20 @@ def daily_dag_run_job(spark: SparkSession, base_dir: str, extract_date: dt.date
     """One scheduled run: load that extract day's customer, order and event files into the stored
     warehouse, refresh the mart and check the result.
 
-    Restartable: a finished run leaves ``_RUN_DONE`` in its folder and is not redone; an unfinished
-    one is redone from the start into a fresh attempt folder. Default day: the first extract day.
+    Restartable: a finished run is named in the day's ``finished`` folder and is not redone; an
+    unfinished one is redone from the start into a fresh attempt folder, wherever it stopped.
+    Default day: the first extract day.
     """
     use_utc(spark)
     extract_date = extract_date or extract_dates(spark, base_dir)[0]
     state_dir = state_dir or new_run_dir(spark, "daily_dag_run")
     day_dir = f"{state_dir}/extract_date={extract_date.isoformat()}"
-    if _done(spark, f"{day_dir}/_RUN_DONE"):
-        return spark.read.parquet(f"{day_dir}/report")
-    attempt = f"{day_dir}/attempt={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+    if attempt := _finished_attempt(spark, day_dir):
+        return spark.read.parquet(f"{attempt}/report")
+    attempt = _new_attempt(day_dir)
     run = daily_run(spark, base_dir, extract_date, {}, attempt)
-    report = write_table(run.report(spark, extract_date), f"{day_dir}/report")
-    spark.createDataFrame([(attempt,)], "attempt string").write.text(f"{day_dir}/_RUN_DONE")
+    report = write_table(run.report(spark, extract_date), f"{attempt}/report")
+    _finish(spark, day_dir, attempt)
     return report
 
 
@@ -476,11 +506,11 @@ def catchup_daily_loads_job(spark: SparkSession, base_dir: str, state_dir: str |
     reports = []
     for day in extract_dates(spark, base_dir):
         day_dir = f"{state_dir}/extract_date={day.isoformat()}"
-        if not _done(spark, f"{day_dir}/_RUN_DONE"):
-            run = daily_run(spark, base_dir, day, state, f"{day_dir}/tables")
-            write_table(run.report(spark, day), f"{day_dir}/report")
-            spark.createDataFrame([(day.isoformat(),)], "day string").write.text(f"{day_dir}/_RUN_DONE")
-        state = _read_day_state(spark, f"{day_dir}/tables")
-        reports.append(f"{day_dir}/report")
+        if not (attempt := _finished_attempt(spark, day_dir)):
+            attempt = _new_attempt(day_dir)
+            write_table(daily_run(spark, base_dir, day, state, attempt).report(spark, day), f"{attempt}/report")
+            _finish(spark, day_dir, attempt)
+        state = _read_day_state(spark, attempt)
+        reports.append(f"{attempt}/report")
     schema = "extract_date date, step string, target string, metric string, value bigint"
     return spark.read.schema(schema).parquet(*reports) if reports else spark.createDataFrame([], schema)

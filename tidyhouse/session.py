@@ -2,8 +2,7 @@
 
 Jobs compute UTC calendar days, so the session time zone is pinned to UTC. Written results,
 checkpoints and streaming state go to the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``); a private folder is created only when the session names none, as in
-local tests.
+(``spark.checkpoint.dir``). Only a local session may leave it unset and gets a private folder.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; one is created only when the session has none."""
+    """The cluster's shared checkpoint folder. A local session that names none gets a folder of its own."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not spark.sparkContext.getCheckpointDir():
@@ -30,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tidyhouse-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -31,7 +31,7 @@ from tidyhouse.session import new_run_dir, use_utc
 from tidyhouse.sources.schemas import (DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, FEED_COLUMNS, LANDING_SCHEMAS,
                                        LANDING_TABLES, MART_DAILY_SALES)
 from tidyhouse.sources.tables import read_feed_files, read_landing, read_warehouse, table_path
-from tidyhouse.streaming.state import BatchLog, VersionedTable
+from tidyhouse.streaming.state import BatchLog, VersionedTable, committed_ids
 
 POSITION_FIELDS = [T.StructField("_file_id", T.LongType()), T.StructField("_line_no", T.IntegerType())]
 
@@ -98,8 +98,7 @@ CUSTOMER_REJECTS = T.StructType([T.StructField("file_id", T.LongType()), T.Struc
 
 def _quarantine(log: BatchLog, rejects: DataFrame, batch_id: int) -> None:
     """Write this batch's rejected lines, skipping retry copies already quarantined earlier."""
-    earlier = log.before(batch_id).select("file_id", "line_no")
-    log.write(distinct_lines(rejects).join(earlier, ["file_id", "line_no"], "left_anti"), batch_id)
+    log.write(log.unseen(distinct_lines(rejects), ["file_id", "line_no"], batch_id), batch_id)
 
 
 def stream_customer_upserts_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
@@ -154,11 +153,10 @@ class EventIngest:
 
     def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Merge one batch; returns (state before, state after, rows this batch wrote)."""
-        lines = batch.withColumn("__content", content_digest())
-        firsts = keep_first(lines, ["__content"])
-        new = firsts.join(self.seen.before(batch_id).withColumnRenamed("content", "__content"), "__content", "left_anti")
-        self.seen.write(new.select(F.col("__content").alias("content")), batch_id)
-        tagged = tag_rejects(C.event_values(new.drop("__content")), C.event_rules())
+        firsts = keep_first(batch.withColumn("content", content_digest()), ["content"])
+        new = self.seen.unseen(firsts, ["content"], batch_id)
+        self.seen.write(new.select("content"), batch_id)
+        tagged = tag_rejects(C.event_values(new.drop("content")), C.event_rules())
         self.rejects.write(tagged.filter(failed()).select(*EVENT_REJECTS.names), batch_id)
         last = keep_last(tagged.filter(passed()), ["event_id"])
         before = self.facts.before(batch_id)
@@ -231,11 +229,17 @@ ORDER_REJECTS = T.StructType([
 ])
 
 
+PARENTS = T.StructType([T.StructField("customer_id", T.LongType())])
+
+
 def _order_stream(spark: SparkSession, base_dir: str, source_path: str | None, state_dir: str,
                   max_files_per_trigger: int | None, keep_mart: bool) -> tuple[VersionedTable, VersionedTable | None]:
     use_utc(spark)
     source_path = source_path or table_path(base_dir, LANDING_TABLES["orders"])
-    parents = C.parent_customer_ids(read_landing(spark, base_dir, "customers"))
+    valid = VersionedTable(spark, f"{state_dir}/parents", PARENTS,
+                           lambda: C.parent_customer_ids(read_landing(spark, base_dir, "customers")))
+    # Written at the first start, so that no micro-batch reads the customer feed again.
+    parents = valid.latest() if committed_ids(spark, valid.path, "v=") else valid.write(valid.latest(), 0)
     facts = VersionedTable(spark, f"{state_dir}/fct_order", FCT_ORDER, lambda: read_warehouse(spark, base_dir, "wh_order"))
     mart = None
     if keep_mart:
@@ -316,8 +320,7 @@ def stream_late_event_quarantine_job(spark: SparkSession, base_dir: str, allowed
         lines = C.event_values(distinct_lines(batch)).join(files, "file_id", "inner")
         judged = lines.withColumn("lateness_days", F.date_diff("extract_date", utc_day("event_ts")).cast("int"))
         found = judged.filter(F.col("lateness_days") > allowed_days).select(*LATE.names)
-        earlier = late.before(batch_id).select("file_id", "line_no")
-        late.write(found.join(earlier, ["file_id", "line_no"], "left_anti"), batch_id)
+        late.write(late.unseen(found, ["file_id", "line_no"], batch_id), batch_id)
 
     run_until_caught_up(read_landing_stream(spark, source_path, "events", max_files_per_trigger), handle,
                         f"{state_dir}/_checkpoint")

@@ -83,6 +83,15 @@ class BatchLog:
     def before(self, batch_id: int) -> DataFrame:
         return self._read(self._batch_paths(lambda b: b < batch_id))
 
+    def unseen(self, df: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+        """Rows of ``df`` whose ``keys`` no earlier batch logged.
+
+        The history is first cut to the keys of ``df``, so the batch is what gets broadcast and the
+        history is only scanned.
+        """
+        known = self.before(batch_id).select(*keys).join(df.select(*keys), keys, "left_semi").distinct()
+        return df.join(known, keys, "left_anti")
+
     def all(self) -> DataFrame:
         return self._read(self._batch_paths(lambda b: True))
 
