@@ -47,25 +47,26 @@ def chosen_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     state = saved(rows.join(parents, "parent", "left").select(
         "id", F.when(F.col("exists"), F.col("parent")).alias("up"), F.col("id").alias("top"), F.col("score").alias("total"),
         F.lit(1).alias("depth")), "paths")
-    # ups[k] holds the message 2**k steps above each message.
-    ups = []
+    # ups[k] holds the message 2**k steps above each message. Messages whose root is found drop out of the
+    # rounds, so only the longest paths take part in the later ones.
+    ups, placed = [], state.where("up is null")
+    climbing = state.where("up is not null")
     reach, most = 1, rows.count()
-    while reach <= most and not state.where("up is not null").isEmpty():
-        ups.append(state.where("up is not null").select("id", "up"))
-        above = state.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("top").alias("above_top"),
-                             F.col("total").alias("above_total"), F.col("depth").alias("above_depth"))
-        state = saved(state.join(above, "up", "left").select(
-            "id", F.col("next").alias("up"), F.coalesce("above_top", "top").alias("top"),
-            (F.col("total") + F.coalesce("above_total", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("above_depth", F.lit(0))).alias("depth")), "paths")
+    while reach <= most and not climbing.isEmpty():
+        ups.append(climbing.select("id", "up"))
+        above = placed.unionAll(climbing).select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("top").alias("above_top"),
+                                                 F.col("total").alias("above_total"), F.col("depth").alias("above_depth"))
+        state = saved(climbing.join(above, "up").select(
+            "id", F.col("next").alias("up"), F.col("above_top").alias("top"), (F.col("total") + F.col("above_total")).alias("total"),
+            (F.col("depth") + F.col("above_depth")).alias("depth")), "paths")
+        placed, climbing = placed.unionAll(state.where("up is null")), state.where("up is not null")
         reach *= 2
-    placed = state.where("up is null")
     answered = rows.where("parent is not null").select(F.col("parent").alias("id")).distinct()
     order = Window.partitionBy("top").orderBy(F.desc(F.col("total") / F.col("depth")), F.desc("depth"), "id")
     leaves = (placed.join(answered, "id", "left_anti").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= best))
     path = saved(leaves.select(F.col("id").alias("leaf"), "id"), "members")
-    for up in ups:
+    for up in reversed(ups):  # long steps first, while there are few rows
         path = saved(path.unionAll(path.join(up, "id").select("leaf", "up")), "members")
     return path.join(placed.select("id", "depth"), "id").select("leaf", "id", "depth")
 
