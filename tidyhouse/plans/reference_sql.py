@@ -298,6 +298,20 @@ SELECT CAST(o.created_at AS DATE) AS dt, c.country, count(*) AS paid_orders,
 FROM fct_o o LEFT JOIN dim_c c ON o.customer_id = c.customer_id WHERE o.status = 'paid' AND o.created_at IS NOT NULL GROUP BY 1, 2""",
                                    CLEANING_CTES, LOADED_CTES)
 
+MONTHLY_SALES_BY_COUNTRY_SQL = _with("""
+SELECT CAST(date_trunc('month', o.created_at) AS DATE) AS month, c.country, count(*) AS paid_orders,
+       count(DISTINCT o.customer_id) AS unique_buyers,
+       CAST(coalesce(sum(o.net_amount_eur), 0) AS DECIMAL(18,2)) AS net_revenue_eur
+FROM fct_o o LEFT JOIN dim_c c ON o.customer_id = c.customer_id
+WHERE o.status = 'paid' AND o.created_at IS NOT NULL GROUP BY 1, 2""", CLEANING_CTES, LOADED_CTES)
+
+CUSTOMER_REACTIVATION_SQL = _with("""
+SELECT CAST(created_at AS DATE) AS dt, customer_id, previous AS previous_paid_at, created_at AS reactivated_at
+FROM (SELECT customer_id, created_at, lag(created_at) OVER (PARTITION BY customer_id ORDER BY created_at) AS previous
+      FROM (SELECT DISTINCT customer_id, created_at FROM fct_o
+            WHERE status = 'paid' AND customer_id IS NOT NULL AND created_at IS NOT NULL))
+WHERE created_at >= previous + INTERVAL 720 HOUR""", CLEANING_CTES, LOADED_CTES)
+
 NEW_BUYERS_DAILY_SQL = _with("""
 SELECT d.dt, count(DISTINCT b.customer_id) FILTER (WHERE b.dt = f.first_day) AS first_time_buyers,
        count(DISTINCT b.customer_id) FILTER (WHERE b.dt > f.first_day) AS returning_buyers
@@ -463,6 +477,8 @@ REFERENCE_SQL = {
     "event_funnel_daily": EVENT_FUNNEL_DAILY_SQL,
     "event_counts_by_source_daily": EVENT_COUNTS_BY_SOURCE_DAILY_SQL,
     "customer_event_summary": CUSTOMER_EVENT_SUMMARY_SQL,
+    "monthly_sales_by_country": MONTHLY_SALES_BY_COUNTRY_SQL,
+    "customer_reactivation": CUSTOMER_REACTIVATION_SQL,
     "sessionize_events": SESSIONIZE_EVENTS_SQL,
     "purchase_order_match": PURCHASE_ORDER_MATCH_SQL,
     "event_orphan_customers": EVENT_ORPHAN_CUSTOMERS_SQL,

@@ -125,6 +125,39 @@ def monthly_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
                     "net_revenue_eur", "refund_rate")
 
 
+def monthly_sales_by_country_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid sales per month and buyer country; buyers are counted once per month.
+
+    Orders are summed per month and customer before the join, as in the daily report.
+    """
+    paid = (_paid(_loaded_orders(spark, base_dir)).filter(F.col("created_at").isNotNull())
+            .groupBy("customer_id", F.trunc(utc_day("created_at"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("net_amount_eur").alias("net")))
+    countries = _loaded_customers(spark, base_dir).select("customer_id", "country")
+    return (paid.join(countries, "customer_id", "left").groupBy("month", "country")
+            .agg(F.sum("orders").alias("paid_orders"), F.count("customer_id").alias("unique_buyers"),
+                 F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(18,2)").alias("net_revenue_eur")))
+
+
+def customer_reactivation_job(spark: SparkSession, base_dir: str, idle_days: int = 30) -> DataFrame:
+    """Customers who bought again ``idle_days`` or more days after their previous paid order."""
+    return reactivations(_paid(_loaded_orders(spark, base_dir)), idle_days)
+
+
+def reactivations(paid_orders: DataFrame, idle_days: int = 30) -> DataFrame:
+    """Only a day's first order can follow such a gap, and only a day's last order can precede it, so
+    each customer is reduced to one row per day before the days are put in order."""
+    if idle_days < 1:
+        raise ValueError("idle_days must be at least 1")
+    days = (paid_orders.filter(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+            .groupBy("customer_id", utc_day("created_at").alias("dt"))
+            .agg(F.min("created_at").alias("reactivated_at"), F.max("created_at").alias("__last")))
+    previous = F.lag("__last").over(Window.partitionBy("customer_id").orderBy("dt"))
+    gap = F.unix_micros("reactivated_at") - F.unix_micros("previous_paid_at")
+    return (days.withColumn("previous_paid_at", previous).filter(gap >= idle_days * 86_400_000_000)
+            .select("dt", "customer_id", "previous_paid_at", "reactivated_at"))
+
+
 def customer_order_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order counts, paid revenue and first/last order time per customer of the dimension.
 
