@@ -97,7 +97,7 @@ class LicenceScanner:
         """(words, base places, first and last of them, base labels, all labels, reuse score)."""
         words = alphanumeric_words(text)
         joined = f" {b' '.join(words).decode('utf-8', 'replace')} "
-        places, base, labels, scores, tagged = [], set(), set(), [], False
+        places, base, labels, tagged = [], set(), set(), False
         for end, (phrase, of_base, of_notice) in self.automaton.iter(joined):
             if of_base:
                 places.append(end - len(phrase))

@@ -121,8 +121,9 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     largest id. A null or empty text is one empty line and comes back as empty text. Ids must be unique.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    # A common line sends one row for each batch of texts, and the filters count it as the rows stream by.
     suspects = saved(texts.select("text").mapInArrow(_line_hashes(min_chars), "hash long, n long")
-                     .groupBy("hash").agg(F.sum("n").alias("n")).mapInArrow(_suspects(min_documents), "hash long"), "suspects")
+                     .repartition("hash").mapInArrow(_suspects(min_documents), "hash long"), "suspects")
     shared = documents.sparkSession.sparkContext.broadcast(_suspect_filter(suspects))
 
     def suspected_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
