@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tidyhouse.functions.parse import utc_day
 from tidyhouse.operators import merge as M
+from tidyhouse.operators.metrics import PAID
 from tidyhouse.operators.rules import passed
 from tidyhouse.plans import cleaning as C
 from tidyhouse.plans.sales import DISTINCT_RSD
-from tidyhouse.plans.warehouse import merged_customers, merged_orders
-from tidyhouse.session import use_utc
+from tidyhouse.plans.warehouse import merged_customers, merged_events, merged_orders
+from tidyhouse.session import new_run_dir, use_utc
+from tidyhouse.sources.sinks import write_table
 from tidyhouse.sources.tables import read_landing
 
 EVENT_TYPE_COUNTS = (("view_product", "views"), ("add_to_cart", "cart_adds"),
@@ -114,6 +116,59 @@ def purchase_order_match_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("event_id", "order_id", "customer_id", match.alias("match"), "order_status")
 
 
+def revenue_by_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid revenue per month and traffic source, each order credited to its purchase event."""
+    return revenue_by_source(M.drop_change(merged_orders(spark, base_dir)), M.drop_change(merged_events(spark, base_dir)))
+
+
+def revenue_by_source(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """An order's latest purchase event by its own customer names its source; ties go to the smallest event id."""
+    keys = ["order_id", "customer_id"]
+    paid = orders.filter((F.col("status") == PAID) & F.col("created_at").isNotNull()).select(
+        *keys, F.trunc(utc_day("created_at"), "month").alias("month"), "net_amount_eur")
+    latest = Window.partitionBy(*keys).orderBy(F.col("event_ts").desc_nulls_last(), "event_id")
+    purchases = (events.filter((F.col("event_type") == "purchase") & F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
+                 .withColumn("__rank", F.row_number().over(latest)).filter(F.col("__rank") == 1).select(*keys, "source"))
+    return paid.join(purchases, keys, "left").groupBy("month", "source").agg(
+        F.count(F.lit(1)).alias("paid_orders"),
+        F.coalesce(F.sum("net_amount_eur"), F.lit(0)).cast("decimal(18,2)").alias("net_revenue_eur"))
+
+
+def unanswered_checkouts(events: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Checkouts that no purchase of the same customer followed within ``window_hours``.
+
+    Time is cut into slots as long as the window. A purchase in reach lies in the checkout's own slot,
+    where the last one tells, or in the next slot, where the first one does. So each customer's purchases
+    shrink to two instants a slot, and the busiest customer is spread over all slots.
+    """
+    if window_hours < 1:
+        raise ValueError("window_hours must be at least 1")
+    width = window_hours * 3_600_000_000
+    timed = events.withColumn("__at", F.unix_micros("event_ts")).withColumn("__slot", F.floor(F.col("__at") / width))
+    in_slot = timed.filter(F.col("event_type") == "purchase").groupBy("customer_id", "__slot").agg(
+        F.min("__at").alias("first"), F.max("__at").alias("last"))
+    none = F.lit(None).cast("bigint")
+    own = F.struct("__slot", F.col("last").alias("own_last"), none.alias("next_first"))
+    before = F.struct((F.col("__slot") - 1).alias("__slot"), none.alias("own_last"), F.col("first").alias("next_first"))
+    answers = (in_slot.select("customer_id", F.explode(F.array(own, before)).alias("a")).select("customer_id", "a.*")
+               .groupBy("customer_id", "__slot").agg(F.max("own_last").alias("own_last"), F.max("next_first").alias("next_first")))
+    answered = (F.col("own_last") >= F.col("__at")) | (F.col("next_first") <= F.col("__at") + width)
+    return (timed.filter(F.col("event_type") == "checkout_started").join(answers, ["customer_id", "__slot"], "left")
+            .filter(~F.coalesce(answered, F.lit(False))).select("event_id", "customer_id", "event_ts", "source"))
+
+
+def abandoned_checkouts_job(spark: SparkSession, base_dir: str, window_hours: int = 24) -> DataFrame:
+    """Checkouts without a purchase after them, with the customer's address, as input for reminders.
+
+    The feed is cleaned once: its checkouts and purchases are written and read twice.
+    """
+    wanted = clean_events(spark, base_dir).filter(F.col("event_type").isin("checkout_started", "purchase"))
+    steps = write_table(wanted, f"{new_run_dir(spark, 'abandoned_checkouts')}/steps")
+    emails = M.drop_change(merged_customers(spark, base_dir)).select("customer_id", "email")
+    return unanswered_checkouts(steps, window_hours).join(emails, "customer_id", "left").select(
+        "event_id", "customer_id", "event_ts", "source", "email")
+
+
 def event_orphan_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers of clean events missing from the loaded customer dimension."""
     per_customer = clean_events(spark, base_dir).groupBy("customer_id").agg(

@@ -312,6 +312,95 @@ FROM (SELECT customer_id, created_at, lag(created_at) OVER (PARTITION BY custome
             WHERE status = 'paid' AND customer_id IS NOT NULL AND created_at IS NOT NULL))
 WHERE created_at >= previous + INTERVAL 720 HOUR""", CLEANING_CTES, LOADED_CTES)
 
+BUYER_RETENTION_MONTHLY_SQL = _with("""
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS buyers,
+       CAST(CAST((2 * 10000 * count(DISTINCT customer_id) + cohort_size) // (2 * cohort_size) AS DOUBLE) / 10000
+            AS DECIMAL(10,4)) AS retention,
+       CAST(coalesce(sum(net_amount_eur), 0) AS DECIMAL(18,2)) AS net_revenue_eur
+FROM (SELECT *, CAST(date_trunc('month', created_at) AS DATE) AS month FROM fct_o
+      WHERE status = 'paid' AND customer_id IS NOT NULL AND created_at IS NOT NULL)
+JOIN (SELECT customer_id, cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
+      FROM (SELECT customer_id, CAST(date_trunc('month', min(created_at)) AS DATE) AS cohort_month FROM fct_o
+            WHERE status = 'paid' AND customer_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1)) USING (customer_id)
+GROUP BY cohort_month, month, cohort_size""", CLEANING_CTES, LOADED_CTES)
+
+CUSTOMER_HISTORY_SQL = _with("""
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, signup_ts, country, email, is_active, valid_from,
+       lead(valid_from) OVER w AS valid_to
+FROM (SELECT *, row_number() OVER s AS n, lag(signup_ts) OVER s AS old_ts, lag(country) OVER s AS old_country,
+             lag(email) OVER s AS old_email, lag(is_active) OVER s AS old_active
+      FROM (SELECT customer_id, signup_ts, country, email, is_active, CAST(NULL AS DATE) AS valid_from FROM tgt_c
+            UNION ALL
+            SELECT customer_id, signup_ts, country, email, is_active, extract_date
+            FROM (SELECT c.*, f.extract_date FROM cust_t c JOIN feed_files f USING (file_id) WHERE reject_reason IS NULL
+                  QUALIFY row_number() OVER (PARTITION BY customer_id, extract_date ORDER BY file_id DESC, line_no DESC) = 1))
+      WINDOW s AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST))
+WHERE n = 1 OR signup_ts IS DISTINCT FROM old_ts OR country IS DISTINCT FROM old_country
+      OR email IS DISTINCT FROM old_email OR is_active IS DISTINCT FROM old_active
+WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)""", CLEANING_CTES, LOADED_CTES)
+
+# Computes every day's figures anew from all lines known at each extract date.
+DAILY_SALES_RESTATEMENTS_SQL = f"""
+WITH cust AS (SELECT DISTINCT customer_id FROM ({CUSTOMER_VALUES}) WHERE customer_id IS NOT NULL AND signup_ts IS NOT NULL),
+dates AS (SELECT DISTINCT extract_date AS known_on FROM feed_files),
+lines AS MATERIALIZED (SELECT o.*, f.extract_date FROM ({ORDER_VALUES}) o JOIN feed_files f USING (file_id)),
+newest AS (
+  SELECT known_on, lines.* FROM dates JOIN lines ON extract_date <= known_on
+  QUALIFY row_number() OVER (PARTITION BY known_on, order_id ORDER BY updated_at DESC NULLS LAST, file_id DESC, line_no DESC) = 1),
+figures AS (
+  SELECT CAST(created_at AS DATE) AS dt, known_on, count(*) AS paid_orders,
+         sum(CAST(round_even(amount * rate * 100, 0) / 100 AS DECIMAL(14,2))
+             - CAST(round_even(discount * rate * 100, 0) / 100 AS DECIMAL(14,2))) AS net
+  FROM (SELECT *, CASE currency WHEN 'EUR' THEN CAST(1.0 AS DOUBLE) WHEN 'PLN' THEN CAST(0.23 AS DOUBLE) END AS rate FROM newest)
+  WHERE order_id IS NOT NULL AND customer_id IN (SELECT customer_id FROM cust) AND created_at IS NOT NULL
+        AND updated_at IS NOT NULL AND status = 'paid' AND amount > 0 AND discount BETWEEN 0 AND amount AND rate IS NOT NULL
+  GROUP BY 1, 2),
+known AS (
+  SELECT d.dt, x.known_on, coalesce(paid_orders, 0) AS paid_orders, coalesce(net, 0) AS net
+  FROM (SELECT DISTINCT dt FROM figures) d CROSS JOIN dates x LEFT JOIN figures f ON f.dt = d.dt AND f.known_on = x.known_on)
+SELECT dt, known_on, paid_orders, CAST(net AS DECIMAL(16,2)) AS net_revenue_eur,
+       paid_orders - old_orders AS paid_orders_change, CAST(net - old_net AS DECIMAL(16,2)) AS net_revenue_change_eur
+FROM (SELECT *, coalesce(lag(paid_orders) OVER w, 0) AS old_orders, coalesce(lag(net) OVER w, 0) AS old_net
+      FROM known WINDOW w AS (PARTITION BY dt ORDER BY known_on))
+WHERE paid_orders <> old_orders OR net <> old_net"""
+
+REVENUE_BY_SOURCE_SQL = _with("""
+SELECT CAST(date_trunc('month', o.created_at) AS DATE) AS month, e.source, count(*) AS paid_orders,
+       CAST(coalesce(sum(o.net_amount_eur), 0) AS DECIMAL(18,2)) AS net_revenue_eur
+FROM fct_o o LEFT JOIN (
+  SELECT order_id, customer_id, source
+  FROM (SELECT event_id, customer_id, event_ts, event_type, order_id, source FROM clean_e
+        UNION ALL SELECT event_id, customer_id, event_ts AT TIME ZONE 'UTC', event_type, order_id, source FROM wh_event
+        WHERE event_id NOT IN (SELECT event_id FROM clean_e))
+  WHERE event_type = 'purchase'
+  QUALIFY row_number() OVER (PARTITION BY order_id, customer_id ORDER BY event_ts DESC NULLS LAST, event_id) = 1) e
+ON e.order_id = o.order_id AND e.customer_id = o.customer_id
+WHERE o.status = 'paid' AND o.created_at IS NOT NULL GROUP BY 1, 2""", CLEANING_CTES, LOADED_CTES)
+
+ABANDONED_CHECKOUTS_SQL = _with("""
+SELECT e.event_id, e.customer_id, e.event_ts, e.source, c.email
+FROM clean_e e LEFT JOIN dim_c c ON c.customer_id = e.customer_id
+WHERE e.event_type = 'checkout_started' AND NOT EXISTS (
+  SELECT 1 FROM clean_e p WHERE p.event_type = 'purchase' AND p.customer_id = e.customer_id
+  AND p.event_ts >= e.event_ts AND p.event_ts <= e.event_ts + INTERVAL 24 HOUR)""", CLEANING_CTES, LOADED_CTES)
+
+STREAM_ORDER_QUARANTINE_REPORT_SQL = f"""
+WITH {CLEANING_CTES},
+judged AS (
+  SELECT CASE
+    WHEN order_id IS NULL THEN 'invalid_order_id'
+    WHEN customer_id IS NULL THEN 'invalid_customer_id'
+    WHEN customer_id NOT IN (SELECT pid FROM parents) THEN 'orphan_customer_id'
+    WHEN created_at IS NULL THEN 'invalid_created_at'
+    WHEN updated_at IS NULL THEN 'invalid_updated_at'
+    WHEN status IS NULL OR status NOT IN ('paid', 'shipped', 'cancelled', 'refunded') THEN 'invalid_status'
+    WHEN amount IS NULL OR amount <= 0 THEN 'invalid_amount'
+    WHEN discount IS NULL OR discount < 0 OR discount > amount THEN 'invalid_discount'
+    WHEN currency IS NULL OR currency NOT IN ('EUR', 'PLN') THEN 'invalid_currency' END AS reject_reason
+  FROM ({STAGE_ORDERS_SQL}))
+SELECT reject_reason, count(*) AS quarantined_lines FROM judged WHERE reject_reason IS NOT NULL GROUP BY 1"""
+
 NEW_BUYERS_DAILY_SQL = _with("""
 SELECT d.dt, count(DISTINCT b.customer_id) FILTER (WHERE b.dt = f.first_day) AS first_time_buyers,
        count(DISTINCT b.customer_id) FILTER (WHERE b.dt > f.first_day) AS returning_buyers
@@ -479,6 +568,12 @@ REFERENCE_SQL = {
     "customer_event_summary": CUSTOMER_EVENT_SUMMARY_SQL,
     "monthly_sales_by_country": MONTHLY_SALES_BY_COUNTRY_SQL,
     "customer_reactivation": CUSTOMER_REACTIVATION_SQL,
+    "buyer_retention_monthly": BUYER_RETENTION_MONTHLY_SQL,
+    "customer_history": CUSTOMER_HISTORY_SQL,
+    "daily_sales_restatements": DAILY_SALES_RESTATEMENTS_SQL,
+    "revenue_by_source": REVENUE_BY_SOURCE_SQL,
+    "abandoned_checkouts": ABANDONED_CHECKOUTS_SQL,
+    "stream_order_quarantine_report": STREAM_ORDER_QUARANTINE_REPORT_SQL,
     "sessionize_events": SESSIONIZE_EVENTS_SQL,
     "purchase_order_match": PURCHASE_ORDER_MATCH_SQL,
     "event_orphan_customers": EVENT_ORPHAN_CUSTOMERS_SQL,

@@ -158,6 +158,27 @@ def reactivations(paid_orders: DataFrame, idle_days: int = 30) -> DataFrame:
             .select("dt", "customer_id", "previous_paid_at", "reactivated_at"))
 
 
+def buyer_retention_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy again in later months, and for how much."""
+    return buyer_retention(_paid(_loaded_orders(spark, base_dir)))
+
+
+def buyer_retention(paid_orders: DataFrame) -> DataFrame:
+    """Orders are summed per customer and month first, so the busiest customer has one row a month."""
+    months = (paid_orders.filter(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+              .groupBy("customer_id", F.trunc(utc_day("created_at"), "month").alias("month"))
+              .agg(F.coalesce(F.sum("net_amount_eur"), F.lit(0)).alias("net")))
+    number = lambda month: F.year(month) * 12 + F.month(month)
+    cohorts = (months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+               .groupBy("cohort_month", (number("month") - number("cohort_month")).alias("months_since"))
+               .agg(F.count(F.lit(1)).alias("buyers"), F.sum("net").cast("decimal(18,2)").alias("net_revenue_eur")))
+    size = F.first("buyers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    share = F.col("buyers").cast("decimal(20,0)") / F.col("cohort_size").cast("decimal(20,0)")
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "buyers", F.round(share, 4).cast("decimal(10,4)").alias("retention"),
+        "net_revenue_eur")
+
+
 def customer_order_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order counts, paid revenue and first/last order time per customer of the dimension.
 

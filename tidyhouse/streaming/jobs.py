@@ -232,14 +232,24 @@ ORDER_REJECTS = T.StructType([
 PARENTS = T.StructType([T.StructField("customer_id", T.LongType())])
 
 
+def _stream_parents(spark: SparkSession, base_dir: str, state_dir: str) -> DataFrame:
+    """Ids of valid customers, written at the stream's first start, so that no micro-batch reads their feed again."""
+    valid = VersionedTable(spark, f"{state_dir}/parents", PARENTS,
+                           lambda: C.parent_customer_ids(read_landing(spark, base_dir, "customers")))
+    return valid.latest() if committed_ids(spark, valid.path, "v=") else valid.write(valid.latest(), 0)
+
+
+def _tagged_order_lines(batch: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each line of a micro-batch, judged alone."""
+    lines = C.with_parent_flag(C.order_values(distinct_lines(batch)), parents)
+    return tag_rejects(lines, C.order_rules(F.col("__has_parent"))).drop("__has_parent")
+
+
 def _order_stream(spark: SparkSession, base_dir: str, source_path: str | None, state_dir: str,
                   max_files_per_trigger: int | None, keep_mart: bool) -> tuple[VersionedTable, VersionedTable | None]:
     use_utc(spark)
     source_path = source_path or table_path(base_dir, LANDING_TABLES["orders"])
-    valid = VersionedTable(spark, f"{state_dir}/parents", PARENTS,
-                           lambda: C.parent_customer_ids(read_landing(spark, base_dir, "customers")))
-    # Written at the first start, so that no micro-batch reads the customer feed again.
-    parents = valid.latest() if committed_ids(spark, valid.path, "v=") else valid.write(valid.latest(), 0)
+    parents = _stream_parents(spark, base_dir, state_dir)
     facts = VersionedTable(spark, f"{state_dir}/fct_order", FCT_ORDER, lambda: read_warehouse(spark, base_dir, "wh_order"))
     mart = None
     if keep_mart:
@@ -249,8 +259,7 @@ def _order_stream(spark: SparkSession, base_dir: str, source_path: str | None, s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_ts = _now()
-        lines = C.with_parent_flag(C.order_values(distinct_lines(batch)), parents)
-        tagged = tag_rejects(lines, C.order_rules(F.col("__has_parent"))).drop("__has_parent")
+        tagged = _tagged_order_lines(batch, parents)
         _quarantine(rejects, tagged.filter(failed()).select(*ORDER_REJECTS.names), batch_id)
         # The first line, in file order, holding the greatest valid version of each order.
         best = keep_first(tagged.filter(passed()).withColumn("__neg", -F.unix_micros("updated_at")),
@@ -294,6 +303,31 @@ def stream_daily_sales_live_job(spark: SparkSession, base_dir: str, source_path:
     return mart.latest()
 
 
+QUARANTINE_REPORT = T.StructType([T.StructField(REASON, T.StringType()), T.StructField("quarantined_lines", T.LongType())])
+
+
+def stream_order_quarantine_report_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
+                                       state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count streamed order lines that fail a rule, by reason: a report table per micro-batch, and their total.
+
+    The quarantine is the only state; a retry copy of a line quarantined earlier is not counted again.
+    """
+    use_utc(spark)
+    state_dir = state_dir or new_run_dir(spark, "stream_order_quarantine_report")
+    source_path = source_path or table_path(base_dir, LANDING_TABLES["orders"])
+    parents = _stream_parents(spark, base_dir, state_dir)
+    rejects = BatchLog(spark, f"{state_dir}/quarantine", ORDER_REJECTS)
+    report = BatchLog(spark, f"{state_dir}/report", QUARANTINE_REPORT)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _quarantine(rejects, _tagged_order_lines(batch, parents).filter(failed()).select(*ORDER_REJECTS.names), batch_id)
+        report.write(rejects.of(batch_id).groupBy(REASON).agg(F.count(F.lit(1)).alias("quarantined_lines")), batch_id)
+
+    run_until_caught_up(read_landing_stream(spark, source_path, "orders", max_files_per_trigger), handle,
+                        f"{state_dir}/_checkpoint")
+    return report.all().groupBy(REASON).agg(F.sum("quarantined_lines").alias("quarantined_lines"))
+
+
 # ----------------------------------------------------------------------------------------------
 # late events
 

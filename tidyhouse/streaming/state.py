@@ -92,6 +92,9 @@ class BatchLog:
         known = self.before(batch_id).select(*keys).join(df.select(*keys), keys, "left_semi").distinct()
         return df.join(known, keys, "left_anti")
 
+    def of(self, batch_id: int) -> DataFrame:
+        return self._read(self._batch_paths(lambda b: b == batch_id))
+
     def all(self) -> DataFrame:
         return self._read(self._batch_paths(lambda b: True))
 
