@@ -10,6 +10,7 @@ import pytest
 
 from tidyhouse.plans import warehouse
 from tidyhouse.streaming import jobs
+from tidyhouse.streaming.state import KeyedTable
 
 
 def split_by_file(src: str, out_dir: str, first_n=None) -> list[str]:
@@ -91,3 +92,33 @@ def test_order_stream_keeps_first_line_of_greatest_valid_version(spark, base):
     mcols = ["dt", "paid_orders", "unique_buyers", "gross_revenue_eur", "net_revenue_eur", "avg_order_value_eur",
              "refund_rate"]
     assert rows(mart, mcols) == rows(daily_sales_metrics(got, None), mcols)
+
+
+def test_order_stream_takes_versions_in_file_order_when_files_arrive_out_of_order(spark, tmp_path):
+    schemas, ts = jobs.LANDING_SCHEMAS, "2026-07-0{}T10:00:00Z"
+    base, src = f"{tmp_path}/base", tmp_path / "orders"
+    save = lambda rows, schema, path: spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+    save([(1, 1, "7", ts.format(1), "PL", None, "true")], schemas["customers"], f"{base}/raw_customers.parquet")
+    save([], jobs.FCT_ORDER, f"{base}/wh_order.parquet")
+    line = lambda file, updated, amount: (file, 1, "1", "7", ts.format(1), ts.format(updated), "paid", amount, "0", "EUR")
+    src.mkdir()
+    # File 12 arrives first. File 11 holds the same version, and file 13 an older one.
+    for i, row in enumerate([line(12, 3, "20"), line(11, 3, "10"), line(13, 2, "30")]):
+        save([row], schemas["orders"], f"{tmp_path}/one{i}")
+        part = next((tmp_path / f"one{i}").glob("*.parquet"))
+        (src / f"part-{i}.parquet").write_bytes(part.read_bytes())
+        os.utime(src / f"part-{i}.parquet", (1_700_000_000 + i * 10,) * 2)
+    got = jobs.stream_order_cdc_merge_job(spark, base, source_path=str(src), max_files_per_trigger=1).collect()
+    assert [(r.order_id, int(r.amount_eur), r.updated_at.day) for r in got] == [(1, 10, 3)]
+
+
+def test_a_keyed_table_reads_the_same_with_and_without_snapshots(spark, tmp_path):
+    schema = "k long, v string"
+    rows_of = lambda *rows: spark.createDataFrame(list(rows), schema)
+    for every in (1, 2, 100):
+        table = KeyedTable(spark, f"{tmp_path}/{every}", rows_of((0, "")).schema, "k", lambda: rows_of((1, "a"), (2, "b")), every)
+        for _ in range(2):  # the second time replays all batches
+            for batch, row in enumerate([(2, "c"), (3, "d"), (2, "e")]):
+                table.write(rows_of(row), batch)
+            assert rows(table.latest(), ["k", "v"]) == [(1, "a"), (2, "e"), (3, "d")]
+            assert rows(table.before(2, rows_of((2, ""))), ["k", "v"]) == [(2, "c")]

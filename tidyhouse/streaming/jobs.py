@@ -2,9 +2,9 @@
 micro-batch with the same cleaning rules and merge rules as the batch jobs.
 
 Each job reads a landing table with ``readStream`` (declared schema, file order), processes every
-micro-batch in ``foreachBatch`` and keeps its tables as versioned state in the shared folder. The
+micro-batch in ``foreachBatch`` and keeps its tables as logged changes in the shared folder. The
 stream checkpoint records which files each batch covered, so a stopped job restarted with the same
-``state_dir`` continues where it stopped, and a replayed batch rewrites the same state version.
+``state_dir`` continues where it stopped, and a replayed batch rewrites its own changes.
 
 Lines inside a micro-batch are ordered by their landing position; across micro-batches the stream
 delivers files in order. Merged rows remember the position of the line they came from, so a line
@@ -31,7 +31,7 @@ from tidyhouse.session import new_run_dir, use_utc
 from tidyhouse.sources.schemas import (DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, FEED_COLUMNS, LANDING_SCHEMAS,
                                        LANDING_TABLES, MART_DAILY_SALES)
 from tidyhouse.sources.tables import read_feed_files, read_landing, read_warehouse, table_path
-from tidyhouse.streaming.state import BatchLog, VersionedTable, committed_ids
+from tidyhouse.streaming.state import BatchLog, KeyedTable, VersionedTable, committed_ids
 
 POSITION_FIELDS = [T.StructField("_file_id", T.LongType()), T.StructField("_line_no", T.IntegerType())]
 
@@ -72,20 +72,21 @@ def newer_position(line_file, line_no, stored_file, stored_line):
             | ((line_file == stored_file) & (line_no > stored_line)))
 
 
-def merge_positioned(stored: DataFrame, incoming: DataFrame, key: str, columns: list[str], run_ts) -> DataFrame:
-    """Overwrite merge that also keeps each row's source position: an incoming row (with
-    ``file_id``/``line_no``) replaces the stored row of its key only if it comes later in file
-    order; stored ``loaded_at`` is kept, new keys get ``run_ts``."""
+def with_unknown_position(stored: DataFrame) -> DataFrame:
+    return stored.select("*", F.lit(None).cast("bigint").alias("_file_id"), F.lit(None).cast("int").alias("_line_no"))
+
+
+def overwriting_rows(stored: DataFrame, incoming: DataFrame, key: str, columns: list[str], run_ts) -> DataFrame:
+    """The incoming rows (with ``file_id``/``line_no``) that come later in file order than the stored
+    row of their key. A key keeps its ``loaded_at``; new keys get ``run_ts``."""
     old = stored.select(key, F.col("loaded_at").alias("__loaded"), F.col("_file_id").alias("__f"),
                         F.col("_line_no").alias("__l"), F.lit(True).alias("__stored"))
-    cand = incoming.join(old.join(incoming.select(key), key, "left_semi"), key, "left")
-    taken = cand.filter(F.col("__stored").isNull()
-                        | newer_position(F.col("file_id"), F.col("line_no"), F.col("__f"), F.col("__l")))
-    taken = taken.select(
+    taken = incoming.join(old, key, "left").filter(
+        F.col("__stored").isNull() | newer_position(F.col("file_id"), F.col("line_no"), F.col("__f"), F.col("__l")))
+    return taken.select(
         *[c for c in columns if c != "loaded_at"],
         F.coalesce(F.col("__loaded"), F.lit(run_ts).cast("timestamp")).alias("loaded_at"),
         F.col("file_id").alias("_file_id"), F.col("line_no").alias("_line_no"))
-    return stored.join(taken.select(key), key, "left_anti").unionByName(taken.select(*stored.columns))
 
 
 # ----------------------------------------------------------------------------------------------
@@ -107,17 +108,15 @@ def stream_customer_upserts_job(spark: SparkSession, base_dir: str, source_path:
     use_utc(spark)
     state_dir = state_dir or new_run_dir(spark, "stream_customer_upserts")
     source_path = source_path or table_path(base_dir, LANDING_TABLES["customers"])
-    schema = _with_position(DIM_CUSTOMER)
-    dim = VersionedTable(spark, f"{state_dir}/dim_customer", schema, lambda: read_warehouse(
-        spark, base_dir, "wh_customer").select("*", F.lit(None).cast("bigint").alias("_file_id"),
-                                               F.lit(None).cast("int").alias("_line_no")))
+    dim = KeyedTable(spark, f"{state_dir}/dim_customer", _with_position(DIM_CUSTOMER), "customer_id",
+                     lambda: with_unknown_position(read_warehouse(spark, base_dir, "wh_customer")))
     rejects = BatchLog(spark, f"{state_dir}/quarantine", CUSTOMER_REJECTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = C.tag_customers(batch)
         _quarantine(rejects, tagged.filter(failed()), batch_id)
         last = keep_last(tagged.filter(passed()), ["customer_id"])
-        dim.write(merge_positioned(dim.before(batch_id), last, "customer_id", DIM_CUSTOMER.names, _now()), batch_id)
+        dim.write(overwriting_rows(dim.before(batch_id, last), last, "customer_id", DIM_CUSTOMER.names, _now()), batch_id)
 
     run_until_caught_up(read_landing_stream(spark, source_path, "customers", max_files_per_trigger), handle,
                         f"{state_dir}/_checkpoint")
@@ -146,24 +145,21 @@ class EventIngest:
         self.spark = spark
         self.seen = BatchLog(spark, f"{state_dir}/seen_contents", SEEN)
         self.rejects = BatchLog(spark, f"{state_dir}/quarantine", EVENT_REJECTS)
-        schema = _with_position(FCT_EVENT)
         start = initial if initial is not None else spark.createDataFrame([], FCT_EVENT)
-        self.facts = VersionedTable(spark, f"{state_dir}/fct_event", schema, lambda: start.select(
-            *FCT_EVENT.names, F.lit(None).cast("bigint").alias("_file_id"), F.lit(None).cast("int").alias("_line_no")))
+        self.facts = KeyedTable(spark, f"{state_dir}/fct_event", _with_position(FCT_EVENT), "event_id",
+                                lambda: with_unknown_position(start))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Merge one batch; returns (state before, state after, rows this batch wrote)."""
+    def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Merge one batch; returns the rows it wrote and those that they replace."""
         firsts = keep_first(batch.withColumn("content", content_digest()), ["content"])
         new = self.seen.unseen(firsts, ["content"], batch_id)
         self.seen.write(new.select("content"), batch_id)
         tagged = tag_rejects(C.event_values(new.drop("content")), C.event_rules())
         self.rejects.write(tagged.filter(failed()).select(*EVENT_REJECTS.names), batch_id)
         last = keep_last(tagged.filter(passed()), ["event_id"])
-        before = self.facts.before(batch_id)
-        after = self.facts.write(merge_positioned(before, last, "event_id", FCT_EVENT.names, _now()), batch_id)
-        written = after.join(last.select("event_id", F.col("file_id").alias("_file_id"), F.col("line_no").alias("_line_no")),
-                             ["event_id", "_file_id", "_line_no"], "left_semi")
-        return before, after, written
+        before = self.facts.before(batch_id, last)
+        written = self.facts.write(overwriting_rows(before, last, "event_id", FCT_EVENT.names, _now()), batch_id)
+        return written, before.join(written.select("event_id"), "event_id", "left_semi")
 
 
 def stream_events_to_fct_event_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
@@ -178,42 +174,33 @@ def stream_events_to_fct_event_job(spark: SparkSession, base_dir: str, source_pa
     return ingest.facts.latest().select(*FCT_EVENT.names)
 
 
-HOURLY = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-                       T.StructField("event_type", T.StringType()), T.StructField("events", T.LongType())])
-
-
-def hourly_counts(events: DataFrame) -> DataFrame:
-    w = F.window("event_ts", "1 hour")
-    return (events.groupBy(w.alias("w"), "event_type").agg(F.count(F.lit(1)).alias("events"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "events"))
+HOURLY_CHANGES = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("event_type", T.StringType()),
+                               T.StructField("events", T.LongType())])
 
 
 def stream_hourly_event_counts_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
                                    state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly clean event counts per type over the event stream, late events in their own hour.
 
-    No watermark drops anything: each batch recomputes only the hours its events enter or leave
-    (a replaced event leaves its old hour) from the event state, and replaces them in the counts.
+    No watermark drops anything: each batch logs how its events change the counts, where a replaced
+    event leaves its old hour, and the counts are the sums of these changes.
     """
     use_utc(spark)
     state_dir = state_dir or new_run_dir(spark, "stream_hourly_event_counts")
     source_path = source_path or table_path(base_dir, LANDING_TABLES["events"])
     ingest = EventIngest(spark, state_dir, None)
-    counts = VersionedTable(spark, f"{state_dir}/hourly_counts", HOURLY, lambda: spark.createDataFrame([], HOURLY))
+    changes = BatchLog(spark, f"{state_dir}/hourly_changes", HOURLY_CHANGES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before, after, changed = ingest.apply(batch, batch_id)
-        old = before.join(changed.select("event_id"), "event_id", "left_semi")
-        hours = (changed.select(F.date_trunc("hour", "event_ts").alias("window_start"))
-                 .unionByName(old.select(F.date_trunc("hour", "event_ts").alias("window_start"))).distinct())
-        fresh = hourly_counts(after.withColumn("window_start", F.date_trunc("hour", "event_ts"))
-                              .join(hours, "window_start", "left_semi"))
-        kept = counts.before(batch_id).join(hours, "window_start", "left_anti")
-        counts.write(kept.unionByName(fresh), batch_id)
+        written, replaced = ingest.apply(batch, batch_id)
+        counted = lambda events, n: events.select(F.date_trunc("hour", "event_ts").alias("window_start"), "event_type", F.lit(n).alias("n"))
+        changes.write(counted(written, 1).unionByName(counted(replaced, -1)).groupBy("window_start", "event_type")
+                      .agg(F.sum("n").alias("events")), batch_id)
 
     run_until_caught_up(read_landing_stream(spark, source_path, "events", max_files_per_trigger), handle,
                         f"{state_dir}/_checkpoint")
-    return counts.latest()
+    counts = changes.all().groupBy("window_start", "event_type").agg(F.sum("events").alias("events")).filter(F.col("events") > 0)
+    return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "event_type", "events")
 
 
 # ----------------------------------------------------------------------------------------------
@@ -246,11 +233,12 @@ def _tagged_order_lines(batch: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _order_stream(spark: SparkSession, base_dir: str, source_path: str | None, state_dir: str,
-                  max_files_per_trigger: int | None, keep_mart: bool) -> tuple[VersionedTable, VersionedTable | None]:
+                  max_files_per_trigger: int | None, keep_mart: bool) -> tuple[KeyedTable, VersionedTable | None]:
     use_utc(spark)
     source_path = source_path or table_path(base_dir, LANDING_TABLES["orders"])
     parents = _stream_parents(spark, base_dir, state_dir)
-    facts = VersionedTable(spark, f"{state_dir}/fct_order", FCT_ORDER, lambda: read_warehouse(spark, base_dir, "wh_order"))
+    facts = KeyedTable(spark, f"{state_dir}/fct_order", _with_position(FCT_ORDER), "order_id",
+                       lambda: with_unknown_position(read_warehouse(spark, base_dir, "wh_order")))
     mart = None
     if keep_mart:
         mart = VersionedTable(spark, f"{state_dir}/mart_daily_sales", MART_DAILY_SALES,
@@ -264,22 +252,24 @@ def _order_stream(spark: SparkSession, base_dir: str, source_path: str | None, s
         # The first line, in file order, holding the greatest valid version of each order.
         best = keep_first(tagged.filter(passed()).withColumn("__neg", -F.unix_micros("updated_at")),
                           ["order_id"], position=("__neg", "file_id", "line_no"))
-        incoming = with_eur_columns(best).select(*[c for c in FACT_ORDER_COLUMNS if c != "loaded_at"])
-        before = facts.before(batch_id)
-        stored = before.select("order_id", F.col("updated_at").alias("__v"), F.lit(True).alias("__stored"),
-                               utc_day("created_at").alias("__old_dt"))
-        cand = incoming.join(stored.join(incoming.select("order_id"), "order_id", "left_semi"), "order_id", "left")
-        taken = cand.filter(F.col("__stored").isNull() | (F.col("__v").isNotNull() & (F.col("updated_at") > F.col("__v"))))
-        merged = before.join(taken.select("order_id"), "order_id", "left_anti").unionByName(
-            taken.withColumn("loaded_at", F.lit(run_ts).cast("timestamp")).select(*FACT_ORDER_COLUMNS))
-        after = facts.write(merged, batch_id)
+        stored = facts.before(batch_id, best).select(
+            "order_id", F.col("updated_at").alias("__v"), F.col("_file_id").alias("__f"), F.col("_line_no").alias("__l"),
+            F.lit(True).alias("__stored"), utc_day("created_at").alias("__old_dt"))
+        # Of lines with the same version, the first in file order counts, whichever batch brings it.
+        earlier = newer_position(F.col("__f"), F.col("__l"), F.col("file_id"), F.col("line_no"))
+        taken = with_eur_columns(best).join(stored, "order_id", "left").filter(
+            F.col("__stored").isNull() | (F.col("updated_at") > F.col("__v"))
+            | ((F.col("updated_at") == F.col("__v")) & F.col("__f").isNotNull() & earlier))
+        facts.write(taken.select(*[c for c in FACT_ORDER_COLUMNS if c != "loaded_at"], F.lit(run_ts).cast("timestamp").alias("loaded_at"),
+                                 F.col("file_id").alias("_file_id"), F.col("line_no").alias("_line_no")), batch_id)
         if mart is not None:
-            days = (taken.select(utc_day("created_at").alias("dt"))
-                    .unionByName(taken.filter(F.col("__old_dt").isNotNull()).select(F.col("__old_dt").alias("dt")))
-                    .distinct())
-            rebuilt = daily_sales_metrics(after.withColumn("dt", utc_day("created_at")).join(days, "dt", "left_semi")
-                                          .drop("dt"), run_ts)
-            kept = mart.before(batch_id).join(days, "dt", "left_anti")
+            # A list of calendar days, which every later scan can filter by.
+            days = [r.dt for r in taken.select(F.explode(F.array(utc_day("created_at"), "__old_dt")).alias("dt"))
+                    .filter(F.col("dt").isNotNull()).distinct().collect()]
+            of_days = lambda orders: orders.filter(utc_day("created_at").isin(days))
+            orders = of_days(facts.before(batch_id + 1, of_days(facts.written_before(batch_id + 1))))
+            rebuilt = daily_sales_metrics(orders, run_ts)
+            kept = mart.before(batch_id).filter(~F.col("dt").isin(days))
             mart.write(kept.select(*MART_COLUMNS).unionByName(rebuilt.select(*MART_COLUMNS)), batch_id)
 
     run_until_caught_up(read_landing_stream(spark, source_path, "orders", max_files_per_trigger), handle,
@@ -292,7 +282,7 @@ def stream_order_cdc_merge_job(spark: SparkSession, base_dir: str, source_path:
     """Apply the order change feed line by line to the order fact, strictly newer versions only."""
     state_dir = state_dir or new_run_dir(spark, "stream_order_cdc_merge")
     facts, _ = _order_stream(spark, base_dir, source_path, state_dir, max_files_per_trigger, keep_mart=False)
-    return facts.latest()
+    return facts.latest().select(*FACT_ORDER_COLUMNS)
 
 
 def stream_daily_sales_live_job(spark: SparkSession, base_dir: str, source_path: str | None = None,

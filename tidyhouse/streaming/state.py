@@ -4,6 +4,7 @@
   ``n`` and writes version ``n``. A batch replayed after a failure rewrites the same version from
   the same inputs, so replays are idempotent and a restart neither skips nor repeats a batch.
 * ``BatchLog`` is an append-only table with one folder per micro-batch (quarantines, seen keys).
+* ``KeyedTable`` holds one row per key, as a log of what each micro-batch changed.
 
 Together with the stream's checkpoint (which records the offsets of each batch) this gives
 exactly-once results on a file sink.
@@ -14,8 +15,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidyhouse.operators.dedup import keep_last
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -92,11 +96,54 @@ class BatchLog:
         known = self.before(batch_id).select(*keys).join(df.select(*keys), keys, "left_semi").distinct()
         return df.join(known, keys, "left_anti")
 
+    def between(self, first: int, last: int) -> DataFrame:
+        return self._read(self._batch_paths(lambda b: first <= b <= last))
+
     def of(self, batch_id: int) -> DataFrame:
-        return self._read(self._batch_paths(lambda b: b == batch_id))
+        return self.between(batch_id, batch_id)
 
     def all(self) -> DataFrame:
         return self._read(self._batch_paths(lambda b: True))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+
+class KeyedTable:
+    """The newest row of each key: a first state, and the rows that each micro-batch wrote over it.
+
+    A micro-batch looks up only its own keys, which are the small side of the join, and writes only
+    what it changes. After every ``snapshot_every`` batches the whole table is written once, so that a
+    lookup never reads more than so many batches beside it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str,
+                 initial: Callable[[], DataFrame], snapshot_every: int = 100):
+        self.schema, self.key, self._initial, self.snapshot_every = schema, key, initial, snapshot_every
+        self.changes = BatchLog(spark, f"{path}/changes", T.StructType([*schema.fields, T.StructField("_batch", T.LongType())]))
+        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+
+    def written_before(self, batch_id: int) -> DataFrame:
+        """Every row that held since the last snapshot, with the batch that wrote it."""
+        last = max((b for b in committed_ids(self.snapshots.spark, self.snapshots.path, "batch=") if b < batch_id), default=-1)
+        start = self._initial() if last < 0 else self.snapshots.of(last)
+        return (start.select(*self.schema.names, F.lit(-1).cast("bigint").alias("_batch"))
+                .unionByName(self.changes.between(last + 1, batch_id - 1)))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows, [self.key], ("_batch",)).select(*self.schema.names)
+
+    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The rows of ``keys`` as they were before the batch."""
+        return self._newest(self.written_before(batch_id).join(keys.select(self.key), self.key, "left_semi"))
+
+    def latest(self) -> DataFrame:
+        done = committed_ids(self.changes.spark, self.changes.path, "batch=")
+        return self._newest(self.written_before(done[-1] + 1 if done else 0))
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Log the rows that the batch changes, and return them as written."""
+        self.changes.write(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        if (batch_id + 1) % self.snapshot_every == 0:
+            self.snapshots.write(self._newest(self.written_before(batch_id + 1)), batch_id)
+        return self.changes.of(batch_id).select(*self.schema.names)
