@@ -136,49 +136,33 @@ def reject_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _count(df: DataFrame, feed: str, metric: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit(feed).alias("feed"), F.lit(metric).alias("metric"), "value")
+def _counts(df: DataFrame, feed: str, **counts) -> DataFrame:
+    """One row with some of a feed's counts, all from one pass over ``df``."""
+    return df.agg(*(c.alias(name) for name, c in counts.items())).select(F.lit(feed).alias("feed"), *counts)
 
 
 def cleaning_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed, clean, rejected and dropped rows per feed.
 
-    Each count is a small aggregate; they are stacked as (feed, metric, value) rows and pivoted
-    with one grouping, so no driver round trip or cross join is involved.
+    Each feed is tagged once. Cleaning keeps one valid row per key, so distinct keys of valid rows are
+    the clean rows, and no feed has to be cleaned to be counted.
     """
     use_utc(spark)
     raw = {f: read_landing(spark, base_dir, f) for f in FEEDS}
-    parts = []
-    for feed in FEEDS:
-        parts.append(raw[feed].agg(F.count(F.lit(1)).alias("raw_rows"),
-                                   F.count_distinct("file_id", "line_no").alias("landed_lines"))
-                     .select(F.lit(feed).alias("feed"),
-                             F.stack(F.lit(2), F.lit("raw_rows"), "raw_rows", F.lit("landed_lines"), "landed_lines")
-                             .alias("metric", "value")))
-    parts.append(_count(C.clean_customers(raw["customers"]), "customers", "clean_rows"))
-    parts.append(_count(C.customer_reject_lines(raw["customers"]), "customers", "rejected_rows"))
-    tagged_orders = C.tag_orders(raw["orders"], C.parent_customer_ids(raw["customers"]))
-    parts.append(tagged_orders.groupBy().agg(
-        F.count_if(passed()).alias("clean_rows"), F.count_if(failed()).alias("rejected_rows"))
-        .select(F.lit("orders").alias("feed"),
-                F.stack(F.lit(2), F.lit("clean_rows"), "clean_rows", F.lit("rejected_rows"), "rejected_rows")
-                .alias("metric", "value")))
-    tagged_events = C.tag_events(raw["events"])
-    parts.append(_count(C.clean_events_from_tagged(tagged_events), "events", "clean_rows"))
-    parts.append(_count(tagged_events.filter(failed()), "events", "rejected_rows"))
+    line = F.struct("file_id", "line_no")
+    parts = [_counts(raw[f], f, raw_rows=F.count(F.lit(1)), landed_lines=F.count_distinct(line)) for f in FEEDS]
+    parts.append(_counts(C.tag_customers(raw["customers"]), "customers", clean_rows=F.count_distinct(F.when(passed(), F.col("customer_id"))),
+                         rejected_rows=F.count_distinct(F.when(failed(), line))))
+    parts.append(_counts(C.tag_orders(raw["orders"], C.parent_customer_ids(raw["customers"])), "orders",
+                         clean_rows=F.count_if(passed()), rejected_rows=F.count_if(failed())))
+    parts.append(_counts(C.tag_events(raw["events"]), "events", clean_rows=F.count_distinct(F.when(passed(), F.col("event_id"))),
+                         rejected_rows=F.count_if(failed())))
     stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-
-    def metric(name):
-        return F.sum(F.when(F.col("metric") == name, F.col("value"))).cast("bigint").alias(name)
-
-    wide = stacked.groupBy("feed").agg(*(metric(m) for m in ("raw_rows", "landed_lines", "clean_rows", "rejected_rows")))
-    return wide.withColumn(
-        "dropped_duplicates",
-        (F.col("landed_lines") - F.col("clean_rows") - F.col("rejected_rows")).cast("bigint"),
-    ).select("feed", "raw_rows", "landed_lines", "clean_rows", "rejected_rows", "dropped_duplicates")
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    names = ["raw_rows", "landed_lines", "clean_rows", "rejected_rows"]
+    return stacked.groupBy("feed").agg(*(F.sum(n).alias(n) for n in names)).withColumn(
+        "dropped_duplicates", F.col("landed_lines") - F.col("clean_rows") - F.col("rejected_rows"))
 
 
 def reject_reason_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
