@@ -1,6 +1,8 @@
 """Plan properties: no Python UDFs, filters and column pruning reach the scans, hot keys are cut
 down before the exchange."""
 
+import re
+
 import pytest
 
 from tidyhouse.plans import activity, feeds, sales
@@ -27,6 +29,7 @@ def test_order_dedup_limits_before_the_exchange(spark, data_dir):
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
-    df = activity.event_counts_by_source_daily_job(spark, f"{data_dir}/sf0.001")
-    plan = physical_plan(df)
-    assert "ReadSchema" in plan or "FileScan" in plan
+    plan = physical_plan(sales.orphan_orders_job(spark, f"{data_dir}/sf0.001"))
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    stored_orders = [s for s in scans if "order_id:bigint" in s]
+    assert stored_orders and all("amount_eur" not in s and "loaded_at" not in s for s in stored_orders)
