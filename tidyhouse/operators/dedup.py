@@ -51,8 +51,3 @@ def keep_newest_version(df: DataFrame, key: str, version: str,
     """
     order = [F.col(version).desc_nulls_last()] + [F.col(c).desc() for c in position]
     return _top1(df, [key], order)
-
-
-def content_key(*cols: str) -> Column:
-    """A 64-bit hash of several columns (null-aware), used to spread rows that share no key."""
-    return F.xxhash64(*[F.col(c) for c in cols])

@@ -101,23 +101,3 @@ def upsert_if_newer(target: DataFrame, source: DataFrame, key: str, version: str
     )
     kept = target.join(taken.select(key), key, "left_anti").withColumn(CHANGE, F.lit(UNCHANGED))
     return kept.unionByName(taken)
-
-
-def change_counts(merged: DataFrame, target_name: str) -> DataFrame:
-    """inserted / updated / unchanged / rows_after of a tagged merge result, in one aggregate."""
-    return merged.agg(
-        F.lit(target_name).alias("target"),
-        F.count_if(F.col(CHANGE) == INSERTED).alias("inserted"),
-        F.count_if(F.col(CHANGE) == UPDATED).alias("updated"),
-        F.count_if(F.col(CHANGE) == UNCHANGED).alias("unchanged"),
-        F.count(F.lit(1)).alias("rows_after"),
-    )
-
-
-def replaced_keys(merged: DataFrame, key: str) -> DataFrame:
-    """Keys the merge inserted or replaced."""
-    return merged.filter(F.col(CHANGE).isin(INSERTED, UPDATED)).select(key)
-
-
-def columns_of(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)
