@@ -16,7 +16,6 @@ reports can count; ``drop_change`` removes it before a write.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
