@@ -112,6 +112,22 @@ def test_order_stream_takes_versions_in_file_order_when_files_arrive_out_of_orde
     assert [(r.order_id, int(r.amount_eur), r.updated_at.day) for r in got] == [(1, 10, 3)]
 
 
+@pytest.mark.parametrize("job, first, resumed", [
+    (jobs.stream_order_cdc_merge_job, {1}, {1, 2}),
+    (jobs.stream_daily_sales_live_job, {1}, {2}),
+    (jobs.stream_order_quarantine_report_job, set(), set()),
+])
+def test_a_resumed_order_stream_knows_customers_that_came_since(spark, tmp_path, job, first, resumed):
+    schemas, ts = jobs.LANDING_SCHEMAS, "2026-07-01T10:00:00Z"
+    save = lambda rows, schema, name: spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    save([], jobs.FCT_ORDER, "wh_order")
+    column = {jobs.stream_order_cdc_merge_job: "order_id", jobs.stream_daily_sales_live_job: "paid_orders"}.get(job, "quarantined_lines")
+    for n, expected in ((1, first), (2, resumed)):  # a customer and its order arrive before each start
+        save([(n, 1, str(n), ts, "PL", None, "true")], schemas["customers"], "raw_customers")
+        save([(n, 1, str(n), str(n), ts, ts, "paid", "20", "0", "EUR")], schemas["orders"], "raw_orders")
+        assert {r[column] for r in job(spark, str(tmp_path), source_path=f"{tmp_path}/raw_orders.parquet", state_dir=f"{tmp_path}/state").collect()} == expected
+
+
 def test_a_keyed_table_reads_the_same_with_and_without_snapshots(spark, tmp_path):
     schema = "k long, v string"
     rows_of = lambda *rows: spark.createDataFrame(list(rows), schema)

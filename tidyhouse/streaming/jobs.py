@@ -14,7 +14,10 @@ never overrides a later one, whatever the batch boundaries.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +34,7 @@ from tidyhouse.session import new_run_dir, use_utc
 from tidyhouse.sources.schemas import (DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, FEED_COLUMNS, LANDING_SCHEMAS,
                                        LANDING_TABLES, MART_DAILY_SALES)
 from tidyhouse.sources.tables import read_feed_files, read_landing, read_warehouse, table_path
-from tidyhouse.streaming.state import BatchLog, KeyedTable, VersionedTable, committed_ids
+from tidyhouse.streaming.state import BatchLog, KeyedTable, VersionedTable
 
 POSITION_FIELDS = [T.StructField("_file_id", T.LongType()), T.StructField("_line_no", T.IntegerType())]
 
@@ -216,14 +219,16 @@ ORDER_REJECTS = T.StructType([
 ])
 
 
-PARENTS = T.StructType([T.StructField("customer_id", T.LongType())])
-
-
-def _stream_parents(spark: SparkSession, base_dir: str, state_dir: str) -> DataFrame:
-    """Ids of valid customers, written at the stream's first start, so that no micro-batch reads their feed again."""
-    valid = VersionedTable(spark, f"{state_dir}/parents", PARENTS,
-                           lambda: C.parent_customer_ids(read_landing(spark, base_dir, "customers")))
-    return valid.latest() if committed_ids(spark, valid.path, "v=") else valid.write(valid.latest(), 0)
+def _stream_parents(spark: SparkSession, base_dir: str, state_dir: str) -> Callable[[], DataFrame]:
+    """Ids of valid customers, written when the first micro-batch of a start asks for them, so that no later one reads
+    their feed again. By then the order files of this start are listed, so customers that landed before them count."""
+    @functools.cache
+    def parents() -> DataFrame:
+        path = f"{state_dir}/parents/{uuid.uuid4().hex}"
+        valid = C.parent_customer_ids(read_landing(spark, base_dir, "customers"))
+        valid.write.parquet(path)
+        return spark.read.schema(valid.schema).parquet(path)
+    return parents
 
 
 def _tagged_order_lines(batch: DataFrame, parents: DataFrame) -> DataFrame:
@@ -247,7 +252,7 @@ def _order_stream(spark: SparkSession, base_dir: str, source_path: str | None, s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_ts = _now()
-        tagged = _tagged_order_lines(batch, parents)
+        tagged = _tagged_order_lines(batch, parents())
         _quarantine(rejects, tagged.filter(failed()).select(*ORDER_REJECTS.names), batch_id)
         # The first line, in file order, holding the greatest valid version of each order.
         best = keep_first(tagged.filter(passed()).withColumn("__neg", -F.unix_micros("updated_at")),
@@ -310,7 +315,7 @@ def stream_order_quarantine_report_job(spark: SparkSession, base_dir: str, sourc
     report = BatchLog(spark, f"{state_dir}/report", QUARANTINE_REPORT)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(rejects, _tagged_order_lines(batch, parents).filter(failed()).select(*ORDER_REJECTS.names), batch_id)
+        _quarantine(rejects, _tagged_order_lines(batch, parents()).filter(failed()).select(*ORDER_REJECTS.names), batch_id)
         report.write(rejects.of(batch_id).groupBy(REASON).agg(F.count(F.lit(1)).alias("quarantined_lines")), batch_id)
 
     run_until_caught_up(read_landing_stream(spark, source_path, "orders", max_files_per_trigger), handle,
