@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyhouse.llm.common import read_table, saved
+from tidyhouse.llm.common import ROW_KEY, read_table, saved, with_row_keys
 from tidyhouse.llm.decontamination import decontaminate
 from tidyhouse.llm.mixing import mix_sources, mixed, weighted_targets
 from tidyhouse.llm.sharding import shard_by_metadata
@@ -25,8 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    dropped = saved(simhash_groups(docs, shingle_words=3, max_bits=2).where("doc_id != component_id").select("doc_id"), "duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The row with the smallest id stays; rows without an id come last."""
+    rows = with_row_keys(docs, "documents")
+    groups = saved(simhash_groups(rows, shingle_words=3, max_bits=2, keep=(ROW_KEY,)), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "bits", ROW_KEY))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW_KEY}")
+    dropped = saved(groups.select(ROW_KEY).join(kept, ROW_KEY, "left_anti"), "duplicates")
+    return rows.join(dropped, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +40,9 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    _, targets = weighted_targets(docs)
-    return mixed(docs, mix_sources(docs, targets))
+    rows = with_row_keys(docs, "documents")
+    _, targets = weighted_targets(rows)
+    return mixed(rows, mix_sources(rows, targets, ROW_KEY, tie_columns=("doc_id", "text")), ROW_KEY).select(docs.columns)
 
 
 def lay_out_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

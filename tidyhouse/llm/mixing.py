@@ -85,21 +85,23 @@ def _whole_copies(part: pa.Table) -> pa.Table:
 
 
 def mix_sources(documents: DataFrame, targets: dict, id_column: str = "doc_id", text_column: str = "text",
-                group_column: str = "source", most: int = MOST_COPIES) -> DataFrame:
+                group_column: str = "source", most: int = MOST_COPIES, tie_columns: tuple[str, ...] | None = None) -> DataFrame:
     """id, group, size (words) and copies (0 to ``most``) for every row, so that each group's copies meet its target.
 
     ``targets`` maps each group, null for rows without one, to its words. Null and empty texts have size
-    0. Repeated rows are separate rows. Groups without a target keep one copy of every document.
+    0. Repeated rows are separate rows. Groups without a target keep one copy of every document. A hash
+    of ``tie_columns`` (default: id and text) decides between texts of the same size.
     """
     rows = saved(documents.select(F.col(id_column).cast("long").alias("id"), F.col(group_column).cast("string").alias("group"),
-                                  word_count(F.col(text_column)).alias("size")), "sizes")
+                                  word_count(F.col(text_column)).alias("size"),
+                                  F.xxhash64(*(tie_columns or (id_column, text_column))).alias("hash")), "sizes")
     cells = saved(rows.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("n")), "cells")
     tilts = balancing_multipliers(cells, {"group": targets})["group"]
     rates = {k: min(float(most), math.exp(tilts[k])) if k in tilts else 0.0 for k in targets}
     of_group = documents.sparkSession.createDataFrame(
         [(r.group, rates.get(r.group, 1.0), -(-r.n // ROUNDED_TOGETHER)) for r in cells.collect()], "g string, rate double, parts long")
     return (rows.join(F.broadcast(of_group), F.col("group").eqNullSafe(F.col("g")))
-            .select("id", "group", "size", "rate", F.xxhash64("id", F.lit("tie")).alias("tie"), F.pmod(F.xxhash64("id"), "parts").alias("part"))
+            .select("id", "group", "size", "rate", F.xxhash64("hash", F.lit("tie")).alias("tie"), F.pmod("hash", "parts").alias("part"))
             .groupBy("group", "part").applyInArrow(_whole_copies, "id long, group string, size long, copies long"))
 
 
@@ -131,7 +133,7 @@ def mixing_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mixed(documents: DataFrame, copies: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``documents`` with each row as often as ``copies`` (id, copies) says for its id."""
-    of_id = copies.where("copies > 0").groupBy(F.col("id").alias(id_column)).agg(F.max("copies").alias("_copies"))
+    """``documents`` with each row as often as ``copies`` (id, copies) says for its id, which must be its own."""
+    of_id = copies.where("copies > 0").select(F.col("id").alias(id_column), F.col("copies").alias("_copies"))
     return (documents.join(of_id, id_column).withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
             .select(documents.columns))

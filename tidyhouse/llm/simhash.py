@@ -53,29 +53,27 @@ def fingerprint_column(text_column: str, shingle_words: int):
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(cell, bits, id): the grid cell of each fingerprint's bit counts and the cells one step away."""
+    """(cell, bits): the grid cell of each fingerprint's bit counts and the cells one step away."""
     step = np.uint64(1) << np.arange(0, 64, 2, dtype=np.uint64)
     shift = np.arange(0, 64, 2, dtype=np.uint64)
     for batch in batches:
         for part in (batch.slice(i, 2048) for i in range(0, batch.num_rows, 2048)):
-            ids = part.column(0).to_numpy(zero_copy_only=False)
-            bits = part.column(1).to_numpy(zero_copy_only=False)
+            bits = part.column(0).to_numpy(zero_copy_only=False)
             counts = bits.view(np.uint64) - ((bits.view(np.uint64) >> np.uint64(1)) & _ODD_BITS)
             of_segment = (counts[:, None] >> shift) & np.uint64(3)
             down, up = np.nonzero(of_segment > 0), np.nonzero(of_segment < 2)
             cells = np.concatenate([counts, counts[down[0]] - step[down[1]], counts[up[0]] + step[up[1]]])
-            row = np.concatenate([np.arange(len(ids)), down[0], up[0]])
-            yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)), pa.array(bits[row]), pa.array(ids[row])],
-                                             ["cell", "bits", "id"])
+            row = np.concatenate([np.arange(len(bits)), down[0], up[0]])
+            yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)), pa.array(bits[row])], ["cell", "bits"])
 
 
 def _close_pairs(max_bits: int):
     """Compare the fingerprints of each cell; rows come sorted by cell, so a cell is a run of rows."""
-    def compare(cell, bits, ids):
+    def compare(cell, bits):
         found, at, ahead = [], np.arange(len(cell)), 1
         while len(at := at[at + ahead < len(cell)]) and len(at := at[cell[at] == cell[at + ahead]]):
-            close = at[np.bitwise_count(bits[at] ^ bits[at + ahead]) <= max_bits]
-            found.append((ids[close], ids[close + ahead]))
+            close = at[np.bitwise_count((bits[at] ^ bits[at + ahead]).view(np.uint64)) <= max_bits]
+            found.append((bits[close], bits[close + ahead]))
             ahead += 1
         return forest(*map(np.concatenate, zip(*found))) if found else None
 
@@ -85,41 +83,48 @@ def _close_pairs(max_bits: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            new = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
+            new = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(2)]
             first_of_last = int(np.searchsorted(new[0], new[0][-1]))
             if not held or first_of_last or held[-1][0][-1] != new[0][0]:
                 whole = [np.concatenate(x) for x in zip(*held, [x[:first_of_last] for x in new])]
-                if found := compare(whole[0], whole[1].view(np.uint64), whole[2]):
+                if found := compare(*whole):
                     yield out(found)
                 held = []
             held.append([x[first_of_last:] for x in new])
         if held:
             whole = [np.concatenate(x) for x in zip(*held)]
-            if found := compare(whole[0], whole[1].view(np.uint64), whole[2]):
+            if found := compare(*whole):
                 yield out(found)
     return links
 
 
 def simhash_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``id_column``, bits (the fingerprint as a signed long) and component_id for every row.
+                   shingle_words: int = 3, max_bits: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id_column``, bits (the fingerprint as a signed long), component_id and the ``keep`` columns for every row.
 
     component_id is the smallest id reachable over links of ``max_bits`` or fewer differing bits, the
-    row's own included. Null, empty and blank texts share fingerprint zero and are linked like any
-    other; repeated rows come back repeated; an empty table gives an empty result. Other columns are
-    not looked at. Ids must not be null.
+    row's own included. Ids may be null or repeated: a group without an id, or whose smallest id is also
+    that of another group, is named by a hash of its smallest fingerprint, so no two groups share a name.
+    Null, empty and blank texts share fingerprint zero and are linked like any other; repeated rows come
+    back repeated; an empty table gives an empty result.
     """
     if not 0 <= max_bits <= MOST_BITS:
         raise ValueError(f"max_bits must be 0 to {MOST_BITS}")
     rows = saved(documents.select(F.col(id_column).cast("long").alias("id"),
-                                  fingerprint_column(text_column, shingle_words).alias("bits")), "fingerprints")
-    distinct = saved(rows.groupBy("bits").agg(F.min("id").alias("id")).select("id", "bits"), "fingerprints")
-    pairs = (distinct.mapInArrow(_cells, "cell long, bits long, id long")
+                                  fingerprint_column(text_column, shingle_words).alias("bits"),
+                                  *(F.col(c).alias(f"keep{i}") for i, c in enumerate(keep))), "fingerprints")
+    distinct = saved(rows.groupBy("bits").agg(F.min("id").alias("id")), "fingerprints")
+    pairs = (distinct.select("bits").mapInArrow(_cells, "cell long, bits long")
              .repartition("cell").sortWithinPartitions("cell").mapInArrow(_close_pairs(max_bits), "a long, b long"))
-    groups = connected_components(pairs).select(F.col("node").alias("id"), "root")
-    named = saved(distinct.join(groups, "id", "left").select("bits", F.coalesce("root", "id").alias("component_id")),
-                  "fingerprints")
-    return rows.join(named, "bits").select(F.col("id").alias(id_column), "bits", "component_id")
+    groups = connected_components(pairs).select(F.col("node").alias("bits"), "root")
+    rooted = saved(distinct.join(groups, "bits", "left").select("bits", "id", F.coalesce("root", "bits").alias("root")), "fingerprints")
+    first = saved(rooted.groupBy("root").agg(F.min("id").alias("id")), "groups")
+    shared = first.where("id is not null").groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("shared"))
+    names = saved(first.join(shared, "id", "left").select("root", F.when(
+        F.col("id").isNull() | F.col("shared").isNotNull(), F.xxhash64("root")).otherwise(F.col("id")).alias("component_id")), "groups")
+    named = saved(rooted.select("bits", "root").join(names, "root").select("bits", "component_id"), "fingerprints")
+    return rows.join(named, "bits").select(F.col("id").alias(id_column), "bits", "component_id",
+                                           *(F.col(f"keep{i}").alias(c) for i, c in enumerate(keep)))
 
 
 def simhash_job(spark: SparkSession, base_dir: str) -> DataFrame:
