@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def record_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 4096) -> Iterator[pa.RecordBatch]:
+    while held := list(itertools.islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*held), schema.types)], schema=schema)
+
+
 def alphanumeric_words(text: str | None) -> list[bytes]:
     """UTF-8 words of ASCII letters (lower-cased), digits and non-ASCII characters; null has none."""
     return (text or "").encode("utf-8", "surrogatepass").translate(_LOWER_ALNUM).split()

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyhouse.llm.common import read_table
+from tidyhouse.llm.common import read_table, record_batches
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -131,17 +131,6 @@ class Packer:
                     break  # the cut has changed the stock
 
 
-def _batches(rows: Iterator[tuple], names: list[str], types: list[pa.DataType], size: int = 4096) -> Iterator[pa.RecordBatch]:
-    held = []
-    for row in rows:
-        held.append(row)
-        if len(held) == size:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
-            held = []
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
-
-
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Pieces of the documents of ``docs`` (doc_id, text), as PIECE: each says which sequence it lies in, and where.
 
@@ -171,9 +160,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = SEQUENCE_
         yield from packer.pack()
 
     names = [field.split()[0] for field in PIECE.split(", ")]
-    types = [pa.binary() if name == "ids" else pa.int64() for name in names]
+    schema = pa.schema([(name, pa.binary() if name == "ids" else pa.int64()) for name in names])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        lambda batches: _batches(packed(batches), names, types), PIECE)
+        lambda batches: record_batches(packed(batches), schema), PIECE)
 
 
 def packing_job(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
