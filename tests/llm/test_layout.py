@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidyhouse.llm.conversations import format_conversations, learned_text, read_turns
 from tidyhouse.llm.mixing import balancing_multipliers, capped_shares, mix_sources, mixed, weighted_targets
-from tidyhouse.llm.sharding import shard_by_metadata
+from tidyhouse.llm.sharding import shard_by_metadata, sharding_job
 from tidyhouse.llm.warc import chunked, dechunked, digest, read_archives, write_archives
 
 
@@ -97,5 +97,28 @@ def test_shards_are_even_gapless_and_keep_equal_texts(spark):
         assert abs(sum(r["size"] for r in own) - total / 7) < 0.02 * total / 7
         for r in own:
             shards_of.setdefault(r.text or "", set()).add(shard)
+    # Copies of the hot text exceed a shard.
     assert len(shards_of.pop("hot text" * 20)) > 1 and all(len(s) == 1 for s in shards_of.values())
     assert shard_by_metadata(spark.createDataFrame([], "doc_id long, text string"), 4).count() == 0
+
+
+def test_large_groups_of_copies_stay_in_one_shard(spark):
+    groups = {"half a shard": 500, "a third": 330, "another third": 340, "a tenth": 100, "a whole shard": 1000}
+    rows = [(len(text) * 10_000 + i, text.ljust(99)) for text, copies in groups.items() for i in range(copies)]
+    rows += [(i, f"{i:05} ".ljust(99, "é "[i % 2])) for i in range(2730)]
+    out = shard_by_metadata(spark.createDataFrame(rows, "doc_id long, text string"), 5).groupBy("shard").agg(
+        F.sum("size").alias("size"), F.collect_set("text").alias("texts")).collect()
+    assert max(r["size"] for r in out) < 1.05 * min(r["size"] for r in out)
+    assert sum(len(r.texts) for r in out) == len({text for _, text in rows})
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001", "sf0.01"])
+def test_no_text_of_a_corpus_lies_in_two_shards(spark, data_dir, tables):
+    out = sharding_job(spark, f"{data_dir}/{tables}").collect()
+    sizes, shards_of = dict.fromkeys(range(16), 0), {}
+    for r in out:
+        sizes[r.shard] += r["size"]
+        shards_of.setdefault((r["size"], r.text_crc32), set()).add(r.shard)
+    assert all(len(s) == 1 for s in shards_of.values())
+    largest = max(r["size"] for r in out)
+    assert max(sizes.values()) - min(sizes.values()) < max(largest, 0.05 * sum(sizes.values()) / 16)
