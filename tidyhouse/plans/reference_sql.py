@@ -385,6 +385,12 @@ WHERE e.event_type = 'checkout_started' AND NOT EXISTS (
   SELECT 1 FROM clean_e p WHERE p.event_type = 'purchase' AND p.customer_id = e.customer_id
   AND p.event_ts >= e.event_ts AND p.event_ts <= e.event_ts + INTERVAL 24 HOUR)""", CLEANING_CTES, LOADED_CTES)
 
+STREAM_CHECKOUT_OUTCOMES_SQL = _with("""
+SELECT e.event_id, e.customer_id, e.event_ts, min(p.event_ts) AS purchased_at
+FROM clean_e e LEFT JOIN clean_e p ON p.event_type = 'purchase' AND p.customer_id = e.customer_id
+  AND p.event_ts BETWEEN e.event_ts AND e.event_ts + INTERVAL 24 HOUR
+WHERE e.event_type = 'checkout_started' GROUP BY ALL""", CLEANING_CTES)
+
 STREAM_ORDER_QUARANTINE_REPORT_SQL = f"""
 WITH {CLEANING_CTES},
 judged AS (
@@ -575,6 +581,8 @@ REFERENCE_SQL = {
     "abandoned_checkouts": ABANDONED_CHECKOUTS_SQL,
     "stream_order_quarantine_report": STREAM_ORDER_QUARANTINE_REPORT_SQL,
     "sessionize_events": SESSIONIZE_EVENTS_SQL,
+    "stream_customer_sessions": SESSIONIZE_EVENTS_SQL,
+    "stream_checkout_outcomes": STREAM_CHECKOUT_OUTCOMES_SQL,
     "purchase_order_match": PURCHASE_ORDER_MATCH_SQL,
     "event_orphan_customers": EVENT_ORPHAN_CUSTOMERS_SQL,
     "event_id_conflicts": EVENT_ID_CONFLICTS_SQL,
