@@ -27,7 +27,7 @@ def test_fill_comes_as_close_as_the_best_subset():
     for _ in range(200):
         lengths = [chance.randint(1, 40) for _ in range(chance.randint(0, 9))]
         capacity = chance.randint(0, 90)
-        stock = {n: lengths.count(n) for n in lengths}
+        stock = np.bincount(lengths, minlength=100)
         taken = closest_fill(stock, capacity)
         best = max(s for k in range(len(lengths) + 1) for c in itertools.combinations(lengths, k) if (s := sum(c)) <= capacity)
         assert sum(n * count for n, count in taken.items()) == best

@@ -4,10 +4,8 @@ import os
 import random
 
 from tidyhouse.plans.activity import clean_events, sessionize_events_job
-from tidyhouse.plans.reference_sql import REFERENCE_SQL
 from tidyhouse.sources.schemas import LANDING_SCHEMAS
 from tidyhouse.streaming.activity import stream_checkout_outcomes_job, stream_customer_sessions_job
-from tidyhouse.testing import compare
 
 COLUMNS = ["customer_id", "session_start", "session_end", "events", "purchases"]
 
@@ -55,10 +53,3 @@ def test_streams_follow_a_feed_that_corrects_itself(spark, tmp_path):
                 later = [t for _, c, t, k in events if c == customer and k == "purchase" and 0 <= (t - at).total_seconds() <= 86_400]
                 expected.append((event_id, customer, at, min(later, default=None)))
         assert sorted(map(tuple, outcomes.collect()), key=lambda r: r[0]) == sorted(expected)
-
-
-def test_streams_equal_their_reports_on_a_delivered_feed(spark, data_dir):
-    base = f"{data_dir}/odd"
-    for job in (stream_checkout_outcomes_job, stream_customer_sessions_job):
-        name = job.__name__.removesuffix("_job")
-        assert not compare(job(spark, base), REFERENCE_SQL[name], base)

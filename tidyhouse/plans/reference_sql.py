@@ -340,6 +340,48 @@ WHERE n = 1 OR signup_ts IS DISTINCT FROM old_ts OR country IS DISTINCT FROM old
       OR email IS DISTINCT FROM old_email OR is_active IS DISTINCT FROM old_active
 WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)""", CLEANING_CTES, LOADED_CTES)
 
+ORDERS_WITH_CUSTOMER_AT_PURCHASE_SQL = _with(f"""
+SELECT o.order_id, o.customer_id, o.created_at, o.status, o.net_amount_eur, h.version AS customer_version, h.country, h.is_active
+FROM fct_o o LEFT JOIN ({CUSTOMER_HISTORY_SQL}) h ON h.customer_id = o.customer_id
+  AND coalesce(h.valid_from, DATE '0001-01-01') <= CAST(o.created_at AS DATE)
+  AND coalesce(h.valid_to, DATE '9999-12-31') > CAST(o.created_at AS DATE)""", CLEANING_CTES, LOADED_CTES)
+
+_BOUGHT = "status = 'paid' AND customer_id IS NOT NULL AND created_at IS NOT NULL"
+
+# Counts every window anew.
+BUYERS_LAST_28_DAYS_SQL = _with(f"""
+SELECT CAST(d.dt AS DATE) AS dt, count(DISTINCT b.customer_id) AS active_buyers
+FROM (SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY)) AS dt FROM fct_o WHERE {_BOUGHT}) d
+JOIN (SELECT DISTINCT customer_id, CAST(created_at AS DATE) AS day FROM fct_o WHERE {_BOUGHT}) b
+  ON b.day BETWEEN d.dt - INTERVAL 27 DAY AND d.dt
+GROUP BY 1""", CLEANING_CTES, LOADED_CTES)
+
+# Exact numbers, which the estimates have to come close to.
+BUYERS_ANY_PERIOD_SQL = _with(f"""
+SELECT CAST(start_date AS DATE) AS start_date, CAST(start_date + length - INTERVAL 1 DAY AS DATE) AS end_date, count(DISTINCT customer_id) AS buyers
+FROM (SELECT customer_id, date_trunc(unit, created_at) AS start_date, length FROM fct_o,
+             (VALUES ('week', INTERVAL 7 DAY), ('month', INTERVAL 1 MONTH), ('quarter', INTERVAL 3 MONTH), ('year', INTERVAL 1 YEAR)) u(unit, length)
+      WHERE {_BOUGHT})
+GROUP BY 1, 2""", CLEANING_CTES, LOADED_CTES)
+
+ORDER_TOTALS_CUBE_SQL = _with("""
+SELECT month, country, currency, status, grouping(month) = 1 AS all_months, grouping(country) = 1 AS all_countries,
+       grouping(currency) = 1 AS all_currencies, grouping(status) = 1 AS all_statuses, count(*) AS orders,
+       count(DISTINCT customer_id) AS customers, CAST(sum(net_amount_eur) AS DECIMAL(18,2)) AS net_amount_eur
+FROM (SELECT CAST(date_trunc('month', o.created_at) AS DATE) AS month, c.country, o.currency, o.status, o.customer_id, o.net_amount_eur
+      FROM clean_o o LEFT JOIN clean_c c ON c.customer_id = o.customer_id)
+GROUP BY CUBE (month, country, currency, status) HAVING count(*) > 0""", CLEANING_CTES)
+
+MEDIAN_ORDER_VALUE_BY_COUNTRY_SQL = _with("""
+SELECT month, country, max(n) AS paid_orders,
+       CAST(CAST(sum(net_amount_eur) FILTER (WHERE place IN ((n + 1) // 2, n // 2 + 1)) AS DECIMAL(18,3))
+            * CASE WHEN max(n) % 2 = 0 THEN 0.5 ELSE 1.0 END AS DECIMAL(15,3)) AS median_net_eur
+FROM (SELECT *, row_number() OVER (PARTITION BY month, country ORDER BY net_amount_eur) AS place, count(*) OVER (PARTITION BY month, country) AS n
+      FROM (SELECT CAST(date_trunc('month', o.created_at) AS DATE) AS month, c.country, o.net_amount_eur
+            FROM fct_o o LEFT JOIN dim_c c ON c.customer_id = o.customer_id
+            WHERE o.status = 'paid' AND o.created_at IS NOT NULL AND o.net_amount_eur IS NOT NULL))
+GROUP BY month, country""", CLEANING_CTES, LOADED_CTES)
+
 # Computes every day's figures anew from all lines known at each extract date.
 DAILY_SALES_RESTATEMENTS_SQL = f"""
 WITH cust AS (SELECT DISTINCT customer_id FROM ({CUSTOMER_VALUES}) WHERE customer_id IS NOT NULL AND signup_ts IS NOT NULL),
@@ -576,6 +618,10 @@ REFERENCE_SQL = {
     "customer_reactivation": CUSTOMER_REACTIVATION_SQL,
     "buyer_retention_monthly": BUYER_RETENTION_MONTHLY_SQL,
     "customer_history": CUSTOMER_HISTORY_SQL,
+    "orders_with_customer_at_purchase": ORDERS_WITH_CUSTOMER_AT_PURCHASE_SQL,
+    "buyers_last_28_days": BUYERS_LAST_28_DAYS_SQL,
+    "order_totals_cube": ORDER_TOTALS_CUBE_SQL,
+    "median_order_value_by_country": MEDIAN_ORDER_VALUE_BY_COUNTRY_SQL,
     "daily_sales_restatements": DAILY_SALES_RESTATEMENTS_SQL,
     "revenue_by_source": REVENUE_BY_SOURCE_SQL,
     "abandoned_checkouts": ABANDONED_CHECKOUTS_SQL,
