@@ -9,7 +9,7 @@ from tidyhouse.plans import feeds
 from tidyhouse.plans.activity import revenue_by_source, unanswered_checkouts
 from tidyhouse.plans.history import customer_versions, sales_restatements
 from tidyhouse.plans.sales import buyer_retention
-from tidyhouse.plans.warehouse import mart_fact_differences
+from tidyhouse.plans.warehouse import mart_fact_differences, quality_checks
 from tidyhouse.operators.metrics import daily_sales_metrics
 from tidyhouse.sources.schemas import FCT_ORDER, LANDING_SCHEMAS
 
@@ -95,3 +95,14 @@ def test_profile_and_reject_rate_of_a_small_delivery(spark, tmp_path):
     email, country = profile["email"], profile["country"]
     assert (email.lines, email.nulls, email.blank, email.padded, email.distinct_values, email.max_chars) == (2, 0, 1, 1, 2, 5)
     assert (country.missing_tokens, profile["is_active"].nulls) == (1, 1)
+
+
+def test_quality_checks_count_each_offending_row(spark):
+    schema = "customer_id long, order_id long, event_id string"
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "a"), (1, None, None), (2, 3, "b"), (None, 4, "c"), (None, 5, "d")], schema)
+    orders = paid(spark, (1, 1, at(1), 10), (1, 9, at(2), 5), (None, 1, at(2), 5), (None, None, at(2), 5))
+    mart = daily_sales_metrics(paid(spark, (1, 1, at(1), 10), (2, 1, at(3), 5)), None)
+    found = {(r.table_name, r.check_name): r.violations for r in quality_checks(rows, orders, rows, mart.unionAll(mart.filter("day(dt) = 1"))).collect()}
+    assert found == {("dim_customer", "key_unique"): 3, ("dim_customer", "key_not_null"): 2, ("fct_order", "key_unique"): 2, ("fct_order", "key_not_null"): 2,
+                     ("fct_event", "key_unique"): 2, ("fct_event", "key_not_null"): 1, ("mart_daily_sales", "key_unique"): 2,
+                     ("mart_daily_sales", "required_not_null"): 0, ("fct_order", "customer_exists"): 1, ("mart_daily_sales", "matches_facts"): 2}

@@ -101,6 +101,36 @@ def sessionize_events_job(spark: SparkSession, base_dir: str, gap_minutes: int =
     return sessionize(clean_events(spark, base_dir), gap_minutes * 60)
 
 
+def peak_sessions(sessions: DataFrame) -> DataFrame:
+    """The greatest number of sessions active at one instant of each hour, and the first such instant.
+
+    A sweep over time: a session counts from its start on and no longer right after its end. Each hour is swept
+    on its own, from the number of sessions carried into it, so long sessions are not copied to their hours.
+    """
+    after = F.timestamp_micros(F.unix_micros("session_end") + 1)
+    steps = F.array(F.struct(F.col("session_start").alias("at"), F.lit(1).alias("change")), F.struct(after.alias("at"), F.lit(-1).alias("change")))
+    instants = write_table(sessions.select(F.explode(steps).alias("s")).groupBy("s.at").agg(F.sum("s.change").alias("change")),
+                           f"{new_run_dir(sessions.sparkSession, 'peak_sessions')}/instants")
+    hour = F.date_trunc("hour", "at").alias("hour_start")
+    calendar = Window.orderBy("hour_start")  # one row an hour from here on
+    an_hour = F.expr("INTERVAL 1 HOUR")
+    hours = (instants.groupBy(hour).agg(F.sum("change").alias("change"))
+             .select("hour_start", F.sum("change").over(calendar).alias("left"), F.lead("hour_start").over(calendar).alias("next")))
+    # What is active at the end of an hour is carried into the hours up to the next one where something changes.
+    carried = (hours.filter("left > 0").select(F.explode(F.sequence(F.col("hour_start") + an_hour, "next", an_hour)).alias("at"), F.col("left").alias("change")))
+    swept = (instants.select(hour, "at", "change").unionByName(carried.select(F.col("at").alias("hour_start"), "at", "change"))
+             .groupBy("hour_start", "at").agg(F.sum("change").alias("change"))
+             .withColumn("active", F.sum("change").over(Window.partitionBy("hour_start").orderBy("at"))))
+    first_peak = F.max(F.struct("active", (-F.unix_micros("at")).alias("earlier")))
+    return (swept.groupBy("hour_start").agg(first_peak.alias("peak")).filter("peak.active > 0")
+            .select("hour_start", F.col("peak.active").alias("peak_sessions"), F.timestamp_micros(-F.col("peak.earlier")).alias("peak_at")))
+
+
+def peak_sessions_hourly_job(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Peak number of simultaneous customer sessions per hour."""
+    return peak_sessions(sessionize_events_job(spark, base_dir, gap_minutes))
+
+
 def purchase_order_match_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every clean purchase event checked against the loaded order fact."""
     purchases = clean_events(spark, base_dir).filter(F.col("event_type") == "purchase")

@@ -8,6 +8,7 @@ Timestamps are returned as naive UTC values, like the Spark jobs' session (pinne
 from __future__ import annotations
 
 from tidyhouse.functions.text import MISSING_TOKENS
+from tidyhouse.sources.schemas import FEED_COLUMNS
 
 RUN_TS = "TIMESTAMP '2026-10-01 00:00:00'"
 
@@ -382,6 +383,50 @@ FROM (SELECT *, row_number() OVER (PARTITION BY month, country ORDER BY net_amou
             WHERE o.status = 'paid' AND o.created_at IS NOT NULL AND o.net_amount_eur IS NOT NULL))
 GROUP BY month, country""", CLEANING_CTES, LOADED_CTES)
 
+# Compares all pairs.
+SIMILAR_CUSTOMER_EMAILS_SQL = _with("""
+SELECT a.email AS email_a, b.email AS email_b, a.ids AS customer_ids_a, b.ids AS customer_ids_b
+FROM held a JOIN held b ON a.email < b.email AND abs(length(a.email) - length(b.email)) <= 1
+WHERE CASE WHEN length(a.email) = length(b.email)
+           THEN list_sum([CAST(x[1] <> x[2] AS INTEGER) FOR x IN list_zip(string_split(a.email, ''), string_split(b.email, ''))]) = 1
+           ELSE len(list_filter(range(1, greatest(length(a.email), length(b.email)) + 1), lambda i:
+                CASE WHEN length(a.email) > length(b.email) THEN a.email[:i - 1] || a.email[i + 1:] = b.email
+                     ELSE b.email[:i - 1] || b.email[i + 1:] = a.email END)) > 0 END""", CLEANING_CTES, LOADED_CTES, """
+held AS (SELECT email, list_sort(list(DISTINCT customer_id)) AS ids FROM dim_c WHERE email <> '' GROUP BY email)""")
+
+_LINE_CHANGES = """
+SELECT '{feed}' AS feed, extract_date, CASE WHEN n > 0 THEN 'added' ELSE 'removed' END AS change, abs(n) AS copies, {columns}
+FROM (SELECT d.extract_date, {given},
+             count(*) FILTER (WHERE l.extract_date = d.extract_date) - count(*) FILTER (WHERE l.extract_date = d.previous) AS n
+      FROM (SELECT extract_date, lag(extract_date) OVER (ORDER BY extract_date) AS previous
+            FROM (SELECT DISTINCT extract_date FROM feed_files WHERE feed = '{feed}')) d
+      JOIN (SELECT r.*, f.extract_date FROM (SELECT DISTINCT * FROM raw_{feed}) r JOIN feed_files f ON f.file_id = r.file_id AND f.feed = '{feed}') l
+        ON l.extract_date = d.extract_date OR l.extract_date = d.previous
+      GROUP BY ALL)
+WHERE n <> 0"""
+_DELIVERED = list(dict.fromkeys(c for feed in ("customers", "orders", "events") for c in FEED_COLUMNS[feed]))
+EXTRACT_LINE_CHANGES_SQL = "\nUNION ALL".join(
+    _LINE_CHANGES.format(feed=feed, given=", ".join(f"l.{c}" for c in FEED_COLUMNS[feed]),
+                         columns=", ".join(c if c in FEED_COLUMNS[feed] else f"CAST(NULL AS VARCHAR) AS {c}" for c in _DELIVERED))
+    for feed in ("customers", "orders", "events"))
+
+SESSIONIZE_EVENTS_SQL = _with("""
+SELECT customer_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS session_no
+      FROM (SELECT *, CASE WHEN lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts) IS NULL
+                             OR event_ts - lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts)
+                                > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts FROM clean_e))
+GROUP BY customer_id, session_no""", CLEANING_CTES)
+
+# Looks at every instant where a session starts, and at each full hour.
+PEAK_SESSIONS_HOURLY_SQL = f"""
+WITH sessions AS MATERIALIZED ({SESSIONIZE_EVENTS_SQL}),
+hours AS (SELECT DISTINCT unnest(generate_series(date_trunc('hour', session_start), date_trunc('hour', session_end), INTERVAL 1 HOUR)) AS t FROM sessions),
+active AS (SELECT i.t, count(*) AS n FROM (SELECT t FROM hours UNION SELECT session_start FROM sessions) i
+           JOIN sessions s ON i.t BETWEEN s.session_start AND s.session_end GROUP BY i.t)
+SELECT date_trunc('hour', t) AS hour_start, max(n) AS peak_sessions, arg_min(t, (-n, t)) AS peak_at FROM active GROUP BY 1"""
+
 # Computes every day's figures anew from all lines known at each extract date.
 DAILY_SALES_RESTATEMENTS_SQL = f"""
 WITH cust AS (SELECT DISTINCT customer_id FROM ({CUSTOMER_VALUES}) WHERE customer_id IS NOT NULL AND signup_ts IS NOT NULL),
@@ -486,15 +531,6 @@ SELECT customer_id, count(*) AS events, count(*) FILTER (WHERE event_type = 'vie
        CAST(count(DISTINCT CAST(event_ts AS DATE)) AS INTEGER) AS active_days
 FROM clean_e GROUP BY customer_id""", CLEANING_CTES)
 
-SESSIONIZE_EVENTS_SQL = _with("""
-SELECT customer_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
-       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
-FROM (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS session_no
-      FROM (SELECT *, CASE WHEN lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts) IS NULL
-                             OR event_ts - lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts)
-                                > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts FROM clean_e))
-GROUP BY customer_id, session_no""", CLEANING_CTES)
-
 PURCHASE_ORDER_MATCH_SQL = _with("""
 SELECT e.event_id, e.order_id, e.customer_id,
        CASE WHEN e.order_id IS NULL THEN 'no_order_id' WHEN o.order_id IS NULL THEN 'order_missing'
@@ -622,6 +658,9 @@ REFERENCE_SQL = {
     "buyers_last_28_days": BUYERS_LAST_28_DAYS_SQL,
     "order_totals_cube": ORDER_TOTALS_CUBE_SQL,
     "median_order_value_by_country": MEDIAN_ORDER_VALUE_BY_COUNTRY_SQL,
+    "similar_customer_emails": SIMILAR_CUSTOMER_EMAILS_SQL,
+    "extract_line_changes": EXTRACT_LINE_CHANGES_SQL,
+    "peak_sessions_hourly": PEAK_SESSIONS_HOURLY_SQL,
     "daily_sales_restatements": DAILY_SALES_RESTATEMENTS_SQL,
     "revenue_by_source": REVENUE_BY_SOURCE_SQL,
     "abandoned_checkouts": ABANDONED_CHECKOUTS_SQL,

@@ -282,7 +282,7 @@ def publish_order_fact_partitions_job(spark: SparkSession, base_dir: str, run_ts
     with_month(previous).select(*FACT_ORDER_COLUMNS, "month").write.partitionBy("month").parquet(publish_dir)
     source = write_table(order_fact_rows(b.clean_orders()), f"{out_dir}/fct_order_source")
     M.require_unique_key(source, ORDER_KEY)
-    merged = merge_orders(previous, source, run_ts)
+    merged = write_table(merge_orders(previous, source, run_ts), f"{out_dir}/fct_order_merged")
     for month in publish_changed_months(merged, previous, publish_dir):
         _delete_folder(spark, f"{publish_dir}/month={month.isoformat() if month else NULL_PARTITION}")
     schema = T.StructType(FCT_ORDER.fields + [T.StructField("month", T.DateType())])
@@ -298,9 +298,14 @@ def _check(table: str, check: str, violations: DataFrame) -> DataFrame:
                              F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
 
 
-def _key_unique(df: DataFrame, key: str) -> DataFrame:
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).count()
-    return counts.agg(F.sum(F.when(F.col("count") > 1, F.col("count"))).alias("violations"))
+def _key_checks(table: str, df: DataFrame, key: str) -> DataFrame:
+    """Rows whose key occurs more than once, and rows without a key, from one pass over the keys."""
+    counts = df.groupBy(key).count()
+    null, n = F.col(key).isNull(), F.col("count")
+    return counts.agg(F.sum(F.when(~null & (n > 1), n)).alias("repeated"), F.sum(F.when(null, n)).alias("missing")).select(
+        F.lit(table).alias("table_name"),
+        F.stack(F.lit(2), F.lit("key_unique"), F.coalesce("repeated", F.lit(0)), F.lit("key_not_null"), F.coalesce("missing", F.lit(0)))
+        .alias("check_name", "violations"))
 
 
 def _count_where(df: DataFrame, cond) -> DataFrame:
@@ -327,13 +332,10 @@ def mart_fact_differences(mart: DataFrame, orders: DataFrame,
 def quality_checks(customers: DataFrame, orders: DataFrame, events: DataFrame, mart: DataFrame) -> DataFrame:
     """Ten (table, check) rows with violation counts over the loaded warehouse."""
     checks = [
-        _check("dim_customer", "key_unique", _key_unique(customers, CUSTOMER_KEY)),
-        _check("dim_customer", "key_not_null", _count_where(customers, F.col(CUSTOMER_KEY).isNull())),
-        _check("fct_order", "key_unique", _key_unique(orders, ORDER_KEY)),
-        _check("fct_order", "key_not_null", _count_where(orders, F.col(ORDER_KEY).isNull())),
-        _check("fct_event", "key_unique", _key_unique(events, EVENT_KEY)),
-        _check("fct_event", "key_not_null", _count_where(events, F.col(EVENT_KEY).isNull())),
-        _check("mart_daily_sales", "key_unique", _key_unique(mart, "dt")),
+        _key_checks("dim_customer", customers, CUSTOMER_KEY),
+        _key_checks("fct_order", orders, ORDER_KEY),
+        _key_checks("fct_event", events, EVENT_KEY),
+        _key_checks("mart_daily_sales", mart, "dt").filter("check_name = 'key_unique'"),
         _check("mart_daily_sales", "required_not_null", _count_where(
             mart, F.col("dt").isNull() | F.col("paid_orders").isNull() | F.col("unique_buyers").isNull()
             | F.col("gross_revenue_eur").isNull() | F.col("net_revenue_eur").isNull())),
@@ -384,7 +386,8 @@ class WarehouseRun:
             obs, F.count_if(F.col(M.CHANGE) == M.INSERTED).alias("inserted"),
             F.count_if(F.col(M.CHANGE) == M.UPDATED).alias("updated"),
             F.count_if(F.col(M.CHANGE) == M.UNCHANGED).alias("unchanged"), F.count(F.lit(1)).alias("rows_after"))
-        orders = write_table(M.drop_change(observed), f"{self.out_dir}/fct_order")
+        merged = write_table(observed, f"{self.out_dir}/fct_order")  # with its changes, which the mart follows
+        orders = M.drop_change(merged)
         self.counts.append(("fct_order", *(int(obs.get[m]) for m in ("inserted", "updated", "unchanged", "rows_after"))))
         self.tables["fct_order"] = orders
         self._run(b.clean_events(), EVENT_KEY, b.stored("wh_event"), merge_events, "fct_event")
