@@ -68,3 +68,11 @@ def test_embedding_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     found = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert {r.vec_id: r.component_id for r in found} == expected
     assert {r.vec_id: r.n_links for r in found} == {i: sum(i in link for link in links) for i in range(len(rows))}
+
+
+def test_embeddings_without_an_id_of_their_own(spark):
+    a, b = [1.0, 0.0], [0.0, 1.0]
+    rows = [(7, a, 1), (7, b, 1), (None, a, 1), (3, [1.0, 0.01], 1), (5, b, 1), (None, [-1.0, 0.0], 1), (9, a, None)]
+    found = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    expected = [(7, 2, 3), (7, 1, 5), (None, 2, 3), (3, 2, 3), (5, 1, 5), (None, 0, None), (9, 0, 9)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))

@@ -14,7 +14,6 @@ from tidyhouse.session import new_run_dir
 
 #: Bytes that separate words when only ASCII white space does.
 WORD = r"[^\x20\x09-\x0D]+"
-ROW_KEY = "_row_key"
 
 _LOWER_ALNUM = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -27,9 +26,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written with a column ROW_KEY that tells its rows apart, whatever their ids are."""
-    return saved(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), name)
+def with_row_keys(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` written with a column that tells its rows apart, whatever their ids are, and that column's name."""
+    key = "row_key"
+    while key in map(str.lower, df.columns):
+        key += "_"
+    return saved(df.withColumn(key, F.monotonically_increasing_id()), name), key
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -44,6 +44,7 @@ def fit_centres(x: np.ndarray, k: int, rounds: int = 10, seed: int = 0) -> np.nd
 def _visits(centres: dict[int, np.ndarray], min_cosine: float):
     """(id, width, label, n, vector, cell, home) for the home cell of each vector and each cell near enough for a partner."""
     reach = math.sqrt(2 - 2 * min_cosine) + 1e-9
+    between = {width: np.sqrt(np.maximum(2 - 2 * np.clip(c @ c.T, -1, 1), 0)) for width, c in centres.items()}
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,7 +55,7 @@ def _visits(centres: dict[int, np.ndarray], min_cosine: float):
                 near = unit_rows(rows.column("vector")) @ c.T
                 home = near.argmax(axis=1)
                 # A partner on the other side of the border between two centres is no farther than the border.
-                apart = np.linalg.norm(c[home][:, None] - c[None], axis=2)
+                apart = between[int(width)][home] if int(width) in between else 0.0
                 at, cell = np.nonzero(near.max(axis=1, keepdims=True) - near <= reach * apart)
                 out = rows.take(pa.array(at))
                 yield pa.RecordBatch.from_arrays([*out.columns, pa.array(cell, pa.int32()), pa.array(home[at] == cell)],
@@ -83,7 +84,8 @@ def embedding_groups(vectors: DataFrame, id_column: str = "vec_id", vector_colum
 
     Rows link when their labels are equal and the cosine of their vectors is ``min_cosine`` or more.
     Vectors that are null, empty, zero or hold null or non-finite numbers, and rows without a label, link
-    with nothing. Vectors of different length never link. Ids must be unique.
+    with nothing. Vectors of different length never link. Every row counts, also where ids are null or repeat; a
+    group whose rows have no id has no component_id.
     """
     spark = vectors.sparkSession
     vector = F.col(vector_column).cast("array<double>")
@@ -94,14 +96,14 @@ def embedding_groups(vectors: DataFrame, id_column: str = "vec_id", vector_colum
     keyed = saved(rows.select("id", "label", "vector", key.alias("key")), "vectors")
     distinct = saved(keyed.where("key is not null").groupBy("key").agg(
         F.min("id").alias("id"), F.count("*").alias("n"), F.first("label").alias("label"), F.first("vector").alias("vector"))
-        .withColumn("width", F.size("vector")), "distinct")
+        .withColumns({"width": F.size("vector"), "node": F.monotonically_increasing_id()}), "distinct")
 
     centres = {}
     for r in distinct.groupBy("width").count().collect():
         if (k := min(MOST_CELLS, r["count"] // CELL_ROWS)) > 1:
-            sample = distinct.where(F.col("width") == r.width).orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow()
+            sample = distinct.where(F.col("width") == r.width).orderBy(F.xxhash64("key")).limit(SAMPLE_ROWS).select("vector").toArrow()
             centres[r.width] = fit_centres(unit_rows(sample["vector"]), k)
-    visits = saved(distinct.select("id", "width", "label", "n", "vector").mapInArrow(
+    visits = saved(distinct.select(F.col("node").alias("id"), "width", "label", "n", "vector").mapInArrow(
         _visits(centres, min_cosine), "id long, width int, label string, n long, vector array<double>, cell int, home boolean"), "visits")
 
     # Every block of visitors meets every block of its cell's residents.
@@ -119,10 +121,12 @@ def embedding_groups(vectors: DataFrame, id_column: str = "vec_id", vector_colum
     found = saved(visitors.unionAll(residents).groupBy(*cell, "a", "b").applyInArrow(_linked(min_cosine), "id long, links long, root long"), "links")
 
     groups = connected_components(found.where("root is not null").select("id", "root"))
-    named = saved(distinct.select("key", "id").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id")
-                  .join(groups.withColumnRenamed("node", "id"), "id", "left")
-                  .select("key", (F.col("links") - 1).alias("n_links"), F.coalesce("root", "id").alias("component_id")), "groups")
-    return keyed.select("id", "key").join(named, "key", "left").select(
+    links = found.groupBy(F.col("id").alias("node")).agg((F.sum("links") - 1).alias("n_links"))
+    named = saved(distinct.select("key", "id", "node").join(links, "node").join(groups, "node", "left")
+                  .select("key", "id", "n_links", F.coalesce("root", "node").alias("root")), "groups")
+    smallest = named.groupBy("root").agg(F.min("id").alias("component_id"))
+    of_vector = named.join(smallest, "root").select("key", "n_links", "component_id")
+    return keyed.select("id", "key").join(of_vector, "key", "left").select(
         F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
 

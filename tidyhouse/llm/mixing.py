@@ -134,6 +134,6 @@ def mixing_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mixed(documents: DataFrame, copies: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``documents`` with each row as often as ``copies`` (id, copies) says for its id, which must be its own."""
-    of_id = copies.where("copies > 0").select(F.col("id").alias(id_column), F.col("copies").alias("_copies"))
-    return (documents.join(of_id, id_column).withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(documents.columns))
+    rows = documents.select(F.col(id_column).alias("id"), F.struct(*documents.columns).alias("row"))
+    return (rows.join(copies.where("copies > 0").select("id", "copies"), "id")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*"))
