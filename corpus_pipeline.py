@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyhouse.llm.common import ROW_KEY, read_table, saved, with_row_keys
+from tidyhouse.llm.common import read_table, saved, with_row_keys
 from tidyhouse.llm.decontamination import decontaminate
 from tidyhouse.llm.mixing import mix_sources, mixed, weighted_targets
 from tidyhouse.llm.sharding import shard_by_metadata
@@ -20,32 +20,36 @@ SHARDS = 16
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that a model of the labelled ones finds clean. Null and empty texts stay, and so do repeated rows."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return docs.where(model.score(F.col("text")) < THRESHOLD)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The row with the smallest id stays; rows without an id come last."""
-    rows = with_row_keys(docs, "documents")
-    groups = saved(simhash_groups(rows, shingle_words=3, max_bits=2, keep=(ROW_KEY,)), "groups")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "bits", ROW_KEY))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW_KEY}")
-    dropped = saved(groups.select(ROW_KEY).join(kept, ROW_KEY, "left_anti"), "duplicates")
-    return rows.join(dropped, ROW_KEY, "left_anti").select(docs.columns)
+    rows, key = with_row_keys(docs, "documents")
+    groups = saved(simhash_groups(rows, shingle_words=3, max_bits=2, keep=(key,)), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "bits", key))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{key}")
+    dropped = saved(groups.select(key).join(kept, key, "left_anti"), "duplicates")
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents without passages of the benchmark; ``n_chars`` follows the text where it was known."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark")).withColumn(
         "n_chars", F.when(F.col("n_chars").isNotNull(), F.char_length("text").cast("long")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    rows = with_row_keys(docs, "documents")
+    """Each row up to three times or not at all, so that sources meet their weights. Repeated rows are rows of their own."""
+    rows, key = with_row_keys(docs, "documents")
     _, targets = weighted_targets(rows)
-    return mixed(rows, mix_sources(rows, targets, ROW_KEY, tie_columns=("doc_id", "text")), ROW_KEY).select(docs.columns)
+    return mixed(rows, mix_sources(rows, targets, key, tie_columns=("doc_id", "text")), key).select(docs.columns)
 
 
 def lay_out_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every row with its size, its shard and its slot there. Columns of these names are replaced."""
     return shard_by_metadata(docs, SHARDS)
 
 
