@@ -7,10 +7,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidyhouse.llm.packing import SHORTEST_CUT, Packer, closest_fill, pack_documents, packing_job
+from tidyhouse.llm.packing import SHORTEST_CUT, Packer, closest_fill, pack_documents, packing_job, token_ids
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,14 @@ def test_pieces_join_to_the_ids_of_each_document(spark, tokenizer_path):
     assert pack_documents(docs.limit(0), tokenizer_path).count() == 0
 
 
+def test_texts_may_hold_the_mark_between_words(tokenizer_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.encode_special_tokens = True
+    for texts in (["a \0 b", "\0", None, "c\0d e", ""], ["x y"] * 3, [], [""], [f"w{i}" for i in range(250)]):
+        ids, bounds = token_ids(pa.array(texts, pa.string()), tokenizer)
+        assert [ids[a:b].tolist() + [1] for a, b in zip(bounds, bounds[1:])] == [ids_of(tokenizer, t) for t in texts]
+
+
 def test_packed_corpus_has_the_checksum_of_every_document(spark, data_dir, tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True

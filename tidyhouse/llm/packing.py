@@ -10,6 +10,7 @@ Every task packs the documents that it reads and keeps a bounded stock, so nothi
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -33,9 +34,29 @@ STOCK_TOKENS = 2_000_000
 #: A gap of fewer tokens is padded; into a larger one goes the start of another item.
 SHORTEST_CUT = 16
 
+#: A character that is a token of its own, and how many words it parts in one text.
+MARK, WORDS_A_TEXT = "\0", 100
+
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def _word_ids(words: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``words`` in a row, and where each word begins and ends in it.
+
+    Many words make one text, with a mark between them, as the tokenizer takes long over each text. If a word
+    holds the mark itself, every word is a text of its own.
+    """
+    encode = lambda texts: [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    if any(MARK in word for word in words):
+        found = encode(words)
+        return np.fromiter(itertools.chain.from_iterable(found), np.uint32), np.cumsum([0, *map(len, found)])
+    mark, = tokenizer.encode(MARK, add_special_tokens=False).ids
+    found = encode([f" {MARK} ".join([*words[i:i + WORDS_A_TEXT], ""]) for i in range(0, len(words), WORDS_A_TEXT)])
+    ids = np.fromiter(itertools.chain.from_iterable(found), np.uint32)
+    marks = np.flatnonzero(ids == mark)
+    return np.delete(ids, marks), np.concatenate([[0], marks - np.arange(len(marks))])
+
+
 def token_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all ``texts`` in a row, and where each text begins and ends in it.
 
@@ -43,25 +64,21 @@ def token_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """
     words = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = words.flatten().dictionary_encode()
-    found = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-    sizes = np.array([len(word.ids) for word in found], np.int64)
-    ids = np.fromiter((i for word in found for i in word.ids), np.uint32, int(sizes.sum()))
-    codes = coded.indices.to_numpy()
-    ends = np.concatenate([[0], np.cumsum(sizes[codes])])
-    source = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
+    ids, ends = _word_ids(coded.dictionary.to_pylist(), tokenizer)
+    found = pa.LargeListArray.from_arrays(ends, ids).take(coded.indices)
     bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
-    return ids[source], ends[bounds]
+    return found.flatten().to_numpy(), found.offsets.to_numpy()[bounds]
 
 
-def closest_fill(stock: dict[int, int], capacity: int) -> dict[int, int]:
+def closest_fill(stock: np.ndarray, capacity: int) -> dict[int, int]:
     """How many items of each length to take so that their sum comes closest to ``capacity`` from below.
 
     ``stock`` counts the items of each length. Bit n of ``reachable`` says that some choice has the sum n; the
     table before each step is kept, from which the counts are read backwards.
     """
     reachable, within, steps = 1, (1 << capacity + 1) - 1, []
-    for length in sorted((n for n, count in stock.items() if count and n <= capacity), reverse=True):
-        left, copies = min(stock[length], capacity // length), 1
+    for length in np.flatnonzero(stock[:capacity + 1])[::-1].tolist():
+        left, copies = min(int(stock[length]), capacity // length), 1
         while left and not reachable >> capacity:
             copies = min(copies, left)
             steps.append((length, copies, reachable))
@@ -83,6 +100,7 @@ class Packer:
     def __init__(self, first_sequence: int, window: int = SEQUENCE_TOKENS, shortest_cut: int = SHORTEST_CUT):
         self.window, self.shortest_cut, self.next_sequence = window, shortest_cut, first_sequence
         self.items: dict[int, list[tuple]] = defaultdict(list)
+        self.stock = np.zeros(window, np.int64)  # items of each length
         self.tokens = 0
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:
@@ -94,16 +112,18 @@ class Packer:
             self._keep((doc_id, whole, ids[whole:].tobytes(), len(ids)))
 
     def _keep(self, item: tuple) -> None:
-        self.items[len(item[2]) // 4].append(item)
-        self.tokens += len(item[2]) // 4
+        length = len(item[2]) // 4
+        self.items[length].append(item)
+        self.stock[length] += 1
+        self.tokens += length
 
     def _take(self, length: int) -> tuple:
-        of_length = self.items[length]
-        item = of_length.pop()
-        if not of_length:
-            del self.items[length]
+        self.stock[length] -= 1
         self.tokens -= length
-        return item
+        return self.items[length].pop()
+
+    def _longest(self) -> int:
+        return int(np.flatnonzero(self.stock)[-1])
 
     def _sequence(self, items: list[tuple]) -> Iterator[tuple]:
         offset = 0
@@ -115,15 +135,16 @@ class Packer:
     def pack(self, keep: int = 0) -> Iterator[tuple]:
         """Close sequences until at most ``keep`` tokens are left in stock."""
         while self.tokens > keep:
-            longest = max(self.items)
-            stock = {length: len(items) - (length == longest) for length, items in self.items.items()}
-            taken = closest_fill(stock, self.window - longest)
+            longest = self._longest()
+            self.stock[longest] -= 1
+            taken = closest_fill(self.stock, self.window - longest)
+            self.stock[longest] += 1
             taken[longest] = taken.get(longest, 0) + 1
             gap = self.window - sum(length * n for length, n in taken.items())
-            for _ in range(min(len(self.items[length]) // n for length, n in taken.items())):
+            for _ in range(min(int(self.stock[length]) // n for length, n in taken.items())):
                 chosen = [self._take(length) for length, n in taken.items() for _ in range(n)]
-                if gap >= self.shortest_cut and self.items:  # no choice fits well, so a longer item gives its start
-                    doc_id, start, ids, doc_tokens = self._take(max(self.items))
+                if gap >= self.shortest_cut and self.tokens:  # no choice fits well, so a longer item gives its start
+                    doc_id, start, ids, doc_tokens = self._take(self._longest())
                     chosen.append((doc_id, start, ids[:4 * gap], doc_tokens))
                     self._keep((doc_id, start + gap, ids[4 * gap:], doc_tokens))
                 yield from self._sequence(chosen)
