@@ -19,14 +19,21 @@ from tidyhouse.llm.toxicity import THRESHOLD, fit_toxicity, is_held_out
 SHARDS = 16
 
 
+def few_texts_at_once(spark: SparkSession) -> None:
+    """Python workers get rows in batches, and thousands of long texts would fill their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1_000)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones finds clean. Null and empty texts stay, and so do repeated rows."""
+    few_texts_at_once(spark)
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return docs.where(model.score(F.col("text")) < THRESHOLD)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The row with the smallest id stays; rows without an id come last."""
+    few_texts_at_once(spark)
     rows, key = with_row_keys(docs, "documents")
     groups = saved(simhash_groups(rows, shingle_words=3, max_bits=2, keep=(key,)), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "bits", key))
@@ -37,6 +44,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without passages of the benchmark; ``n_chars`` follows the text where it was known."""
+    few_texts_at_once(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark")).withColumn(
         "n_chars", F.when(F.col("n_chars").isNotNull(), F.char_length("text").cast("long")))
 
