@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidyhouse.plans import warehouse
-from tidyhouse.streaming import jobs
+from tidyhouse.streaming import activity, jobs
 from tidyhouse.streaming.state import KeyedTable
 
 
@@ -50,10 +50,10 @@ def test_event_stream_survives_a_restart(spark, base):
     src = tempfile.mkdtemp(prefix="stream-src-")
     state = tempfile.mkdtemp(prefix="stream-state-")
     ids = split_by_file(f"{base}/raw_events.parquet", src, first_n=1)
-    jobs.stream_events_to_fct_event_job(spark, base, source_path=src, state_dir=state, max_files_per_trigger=1)
+    activity.stream_events_to_fct_event_job(spark, base, source_path=src, state_dir=state, max_files_per_trigger=1)
     split_by_file(f"{base}/raw_events.parquet", src)  # the remaining files arrive; the first is rewritten unchanged
     assert ids
-    got = jobs.stream_events_to_fct_event_job(spark, base, source_path=src, state_dir=state, max_files_per_trigger=1)
+    got = activity.stream_events_to_fct_event_job(spark, base, source_path=src, state_dir=state, max_files_per_trigger=1)
     want = warehouse.load_events_job(spark, base)
     cols = ["event_id", "customer_id", "event_ts", "event_type", "order_id", "source"]
     assert rows(got, cols) == rows(want, cols)
@@ -74,7 +74,7 @@ def test_hourly_counts_add_up_to_daily_events(spark, base):
     from tidyhouse.plans.activity import event_funnel_daily_job
     src = tempfile.mkdtemp(prefix="stream-src-")
     split_by_file(f"{base}/raw_events.parquet", src)
-    hourly = jobs.stream_hourly_event_counts_job(spark, base, source_path=src, max_files_per_trigger=1)
+    hourly = activity.stream_hourly_event_counts_job(spark, base, source_path=src, max_files_per_trigger=1)
     per_day = rows(hourly.groupBy(F.to_date("window_start").alias("dt")).agg(F.sum("events").alias("events")),
                    ["dt", "events"])
     assert per_day == rows(event_funnel_daily_job(spark, base), ["dt", "events"])

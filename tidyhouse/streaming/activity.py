@@ -1,4 +1,4 @@
-"""Customer behaviour kept current while the event feed streams in: checkout outcomes and sessions.
+"""The event feed as a stream: the event fact, hourly counts, checkout outcomes and sessions, all kept current.
 
 The feed corrects itself: copies arrive late, and a later line of an event replaces the earlier one. So each stream
 is a chain of keyed states. The first, per event, turns lines into changes: what an event no longer is, and what
@@ -11,6 +11,8 @@ source and log, so a stream stopped at any point goes on with the same ``state_d
 from __future__ import annotations
 
 import bisect
+import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -19,48 +21,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidyhouse.operators.dedup import keep_last
-from tidyhouse.operators.rules import passed, tag_rejects
+from tidyhouse.operators.rules import REASON, failed, passed, tag_rejects
 from tidyhouse.plans import cleaning as C
 from tidyhouse.session import new_run_dir, use_utc
-from tidyhouse.sources.schemas import LANDING_TABLES
-from tidyhouse.sources.tables import table_path
-from tidyhouse.streaming.jobs import content_digest, read_landing_stream
+from tidyhouse.sources.schemas import FCT_EVENT, FEED_COLUMNS, LANDING_TABLES
+from tidyhouse.sources.sinks import write_table
+from tidyhouse.sources.tables import read_warehouse, table_path
+from tidyhouse.streaming.jobs import read_landing_stream
 from tidyhouse.streaming.state import path_exists
 
 KEYED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHECKOUT, PURCHASE = "checkout_started", "purchase"
 
 #: Instants are microseconds since 1970. ``change`` numbers what happened to an event; ``holds`` is false for what it no longer is.
-CHANGE = "event_id string, change long, holds boolean, customer_id long, at long, event_type string"
+CHANGE = ("event_id string, change long, holds boolean, customer_id long, at long, event_type string, order_id long, source string, "
+          "since long, file_id long, line_no int, reject_reason string")
 OUTCOME = "event_id string, change long, holds boolean, revision long, customer_id long, at long, purchased_at long"
 PART = "customer_id long, day long, first long, last long, events long, purchases long, holds boolean"
 SESSION = "customer_id long, first long, last long, events long, purchases long, holds boolean, revision long"
 
 
 class EventVersions(StatefulProcessor):
-    """Per event id: its distinct valid contents. The one whose first copy comes last in file order is the event."""
+    """Per event id: its distinct contents. The valid one whose first copy comes last in file order is the event.
+
+    An invalid content is told once, with its reason. ``since`` is when the event was first known.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.contents = handle.getValueState("contents", "change long, contents array<struct<content: string, file_id: long, line_no: int, "
-                                                         "customer_id: long, at: long, event_type: string>>")
+        self.contents = handle.getValueState("contents", "change long, since long, contents array<struct<content: string, file_id: long, line_no: int, "
+                                             "reason: string, event_id: string, customer_id: long, at: long, event_type: string, order_id: long, source: string>>")
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        change, stored = self.contents.get() or (0, [])
+        change, since, stored = self.contents.get() or (0, time.time_ns() // 1000, [])
         known = {c[0]: tuple(c) for c in stored}
         place = lambda c: (c[1], c[2])
-        before, old = max(known.values(), key=place, default=None), dict(known)
+        newest = lambda: max((c for c in known.values() if c[3] is None), key=place, default=None)
+        before, old = newest(), dict(known)
         for r in rows:
-            line = (r.content, r.file_id, r.line_no, r.customer_id, r.at, r.event_type)
+            line = (r.content, r.file_id, r.line_no, r.reject_reason, r.event_id, r.customer_id, r.at, r.event_type, r.order_id, r.source)
             known[r.content] = min(known.get(r.content, line), line, key=place)
         if known == old:
             return
-        now = max(known.values(), key=place)
-        if before is None or before[3:] != now[3:]:
+
+        def told(c: tuple, holds: bool) -> Row:
+            return Row(event_id=c[4], change=change, holds=holds, customer_id=c[5], at=c[6], event_type=c[7], order_id=c[8], source=c[9],
+                       since=since, file_id=c[1], line_no=c[2], reject_reason=c[3])
+        for content in known.keys() - old.keys():
+            if known[content][3] is not None:
+                yield told(known[content], False)
+        now = newest()
+        if now and (before is None or before[5:] != now[5:]):
             change += 1
             if before:
-                yield Row(event_id=key[0], change=change, holds=False, customer_id=before[3], at=before[4], event_type=before[5])
-            yield Row(event_id=key[0], change=change, holds=True, customer_id=now[3], at=now[4], event_type=now[5])
-        self.contents.update((change, list(known.values())))
+                yield told(before, False)
+            yield told(now, True)
+        self.contents.update((change, since, list(known.values())))
 
     def close(self) -> None:
         pass
@@ -173,24 +188,29 @@ class CustomerSessions(StatefulProcessor):
 
 
 def event_changes(lines: DataFrame) -> DataFrame:
-    """CHANGE rows of a stream of landed event lines. Copies and invalid lines change nothing."""
-    valid = tag_rejects(C.event_values(lines.withColumn("__content", content_digest())), C.event_rules()).filter(passed())
-    versions = valid.select("event_id", F.col("__content").alias("content"), "file_id", "line_no", "customer_id",
-                            F.unix_micros("event_ts").alias("at"), "event_type")
-    return versions.groupBy("event_id").transformWithState(EventVersions(), CHANGE, "Append", "None")
+    """CHANGE rows of a stream of landed event lines. Copies change nothing, and invalid lines come with a reason.
+
+    Lines without an event id are told apart by their content, so that they do not meet in one state.
+    """
+    content = F.sha2(F.to_json(F.struct(*FEED_COLUMNS["events"])), 256)  # null and empty text stay distinct
+    tagged = tag_rejects(C.event_values(lines.withColumn("__content", content)), C.event_rules())
+    key = F.when(F.col("event_id") != "", F.concat(F.lit("id "), "event_id")).otherwise(F.col("__content"))
+    versions = tagged.select(F.coalesce(key, "__content").alias("key"), F.col("__content").alias("content"), "file_id", "line_no", REASON,
+                             "event_id", "customer_id", F.unix_micros("event_ts").alias("at"), "event_type", "order_id", "source")
+    return versions.groupBy("key").transformWithState(EventVersions(), CHANGE, "Append", "None")
 
 
 def checkout_outcomes(changes: DataFrame, window: int) -> DataFrame:
     """OUTCOME rows for CHANGE rows; ``window`` in microseconds. A purchase also answers the stretch before its own."""
     slot = F.floor(F.col("at") / window)
     slots = F.when(F.col("event_type") == PURCHASE, F.array(slot - 1, slot)).otherwise(F.array(slot))
-    return (changes.filter(F.col("event_type").isin(CHECKOUT, PURCHASE)).withColumn("slot", F.explode(slots))
+    return (changes.filter(passed() & F.col("event_type").isin(CHECKOUT, PURCHASE)).withColumn("slot", F.explode(slots))
             .groupBy("customer_id", "slot").transformWithState(CheckoutOutcomes(window), OUTCOME, "Append", "None"))
 
 
 def customer_sessions(changes: DataFrame, gap: int) -> DataFrame:
     """SESSION rows for CHANGE rows; ``gap`` in microseconds."""
-    parts = (changes.withColumn("day", F.floor(F.col("at") / 86_400_000_000)).groupBy("customer_id", "day")
+    parts = (changes.filter(passed()).withColumn("day", F.floor(F.col("at") / 86_400_000_000)).groupBy("customer_id", "day")
              .transformWithState(SessionParts(gap), PART, "Append", "None"))
     return parts.groupBy("customer_id").transformWithState(CustomerSessions(gap), SESSION, "Append", "None")
 
@@ -221,6 +241,39 @@ def _landed_events(spark: SparkSession, base_dir: str, source_path: str | None,
     return read_landing_stream(spark, source_path or table_path(base_dir, LANDING_TABLES["events"]), "events", max_files_per_trigger)
 
 
+def stream_events_to_fct_event_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
+                                   state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the event feed as a stream into the event fact, where a later valid line of an event wins.
+
+    Each micro-batch logs only what it changes, and the invalid lines that it finds. Once the stream has caught
+    up, the log is merged into the stored fact, and the quarantine is written beside it.
+    """
+    state_dir = state_dir or new_run_dir(spark, "stream_events_to_fct_event")
+    log = _logged(spark, event_changes(_landed_events(spark, base_dir, source_path, max_files_per_trigger)), state_dir)
+    values = ["event_id", "customer_id", F.timestamp_micros("at").alias("event_ts"), "event_type", "order_id", "source"]
+    run = uuid.uuid4().hex
+    write_table(log.filter(failed()).select("file_id", "line_no", *values, REASON), f"{state_dir}/quarantine/{run}")
+    events = keep_last(log.filter(passed()), ["event_id"], ("change", "holds")).select(*values, F.timestamp_micros("since").alias("since"))
+    stored = read_warehouse(spark, base_dir, "wh_event")
+    incoming = events.join(stored.select("event_id", "loaded_at"), "event_id", "left").withColumn("loaded_at", F.coalesce("loaded_at", "since"))
+    merged = stored.join(events, "event_id", "left_anti").select(*FCT_EVENT.names).unionByName(incoming.select(*FCT_EVENT.names))
+    return write_table(merged, f"{state_dir}/fct_event/{run}")
+
+
+def stream_hourly_event_counts_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
+                                   state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly clean event counts per type over the event stream, late events in their own hour.
+
+    The log tells where events appeared and where a replaced event left its old hour; counts are its sums.
+    """
+    lines = _landed_events(spark, base_dir, source_path, max_files_per_trigger)
+    log = _logged(spark, event_changes(lines), state_dir or new_run_dir(spark, "stream_hourly_event_counts"))
+    start = F.date_trunc("hour", F.timestamp_micros("at")).alias("window_start")
+    counts = log.filter(passed()).groupBy(start, "event_type").agg(F.sum(F.when(F.col("holds"), 1).otherwise(-1)).alias("events"))
+    return counts.filter("events > 0").select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "event_type", "events")
+
+
 def stream_checkout_outcomes_job(spark: SparkSession, base_dir: str, window_hours: int = 24, source_path: str | None = None,
                                  state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each checkout with the customer's first purchase within ``window_hours``; null means abandoned.

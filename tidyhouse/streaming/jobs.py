@@ -31,8 +31,7 @@ from tidyhouse.operators.rules import REASON, failed, passed, tag_rejects
 from tidyhouse.plans import cleaning as C
 from tidyhouse.plans.warehouse import FACT_ORDER_COLUMNS, MART_COLUMNS
 from tidyhouse.session import new_run_dir, use_utc
-from tidyhouse.sources.schemas import (DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, FEED_COLUMNS, LANDING_SCHEMAS,
-                                       LANDING_TABLES, MART_DAILY_SALES)
+from tidyhouse.sources.schemas import DIM_CUSTOMER, FCT_ORDER, LANDING_SCHEMAS, LANDING_TABLES, MART_DAILY_SALES
 from tidyhouse.sources.tables import read_feed_files, read_landing, read_warehouse, table_path
 from tidyhouse.streaming.state import BatchLog, KeyedTable, VersionedTable
 
@@ -126,86 +125,6 @@ def stream_customer_upserts_job(spark: SparkSession, base_dir: str, source_path:
     return dim.latest().select(*DIM_CUSTOMER.names)
 
 
-# ----------------------------------------------------------------------------------------------
-# events
-
-EVENT_REJECTS = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
-                             + [f for f in FCT_EVENT.fields if f.name != "loaded_at"]
-                             + [T.StructField(REASON, T.StringType())])
-SEEN = T.StructType([T.StructField("content", T.StringType())])
-
-
-def content_digest() -> F.Column:
-    """Exact identity of a line's delivered text (null and empty stay distinct)."""
-    return F.sha2(F.to_json(F.struct(*FEED_COLUMNS["events"])), 256)
-
-
-class EventIngest:
-    """Per-batch event cleaning with state: seen line contents (for the exact-copy rule across
-    batches), the quarantine and the event table with source positions."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, initial: DataFrame | None):
-        self.spark = spark
-        self.seen = BatchLog(spark, f"{state_dir}/seen_contents", SEEN)
-        self.rejects = BatchLog(spark, f"{state_dir}/quarantine", EVENT_REJECTS)
-        start = initial if initial is not None else spark.createDataFrame([], FCT_EVENT)
-        self.facts = KeyedTable(spark, f"{state_dir}/fct_event", _with_position(FCT_EVENT), "event_id",
-                                lambda: with_unknown_position(start))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Merge one batch; returns the rows it wrote and those that they replace."""
-        firsts = keep_first(batch.withColumn("content", content_digest()), ["content"])
-        new = self.seen.unseen(firsts, ["content"], batch_id)
-        self.seen.write(new.select("content"), batch_id)
-        tagged = tag_rejects(C.event_values(new.drop("content")), C.event_rules())
-        self.rejects.write(tagged.filter(failed()).select(*EVENT_REJECTS.names), batch_id)
-        last = keep_last(tagged.filter(passed()), ["event_id"])
-        before = self.facts.before(batch_id, last)
-        written = self.facts.write(overwriting_rows(before, last, "event_id", FCT_EVENT.names, _now()), batch_id)
-        return written, before.join(written.select("event_id"), "event_id", "left_semi")
-
-
-def stream_events_to_fct_event_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
-                                   state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the event feed as a stream into the event fact (incoming row wins)."""
-    use_utc(spark)
-    state_dir = state_dir or new_run_dir(spark, "stream_events_to_fct_event")
-    source_path = source_path or table_path(base_dir, LANDING_TABLES["events"])
-    ingest = EventIngest(spark, state_dir, read_warehouse(spark, base_dir, "wh_event"))
-    run_until_caught_up(read_landing_stream(spark, source_path, "events", max_files_per_trigger),
-                        lambda b, i: ingest.apply(b, i), f"{state_dir}/_checkpoint")
-    return ingest.facts.latest().select(*FCT_EVENT.names)
-
-
-HOURLY_CHANGES = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("event_type", T.StringType()),
-                               T.StructField("events", T.LongType())])
-
-
-def stream_hourly_event_counts_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
-                                   state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly clean event counts per type over the event stream, late events in their own hour.
-
-    No watermark drops anything: each batch logs how its events change the counts, where a replaced
-    event leaves its old hour, and the counts are the sums of these changes.
-    """
-    use_utc(spark)
-    state_dir = state_dir or new_run_dir(spark, "stream_hourly_event_counts")
-    source_path = source_path or table_path(base_dir, LANDING_TABLES["events"])
-    ingest = EventIngest(spark, state_dir, None)
-    changes = BatchLog(spark, f"{state_dir}/hourly_changes", HOURLY_CHANGES)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        written, replaced = ingest.apply(batch, batch_id)
-        counted = lambda events, n: events.select(F.date_trunc("hour", "event_ts").alias("window_start"), "event_type", F.lit(n).alias("n"))
-        changes.write(counted(written, 1).unionByName(counted(replaced, -1)).groupBy("window_start", "event_type")
-                      .agg(F.sum("n").alias("events")), batch_id)
-
-    run_until_caught_up(read_landing_stream(spark, source_path, "events", max_files_per_trigger), handle,
-                        f"{state_dir}/_checkpoint")
-    counts = changes.all().groupBy("window_start", "event_type").agg(F.sum("events").alias("events")).filter(F.col("events") > 0)
-    return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "event_type", "events")
-
-
 # ----------------------------------------------------------------------------------------------
 # orders
 
