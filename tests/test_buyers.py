@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidyhouse.plans import buyers
 from tidyhouse.plans.activity import peak_sessions
 from tidyhouse.plans.history import line_changes, orders_with_customer
-from tidyhouse.plans.identity import one_edit_apart
+from tidyhouse.plans.identity import identity_groups, one_edit_apart
 from tidyhouse.plans.reference_sql import BUYERS_ANY_PERIOD_SQL
 from tidyhouse.sources.schemas import FCT_ORDER
 from tidyhouse.testing import duckdb_rows
@@ -135,3 +135,19 @@ def test_totals_count_a_customer_once_in_every_subtotal(spark):
     by_country = {r.country: (r.orders, r.customers) for r in found if r.all_months and not r.all_countries and r.all_currencies and r.all_statuses}
     assert by_country == {"PL": (3, 1), None: (2, 2)}
     assert buyers.order_totals(orders.limit(0), countries).count() == 0
+
+
+def test_groups_hold_everyone_a_chain_of_addresses_connects(spark, tmp_path):
+    chance = random.Random(14)
+    held = [(i, f"chain{i // 2}") for i in range(60)] + [(i, f"chain{(i + 1) // 2}") for i in range(60)]  # one long chain
+    held += [(100 + i, "shared") for i in range(50)] + [(chance.randint(200, 260), f"x{chance.randint(0, 45)}") for _ in range(70)]
+    held += [(300, "alone"), (301, None), (302, ""), (303, ""), (None, "shared")]
+    real = [(c, e) for c, e in held if c is not None and e]
+    group = {c: c for c, _ in real}
+    for _ in range(200):
+        for e in {e for _, e in real}:
+            least = min(group[c] for c, at in real if at == e)
+            group.update({c: least for c, at in real if at == e})
+    sizes = Counter(group.values())
+    found = identity_groups(spark.createDataFrame(held, "customer_id long, email string"), f"{tmp_path}/groups").collect()
+    assert {tuple(r) for r in found} == {(c, g, sizes[g]) for c, g in group.items() if sizes[g] > 1} and len(found) == len({r.customer_id for r in found})

@@ -383,6 +383,32 @@ FROM (SELECT *, row_number() OVER (PARTITION BY month, country ORDER BY net_amou
             WHERE o.status = 'paid' AND o.created_at IS NOT NULL AND o.net_amount_eur IS NOT NULL))
 GROUP BY month, country""", CLEANING_CTES, LOADED_CTES)
 
+ORDER_BACKLOG_DAILY_SQL = _with("""
+SELECT dt, status, entered_orders, left_orders, sum(entered_orders - left_orders) OVER (PARTITION BY status ORDER BY dt) AS orders_at_end
+FROM (SELECT dt, status, count(*) FILTER (WHERE n > 0) AS entered_orders, count(*) FILTER (WHERE n < 0) AS left_orders
+      FROM (SELECT dt, status, 1 AS n FROM days WHERE old_dt IS NULL OR status IS DISTINCT FROM old_status
+            UNION ALL SELECT dt, old_status, -1 FROM days WHERE old_dt IS NOT NULL AND status IS DISTINCT FROM old_status)
+      GROUP BY dt, status)""", CLEANING_CTES, f"""
+versions AS (
+  SELECT order_id, updated_at, status, file_id, line_no FROM ({STAGE_ORDERS_SQL})
+  WHERE order_id IS NOT NULL AND customer_id IN (SELECT pid FROM parents) AND created_at IS NOT NULL AND updated_at IS NOT NULL
+    AND status IN ('paid', 'shipped', 'cancelled', 'refunded') AND amount > 0 AND discount BETWEEN 0 AND amount AND currency IN ('EUR', 'PLN')
+  UNION ALL SELECT order_id, {_utc('updated_at')}, status, NULL, NULL FROM wh_order WHERE updated_at IS NOT NULL)""", """
+days AS (
+  SELECT *, lag(status) OVER w AS old_status, lag(dt) OVER w AS old_dt
+  FROM (SELECT order_id, CAST(updated_at AS DATE) AS dt, status FROM versions
+        QUALIFY row_number() OVER (PARTITION BY order_id, CAST(updated_at AS DATE)
+                                   ORDER BY updated_at DESC, file_id NULLS FIRST, line_no) = 1)
+  WINDOW w AS (PARTITION BY order_id ORDER BY dt))""")
+
+CUSTOMER_IDENTITY_GROUPS_SQL = f"""
+WITH RECURSIVE {CLEANING_CTES},
+held AS (SELECT customer_id, email FROM cust_t WHERE reject_reason IS NULL AND email <> ''
+         UNION SELECT customer_id, email FROM wh_customer WHERE email <> ''),
+reached AS (SELECT DISTINCT customer_id, customer_id AS other FROM held
+            UNION SELECT r.customer_id, b.customer_id FROM reached r JOIN held a ON a.customer_id = r.other JOIN held b ON b.email = a.email)
+SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY customer_id HAVING count(*) > 1"""
+
 # Compares all pairs.
 SIMILAR_CUSTOMER_EMAILS_SQL = _with("""
 SELECT a.email AS email_a, b.email AS email_b, a.ids AS customer_ids_a, b.ids AS customer_ids_b
@@ -659,6 +685,8 @@ REFERENCE_SQL = {
     "order_totals_cube": ORDER_TOTALS_CUBE_SQL,
     "median_order_value_by_country": MEDIAN_ORDER_VALUE_BY_COUNTRY_SQL,
     "similar_customer_emails": SIMILAR_CUSTOMER_EMAILS_SQL,
+    "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS_SQL,
+    "order_backlog_daily": ORDER_BACKLOG_DAILY_SQL,
     "extract_line_changes": EXTRACT_LINE_CHANGES_SQL,
     "peak_sessions_hourly": PEAK_SESSIONS_HOURLY_SQL,
     "daily_sales_restatements": DAILY_SALES_RESTATEMENTS_SQL,
