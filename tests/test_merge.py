@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tidyhouse.plans import feeds, warehouse
 from tidyhouse.operators.merge import (CHANGE, SourceKeyError, drop_change, require_unique_key, upsert_if_newer,
                                        upsert_overwrite)
 
@@ -47,3 +48,14 @@ def test_bad_source_keys_are_refused(spark, keys):
     source = spark.createDataFrame([(k,) for k in keys], "id long")
     with pytest.raises(SourceKeyError):
         require_unique_key(source, "id")
+
+
+def test_orphans_that_pass_a_second_check_leave_the_quarantine(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.01"
+    found = {r.order_id: r for r in warehouse.retry_orphan_orders_job(spark, base, out_dir=str(tmp_path)).collect()}
+    inserted = sum(r.outcome == "inserted" for r in found.values())
+    read = lambda name: spark.read.parquet(f"{tmp_path}/{name}")
+    assert read("fct_order").count() == read("loaded/fct_order").count() + inserted
+    rejects = feeds.clean_orders_rejects_job(spark, base)
+    left = rejects.count() - sum(r.reject_reason is None for r in found.values())
+    assert read("quarantine").count() == left and set(read("quarantine").columns) == set(rejects.columns)

@@ -409,6 +409,20 @@ reached AS (SELECT DISTINCT customer_id, customer_id AS other FROM held
             UNION SELECT r.customer_id, b.customer_id FROM reached r JOIN held a ON a.customer_id = r.other JOIN held b ON b.email = a.email)
 SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY customer_id HAVING count(*) > 1"""
 
+RETRY_ORPHAN_ORDERS_SQL = _with("""
+SELECT order_id, customer_id,
+       CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN stored IS NULL THEN 'inserted'
+            WHEN updated_at > stored_at THEN 'replaced' ELSE 'unchanged' END AS outcome, reason AS reject_reason
+FROM (SELECT o.*, t.order_id AS stored, t.updated_at AS stored_at, CASE
+        WHEN o.customer_id NOT IN (SELECT customer_id FROM dim_c) THEN 'orphan_customer_id'
+        WHEN o.created_at IS NULL THEN 'invalid_created_at'
+        WHEN o.updated_at IS NULL THEN 'invalid_updated_at'
+        WHEN o.status IS NULL OR o.status NOT IN ('paid', 'shipped', 'cancelled', 'refunded') THEN 'invalid_status'
+        WHEN o.amount IS NULL OR o.amount <= 0 THEN 'invalid_amount'
+        WHEN o.discount IS NULL OR o.discount < 0 OR o.discount > o.amount THEN 'invalid_discount'
+        WHEN o.currency IS NULL OR o.currency NOT IN ('EUR', 'PLN') THEN 'invalid_currency' END AS reason
+      FROM ord_t o LEFT JOIN fct_o t ON t.order_id = o.order_id WHERE o.reject_reason = 'orphan_customer_id')""", CLEANING_CTES, LOADED_CTES)
+
 # Compares all pairs.
 SIMILAR_CUSTOMER_EMAILS_SQL = _with("""
 SELECT a.email AS email_a, b.email AS email_b, a.ids AS customer_ids_a, b.ids AS customer_ids_b
@@ -684,6 +698,7 @@ REFERENCE_SQL = {
     "buyers_last_28_days": BUYERS_LAST_28_DAYS_SQL,
     "order_totals_cube": ORDER_TOTALS_CUBE_SQL,
     "median_order_value_by_country": MEDIAN_ORDER_VALUE_BY_COUNTRY_SQL,
+    "retry_orphan_orders": RETRY_ORPHAN_ORDERS_SQL,
     "similar_customer_emails": SIMILAR_CUSTOMER_EMAILS_SQL,
     "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS_SQL,
     "order_backlog_daily": ORDER_BACKLOG_DAILY_SQL,

@@ -21,7 +21,7 @@ from tidyhouse.functions.money import with_eur_columns
 from tidyhouse.functions.parse import utc_day
 from tidyhouse.operators import merge as M
 from tidyhouse.operators.metrics import daily_sales_metrics
-from tidyhouse.operators.rules import passed
+from tidyhouse.operators.rules import REASON, failed, passed, tag_rejects
 from tidyhouse.plans import cleaning as C
 from tidyhouse.session import new_run_dir, use_utc
 from tidyhouse.sources.schemas import DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, MART_DAILY_SALES
@@ -158,6 +158,30 @@ def load_events_job(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS,
     return _load(b.clean_events(), EVENT_KEY, b.stored("wh_event"), merge_events, run_ts, out_dir, "fct_event")
 
 
+def retry_orphan_orders_job(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """Check orders of unknown customers again once the customer dimension is loaded, and merge those that pass.
+
+    Writes the merged order fact and the quarantine that is left, where other orders keep their place and
+    those that fail again get their new reason. Returns what became of each order.
+    """
+    b = Batch(spark, base_dir)
+    out_dir = out_dir or new_run_dir(spark, "retry_orphan_orders")
+    tagged = C.tag_orders(b.landing("orders"), C.parent_customer_ids(b.landing("customers")))
+    rejects = write_table(tagged.filter(failed()).select(*C.ORDER_COLUMNS, REASON), f"{out_dir}/quarantine_before")
+    orphan = F.col(REASON) == "orphan_customer_id"
+    known = M.drop_change(merge_customers(b.stored("wh_customer"), b.clean_customers(), run_ts)).select(CUSTOMER_KEY)
+    again = write_table(tag_rejects(C.with_parent_flag(rejects.filter(orphan).drop(REASON), known), C.order_rules(F.col("__has_parent")))
+                        .drop("__has_parent"), f"{out_dir}/checked_again")
+    loaded = load_orders_job(spark, base_dir, run_ts, f"{out_dir}/loaded")
+    passing = order_fact_rows(with_eur_columns(again.filter(passed())))
+    write_table(M.drop_change(merge_orders(loaded, passing, run_ts)), f"{out_dir}/fct_order")
+    write_table(rejects.filter(~orphan).unionByName(again.filter(failed())), f"{out_dir}/quarantine")
+    offered = M.offer_versions(loaded, passing, ORDER_KEY, "updated_at").select(ORDER_KEY, F.col("_outcome").alias("merged"))
+    outcome = (F.when(failed(), "rejected").when(F.col("merged") == "inserted", "inserted").when(F.col("merged") == "applied", "replaced")
+               .otherwise("unchanged"))
+    return again.join(offered, ORDER_KEY, "left").select(ORDER_KEY, "customer_id", outcome.alias("outcome"), REASON)
+
+
 def clean_and_load_job(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS,
                        out_dir: str | None = None) -> DataFrame:
     """Raw customers and orders through cleaning into the warehouse, with merge counts.
