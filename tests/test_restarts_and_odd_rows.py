@@ -122,6 +122,19 @@ def test_csv_files_land_once_in_file_order(spark, tmp_path):
         (7, 1, " 1.0 ", 'a "b",\r\nc\\', None, None), (7, 2, "2", None, "de", None), (8, 1, "3", "x", "PL", None)]
 
 
+def test_csv_files_may_order_their_columns_differently(spark, tmp_path):
+    # Made-up extracts; the third has a column of its own, the fourth only a header.
+    for name, text in (("1", "customer_id,email,country\n1,a@x,PL\n"), ("2", "country,customer_id,email\nDE,2,b@x\nFR,3,\n"),
+                       ("3", "note,email,customer_id,is_active,signup_ts\nhi,c@x,4,true,2026-01-01\n"), ("4", "email,customer_id\n")):
+        (tmp_path / f"file_id={name}").mkdir()
+        (tmp_path / f"file_id={name}/part.csv").write_text(text)
+    lines = read_csv_extracts(spark, str(tmp_path), "customers")
+    assert sorted((r.file_id, r.line_no, r.customer_id, r.email, r.country, r.is_active) for r in lines.collect()) == [
+        (1, 1, "1", "a@x", "PL", None), (2, 1, "2", "b@x", "DE", None), (2, 2, "3", None, "FR", None), (3, 1, "4", "c@x", None, "true")]
+    with pytest.raises(Exception, match="Too many columns"):
+        read_csv_extracts(spark, str(tmp_path), "customers", most_columns=5).collect()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     class Context:
         master = "spark://host:7077"

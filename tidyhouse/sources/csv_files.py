@@ -9,23 +9,27 @@ from tidyhouse.functions.text import MISSING_TOKENS
 from tidyhouse.sources.schemas import FEED_COLUMNS
 
 
-def read_csv_extracts(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def read_csv_extracts(spark: SparkSession, path: str, feed: str, most_columns: int = 40) -> DataFrame:
     """The records of one feed's files, ``<path>/file_id=<id>/*.csv``, as delivered text in file order.
 
-    Columns are found by their header name, the same in all files; one that the files lack is null, and
-    so are missing tokens and empty values. Quoted values may
-    hold line breaks, so each file is read by one task, and ``line_no`` is the record's place in it from 1.
+    Each file's own header says where its columns stand, so files may order them differently or hold others
+    besides; one that a file lacks is null, and so are missing tokens and empty values. Quoted values may hold
+    line breaks, so each file is read by one task, and ``line_no`` is the record's place in it from 1. A header
+    of ``most_columns`` names or more is refused.
     """
     columns = FEED_COLUMNS[feed]
-    files = (spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("enforceSchema", False)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    # Without type inference every column is text under its header's name.
-    records = files.select(F.col("file_id").cast("bigint"), *(F.col(c) if c in files.columns else F.lit(None).cast("string").alias(c)
-                                                              for c in columns))
-    place = F.row_number().over(Window.partitionBy("file_id").orderBy("__at"))
-    text = [F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in columns]
-    return (records.withColumn("__at", F.monotonically_increasing_id())
-            .select("file_id", place.cast("int").alias("line_no"), *text))
+    places = [f"_{n}" for n in range(most_columns)]
+    values = (spark.read.schema(", ".join(f"{p} string" for p in places) + ", file_id long").option("multiLine", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+              .select("file_id", F.col("_metadata.file_path").alias("file"), F.array(*places).alias("values"), F.monotonically_increasing_id().alias("at")))
+    in_order = Window.partitionBy("file_id").orderBy("at")
+    records = (values.withColumn("is_header", ~F.col("file").eqNullSafe(F.lag("file").over(in_order)))
+               .withColumn("header", F.last(F.when(F.col("is_header"), F.col("values")), ignorenulls=True).over(in_order))
+               .withColumn("line_no", F.count_if(~F.col("is_header")).over(in_order).cast("int")).where("not is_header"))
+    too_wide = F.get("header", F.lit(most_columns - 1)).isNotNull()
+    header = F.when(too_wide, F.raise_error(F.concat(F.lit("Too many columns in "), "file"))).otherwise(F.col("header"))
+    text = {c: F.get("values", (F.array_position(header, c) - 1).cast("int")) for c in columns}
+    return records.select("file_id", "line_no", *(F.when(~v.isin(*MISSING_TOKENS), v).alias(c) for c, v in text.items()))
 
 
 def append_new_files(lines: DataFrame, table_path: str) -> DataFrame:
