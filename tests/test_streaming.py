@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidyhouse.plans import warehouse
+from tidyhouse.sources.schemas import FCT_ORDER
 from tidyhouse.streaming import activity, jobs
-from tidyhouse.streaming.state import KeyedTable
 
 
 def split_by_file(src: str, out_dir: str, first_n=None) -> list[str]:
@@ -99,7 +99,7 @@ def test_order_stream_takes_versions_in_file_order_when_files_arrive_out_of_orde
     base, src = f"{tmp_path}/base", tmp_path / "orders"
     save = lambda rows, schema, path: spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
     save([(1, 1, "7", ts.format(1), "PL", None, "true")], schemas["customers"], f"{base}/raw_customers.parquet")
-    save([], jobs.FCT_ORDER, f"{base}/wh_order.parquet")
+    save([], FCT_ORDER, f"{base}/wh_order.parquet")
     line = lambda file, updated, amount: (file, 1, "1", "7", ts.format(1), ts.format(updated), "paid", amount, "0", "EUR")
     src.mkdir()
     # File 12 arrives first. File 11 holds the same version, and file 13 an older one.
@@ -120,7 +120,7 @@ def test_order_stream_takes_versions_in_file_order_when_files_arrive_out_of_orde
 def test_a_resumed_order_stream_knows_customers_that_came_since(spark, tmp_path, job, first, resumed):
     schemas, ts = jobs.LANDING_SCHEMAS, "2026-07-01T10:00:00Z"
     save = lambda rows, schema, name: spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
-    save([], jobs.FCT_ORDER, "wh_order")
+    save([], FCT_ORDER, "wh_order")
     column = {jobs.stream_order_cdc_merge_job: "order_id", jobs.stream_daily_sales_live_job: "paid_orders"}.get(job, "quarantined_lines")
     for n, expected in ((1, first), (2, resumed)):  # a customer and its order arrive before each start
         save([(n, 1, str(n), ts, "PL", None, "true")], schemas["customers"], "raw_customers")
@@ -128,13 +128,27 @@ def test_a_resumed_order_stream_knows_customers_that_came_since(spark, tmp_path,
         assert {r[column] for r in job(spark, str(tmp_path), source_path=f"{tmp_path}/raw_orders.parquet", state_dir=f"{tmp_path}/state").collect()} == expected
 
 
-def test_a_keyed_table_reads_the_same_with_and_without_snapshots(spark, tmp_path):
-    schema = "k long, v string"
-    rows_of = lambda *rows: spark.createDataFrame(list(rows), schema)
-    for every in (1, 2, 100):
-        table = KeyedTable(spark, f"{tmp_path}/{every}", rows_of((0, "")).schema, "k", lambda: rows_of((1, "a"), (2, "b")), every)
-        for _ in range(2):  # the second time replays all batches
-            for batch, row in enumerate([(2, "c"), (3, "d"), (2, "e")]):
-                table.write(rows_of(row), batch)
-            assert rows(table.latest(), ["k", "v"]) == [(1, "a"), (2, "e"), (3, "d")]
-            assert rows(table.before(2, rows_of((2, ""))), ["k", "v"]) == [(2, "c")]
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_keyed_streams_equal_one_merge_of_all_lines(spark, data_dir, folder):
+    from pyspark.sql import functions as F
+
+    from tidyhouse.functions.money import with_eur_columns
+    from tidyhouse.operators.dedup import keep_first
+    from tidyhouse.operators.merge import upsert_if_newer
+    from tidyhouse.operators.metrics import DAILY_COLUMNS, daily_sales_metrics
+    from tidyhouse.operators.rules import passed
+    from tidyhouse.plans import cleaning
+    from tidyhouse.plans.warehouse import FACT_ORDER_COLUMNS
+    from tidyhouse.sources.tables import read_landing, read_warehouse
+    base = f"{data_dir}/{folder}"
+    lines = cleaning.with_parent_flag(cleaning.order_values(read_landing(spark, base, "orders")),
+                                      cleaning.parent_customer_ids(read_landing(spark, base, "customers")))
+    valid = jobs.tag_rejects(lines, cleaning.order_rules(F.col("__has_parent"))).filter(passed())
+    best = keep_first(valid.withColumn("older", -F.unix_micros("updated_at")), ["order_id"], position=("older", "file_id", "line_no"))
+    stored = read_warehouse(spark, base, "wh_order").select(*FACT_ORDER_COLUMNS)
+    merged = upsert_if_newer(stored, with_eur_columns(best).select(*[c for c in FACT_ORDER_COLUMNS if c != "loaded_at"]), "order_id", "updated_at", None)
+    fixed = lambda df, cols: sorted((tuple(r[c] for c in cols if c not in ("loaded_at", "updated_at")) for r in df.collect()), key=repr)
+    assert fixed(jobs.stream_order_cdc_merge_job(spark, base), FACT_ORDER_COLUMNS) == fixed(merged, FACT_ORDER_COLUMNS)
+    assert fixed(jobs.stream_daily_sales_live_job(spark, base), DAILY_COLUMNS) == fixed(daily_sales_metrics(merged, None), DAILY_COLUMNS)
+    columns = ["customer_id", "signup_ts", "country", "email", "is_active"]
+    assert (fixed(jobs.stream_customer_upserts_job(spark, base), columns) == fixed(warehouse.load_customers_job(spark, base), columns))

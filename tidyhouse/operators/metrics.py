@@ -22,6 +22,18 @@ def _is(status: str) -> Column:
     return F.col("status") == F.lit(status)
 
 
+def with_ratios(totals: DataFrame, total_type: str = TOTAL) -> DataFrame:
+    """Add the average order value and the refund rate to the totals of each group."""
+    return (
+        totals.withColumn("avg_order_value_eur",
+                          F.round(F.try_divide(F.col("net_revenue_eur"), F.col("paid_orders").cast("decimal(20,0)")), 2)
+                          .cast(total_type))
+        .withColumn("refund_rate",
+                    F.round(F.col("__refunded").cast("decimal(20,0)") / F.col("__orders").cast("decimal(20,0)"), 4)
+                    .cast(RATE))
+    )
+
+
 def sales_metrics(orders: DataFrame, group_cols: Sequence[Column | str], run_ts=None,
                   total_type: str = TOTAL) -> DataFrame:
     """paid_orders, unique_buyers, gross/net revenue, average net order value and refund rate.
@@ -40,15 +52,7 @@ def sales_metrics(orders: DataFrame, group_cols: Sequence[Column | str], run_ts=
         F.count_if(_is(REFUNDED)).alias("__refunded"),
         F.count(F.lit(1)).alias("__orders"),
     )
-    out = (
-        out.withColumn("avg_order_value_eur",
-                       F.round(F.try_divide(F.col("net_revenue_eur"), F.col("paid_orders").cast("decimal(20,0)")), 2)
-                       .cast(total_type))
-        .withColumn("refund_rate",
-                    F.round(F.col("__refunded").cast("decimal(20,0)") / F.col("__orders").cast("decimal(20,0)"), 4)
-                    .cast(RATE))
-    )
-    return out.withColumn("updated_at", F.lit(run_ts).cast("timestamp"))
+    return with_ratios(out, total_type).withColumn("updated_at", F.lit(run_ts).cast("timestamp"))
 
 
 DAILY_COLUMNS = ("dt", "paid_orders", "unique_buyers", "gross_revenue_eur", "net_revenue_eur",

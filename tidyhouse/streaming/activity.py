@@ -14,7 +14,6 @@ import bisect
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +23,12 @@ from tidyhouse.operators.dedup import keep_last
 from tidyhouse.operators.rules import REASON, failed, passed, tag_rejects
 from tidyhouse.plans import cleaning as C
 from tidyhouse.session import new_run_dir, use_utc
-from tidyhouse.sources.schemas import FCT_EVENT, FEED_COLUMNS, LANDING_TABLES
+from tidyhouse.sources.schemas import FEED_COLUMNS, LANDING_TABLES
 from tidyhouse.sources.sinks import write_table
 from tidyhouse.sources.tables import read_warehouse, table_path
-from tidyhouse.streaming.jobs import read_landing_stream
-from tidyhouse.streaming.state import path_exists
+from tidyhouse.streaming.jobs import overwritten, read_landing_stream
+from tidyhouse.streaming.state import logged
 
-KEYED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHECKOUT, PURCHASE = "checkout_started", "purchase"
 
 #: Instants are microseconds since 1970. ``change`` numbers what happened to an event; ``holds`` is false for what it no longer is.
@@ -215,27 +213,6 @@ def customer_sessions(changes: DataFrame, gap: int) -> DataFrame:
     return parts.groupBy("customer_id").transformWithState(CustomerSessions(gap), SESSION, "Append", "None")
 
 
-@contextmanager
-def _keyed_state(spark: SparkSession):
-    """Streams with several states for a key need a store of this kind; other streams keep theirs."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, KEYED_STATE)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
-def _logged(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
-    """Append what the stream gives to a log until it has caught up, and return the whole log."""
-    path = f"{state_dir}/log"
-    with _keyed_state(spark):
-        (stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{state_dir}/_checkpoint")
-         .outputMode("append").trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema(stream.schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], stream.schema)
-
-
 def _landed_events(spark: SparkSession, base_dir: str, source_path: str | None, max_files_per_trigger: int | None) -> DataFrame:
     use_utc(spark)
     return read_landing_stream(spark, source_path or table_path(base_dir, LANDING_TABLES["events"]), "events", max_files_per_trigger)
@@ -249,14 +226,12 @@ def stream_events_to_fct_event_job(spark: SparkSession, base_dir: str, source_pa
     up, the log is merged into the stored fact, and the quarantine is written beside it.
     """
     state_dir = state_dir or new_run_dir(spark, "stream_events_to_fct_event")
-    log = _logged(spark, event_changes(_landed_events(spark, base_dir, source_path, max_files_per_trigger)), state_dir)
+    log = logged(spark, event_changes(_landed_events(spark, base_dir, source_path, max_files_per_trigger)), state_dir)
     values = ["event_id", "customer_id", F.timestamp_micros("at").alias("event_ts"), "event_type", "order_id", "source"]
     run = uuid.uuid4().hex
     write_table(log.filter(failed()).select("file_id", "line_no", *values, REASON), f"{state_dir}/quarantine/{run}")
     events = keep_last(log.filter(passed()), ["event_id"], ("change", "holds")).select(*values, F.timestamp_micros("since").alias("since"))
-    stored = read_warehouse(spark, base_dir, "wh_event")
-    incoming = events.join(stored.select("event_id", "loaded_at"), "event_id", "left").withColumn("loaded_at", F.coalesce("loaded_at", "since"))
-    merged = stored.join(events, "event_id", "left_anti").select(*FCT_EVENT.names).unionByName(incoming.select(*FCT_EVENT.names))
+    merged = overwritten(read_warehouse(spark, base_dir, "wh_event"), events, "event_id")
     return write_table(merged, f"{state_dir}/fct_event/{run}")
 
 
@@ -267,7 +242,7 @@ def stream_hourly_event_counts_job(spark: SparkSession, base_dir: str, source_pa
     The log tells where events appeared and where a replaced event left its old hour; counts are its sums.
     """
     lines = _landed_events(spark, base_dir, source_path, max_files_per_trigger)
-    log = _logged(spark, event_changes(lines), state_dir or new_run_dir(spark, "stream_hourly_event_counts"))
+    log = logged(spark, event_changes(lines), state_dir or new_run_dir(spark, "stream_hourly_event_counts"))
     start = F.date_trunc("hour", F.timestamp_micros("at")).alias("window_start")
     counts = log.filter(passed()).groupBy(start, "event_type").agg(F.sum(F.when(F.col("holds"), 1).otherwise(-1)).alias("events"))
     return counts.filter("events > 0").select(
@@ -282,7 +257,7 @@ def stream_checkout_outcomes_job(spark: SparkSession, base_dir: str, window_hour
     events overturn.
     """
     lines = _landed_events(spark, base_dir, source_path, max_files_per_trigger)
-    log = _logged(spark, checkout_outcomes(event_changes(lines), window_hours * 3_600_000_000),
+    log = logged(spark, checkout_outcomes(event_changes(lines), window_hours * 3_600_000_000),
                   state_dir or new_run_dir(spark, "stream_checkout_outcomes"))
     return keep_last(log, ["event_id"], ("change", "holds", "revision")).filter("holds").select(
         "event_id", "customer_id", F.timestamp_micros("at").alias("event_ts"), F.timestamp_micros("purchased_at").alias("purchased_at"))
@@ -295,7 +270,7 @@ def stream_customer_sessions_job(spark: SparkSession, base_dir: str, gap_minutes
     Every micro-batch writes the sessions that it starts, lengthens, joins, splits or removes.
     """
     lines = _landed_events(spark, base_dir, source_path, max_files_per_trigger)
-    log = _logged(spark, customer_sessions(event_changes(lines), gap_minutes * 60_000_000),
+    log = logged(spark, customer_sessions(event_changes(lines), gap_minutes * 60_000_000),
                   state_dir or new_run_dir(spark, "stream_customer_sessions"))
     return keep_last(log, ["customer_id", "first"], ("revision", "holds")).filter("holds").select(
         "customer_id", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"), "events", "purchases")

@@ -1,14 +1,11 @@
-"""Streaming versions of the loads: landing lines arrive as a file stream and are merged per
-micro-batch with the same cleaning rules and merge rules as the batch jobs.
+"""The customer and order loads as streams, the live sales mart, and quarantines of streamed lines.
 
-Each job reads a landing table with ``readStream`` (declared schema, file order), processes every
-micro-batch in ``foreachBatch`` and keeps its tables as logged changes in the shared folder. The
-stream checkpoint records which files each batch covered, so a stopped job restarted with the same
-``state_dir`` continues where it stopped, and a replayed batch rewrites its own changes.
+Landing lines arrive as a file stream and pass the same rules as in the batch jobs. Customers, orders and days of the
+mart are states that Spark keeps by key: a micro-batch touches only its own keys and logs what it changes. Once the
+stream has caught up, the newest changes are laid over the stored table. The checkpoint covers source, states and log, so
+a stopped job started again with the same ``state_dir`` goes on where it stopped.
 
-Lines inside a micro-batch are ordered by their landing position; across micro-batches the stream
-delivers files in order. Merged rows remember the position of the line they came from, so a line
-never overrides a later one, whatever the batch boundaries.
+Every state remembers which line it came from, so results don't depend on where micro-batches begin.
 """
 
 from __future__ import annotations
@@ -16,30 +13,28 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import os
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tidyhouse.functions.money import with_eur_columns
+from tidyhouse.functions.money import MONEY, with_eur_columns
 from tidyhouse.functions.parse import utc_day
-from tidyhouse.operators.dedup import distinct_lines, keep_first, keep_last
-from tidyhouse.operators.metrics import daily_sales_metrics
+from tidyhouse.operators.dedup import distinct_lines, keep_last
+from tidyhouse.operators.metrics import PAID, REFUNDED, TOTAL, with_ratios
 from tidyhouse.operators.rules import REASON, failed, passed, tag_rejects
 from tidyhouse.plans import cleaning as C
 from tidyhouse.plans.warehouse import FACT_ORDER_COLUMNS, MART_COLUMNS
 from tidyhouse.session import new_run_dir, use_utc
-from tidyhouse.sources.schemas import DIM_CUSTOMER, FCT_ORDER, LANDING_SCHEMAS, LANDING_TABLES, MART_DAILY_SALES
+from tidyhouse.sources.schemas import DIM_CUSTOMER, LANDING_SCHEMAS, LANDING_TABLES
+from tidyhouse.sources.sinks import write_table
 from tidyhouse.sources.tables import read_feed_files, read_landing, read_warehouse, table_path
-from tidyhouse.streaming.state import BatchLog, KeyedTable, VersionedTable
-
-POSITION_FIELDS = [T.StructField("_file_id", T.LongType()), T.StructField("_line_no", T.IntegerType())]
-
-
-def _with_position(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + POSITION_FIELDS)
+from tidyhouse.streaming.state import BatchLog, logged
 
 
 def stream_source_path(path: str) -> str:
@@ -67,36 +62,41 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def newer_position(line_file, line_no, stored_file, stored_line):
-    """The line comes after the stored row's line in file order (a stored row without a
-    position predates the feed)."""
-    return (stored_file.isNull() | (line_file > stored_file)
-            | ((line_file == stored_file) & (line_no > stored_line)))
-
+def overwritten(stored: DataFrame, newest: DataFrame, key: str) -> DataFrame:
+    """``stored`` with the rows of ``newest`` in place of its own. A key keeps its ``loaded_at``; a new one gets ``since``."""
+    incoming = newest.join(stored.select(key, "loaded_at"), key, "left").withColumn("loaded_at", F.coalesce("loaded_at", "since"))
+    return stored.join(newest, key, "left_anti").select(*stored.columns).unionByName(incoming.select(*stored.columns))
 
-def with_unknown_position(stored: DataFrame) -> DataFrame:
-    return stored.select("*", F.lit(None).cast("bigint").alias("_file_id"), F.lit(None).cast("int").alias("_line_no"))
 
-
-def overwriting_rows(stored: DataFrame, incoming: DataFrame, key: str, columns: list[str], run_ts) -> DataFrame:
-    """The incoming rows (with ``file_id``/``line_no``) that come later in file order than the stored
-    row of their key. A key keeps its ``loaded_at``; new keys get ``run_ts``."""
-    old = stored.select(key, F.col("loaded_at").alias("__loaded"), F.col("_file_id").alias("__f"),
-                        F.col("_line_no").alias("__l"), F.lit(True).alias("__stored"))
-    taken = incoming.join(old, key, "left").filter(
-        F.col("__stored").isNull() | newer_position(F.col("file_id"), F.col("line_no"), F.col("__f"), F.col("__l")))
-    return taken.select(
-        *[c for c in columns if c != "loaded_at"],
-        F.coalesce(F.col("__loaded"), F.lit(run_ts).cast("timestamp")).alias("loaded_at"),
-        F.col("file_id").alias("_file_id"), F.col("line_no").alias("_line_no"))
+def _state_key(id_column: str) -> Column:
+    """Valid lines meet by id, while every invalid line has a state of its own, which makes its copies known."""
+    line = F.concat(F.lit("line "), "file_id", F.lit(":"), "line_no")
+    return F.when(passed(), F.concat(F.lit("id "), F.col(id_column).cast("string"))).otherwise(line)
 
 
 # ----------------------------------------------------------------------------------------------
 # customers
 
-CUSTOMER_REJECTS = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
-                                + [f for f in DIM_CUSTOMER.fields if f.name != "loaded_at"]
-                                + [T.StructField(REASON, T.StringType())])
+CUSTOMER_LINE = ("file_id long, line_no int, customer_id long, signup_at long, country string, email string, is_active boolean, "
+                 "reject_reason string, since long")
+
+
+class LastLine(StatefulProcessor):
+    """Per customer: the place of the last line in file order. A later line is told; so is an invalid one, once."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "file_id long, line_no int, since long")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        place = lambda r: (r.file_id, r.line_no)
+        line, held = max(rows, key=place), self.last.get()
+        if held is None or place(line) > (held[0], held[1]):
+            since = held[2] if held else time.time_ns() // 1000
+            self.last.update((*place(line), since))
+            yield Row(**{k: v for k, v in line.asDict().items() if k != "key"}, since=since)
+
+    def close(self) -> None:
+        pass
 
 
 def _quarantine(log: BatchLog, rejects: DataFrame, batch_id: int) -> None:
@@ -110,19 +110,15 @@ def stream_customer_upserts_job(spark: SparkSession, base_dir: str, source_path:
     use_utc(spark)
     state_dir = state_dir or new_run_dir(spark, "stream_customer_upserts")
     source_path = source_path or table_path(base_dir, LANDING_TABLES["customers"])
-    dim = KeyedTable(spark, f"{state_dir}/dim_customer", _with_position(DIM_CUSTOMER), "customer_id",
-                     lambda: with_unknown_position(read_warehouse(spark, base_dir, "wh_customer")))
-    rejects = BatchLog(spark, f"{state_dir}/quarantine", CUSTOMER_REJECTS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = C.tag_customers(batch)
-        _quarantine(rejects, tagged.filter(failed()), batch_id)
-        last = keep_last(tagged.filter(passed()), ["customer_id"])
-        dim.write(overwriting_rows(dim.before(batch_id, last), last, "customer_id", DIM_CUSTOMER.names, _now()), batch_id)
-
-    run_until_caught_up(read_landing_stream(spark, source_path, "customers", max_files_per_trigger), handle,
-                        f"{state_dir}/_checkpoint")
-    return dim.latest().select(*DIM_CUSTOMER.names)
+    tagged = C.tag_customers(read_landing_stream(spark, source_path, "customers", max_files_per_trigger))
+    lines = tagged.select(_state_key("customer_id").alias("key"), "file_id", "line_no", "customer_id", F.unix_micros("signup_ts").alias("signup_at"),
+                          "country", "email", "is_active", REASON)
+    log = logged(spark, lines.groupBy("key").transformWithState(LastLine(), CUSTOMER_LINE, "Append", "None"), state_dir)
+    log = log.withColumns({"signup_ts": F.timestamp_micros("signup_at"), "since": F.timestamp_micros("since")}).drop("signup_at")
+    run = uuid.uuid4().hex
+    write_table(log.filter(failed()).drop("since"), f"{state_dir}/quarantine/{run}")
+    dim = overwritten(read_warehouse(spark, base_dir, "wh_customer"), keep_last(log.filter(passed()), ["customer_id"]), "customer_id")
+    return write_table(dim.select(*DIM_CUSTOMER.names), f"{state_dir}/dim_customer/{run}")
 
 
 # ----------------------------------------------------------------------------------------------
@@ -151,70 +147,173 @@ def _stream_parents(spark: SparkSession, base_dir: str, state_dir: str) -> Calla
 
 
 def _tagged_order_lines(batch: DataFrame, parents: DataFrame) -> DataFrame:
-    """Each line of a micro-batch, judged alone."""
-    lines = C.with_parent_flag(C.order_values(distinct_lines(batch)), parents)
+    """Each line, judged alone; retry copies stay."""
+    lines = C.with_parent_flag(C.order_values(batch), parents)
     return tag_rejects(lines, C.order_rules(F.col("__has_parent"))).drop("__has_parent")
 
 
-def _order_stream(spark: SparkSession, base_dir: str, source_path: str | None, state_dir: str,
-                  max_files_per_trigger: int | None, keep_mart: bool) -> tuple[KeyedTable, VersionedTable | None]:
-    use_utc(spark)
-    source_path = source_path or table_path(base_dir, LANDING_TABLES["orders"])
-    parents = _stream_parents(spark, base_dir, state_dir)
-    facts = KeyedTable(spark, f"{state_dir}/fct_order", _with_position(FCT_ORDER), "order_id",
-                       lambda: with_unknown_position(read_warehouse(spark, base_dir, "wh_order")))
-    mart = None
-    if keep_mart:
-        mart = VersionedTable(spark, f"{state_dir}/mart_daily_sales", MART_DAILY_SALES,
-                              lambda: daily_sales_metrics(read_warehouse(spark, base_dir, "wh_order"), _now()))
-    rejects = BatchLog(spark, f"{state_dir}/quarantine", ORDER_REJECTS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        run_ts = _now()
-        tagged = _tagged_order_lines(batch, parents())
-        _quarantine(rejects, tagged.filter(failed()).select(*ORDER_REJECTS.names), batch_id)
-        # The first line, in file order, holding the greatest valid version of each order.
-        best = keep_first(tagged.filter(passed()).withColumn("__neg", -F.unix_micros("updated_at")),
-                          ["order_id"], position=("__neg", "file_id", "line_no"))
-        stored = facts.before(batch_id, best).select(
-            "order_id", F.col("updated_at").alias("__v"), F.col("_file_id").alias("__f"), F.col("_line_no").alias("__l"),
-            F.lit(True).alias("__stored"), utc_day("created_at").alias("__old_dt"))
-        # Of lines with the same version, the first in file order counts, whichever batch brings it.
-        earlier = newer_position(F.col("__f"), F.col("__l"), F.col("file_id"), F.col("line_no"))
-        taken = with_eur_columns(best).join(stored, "order_id", "left").filter(
-            F.col("__stored").isNull() | (F.col("updated_at") > F.col("__v"))
-            | ((F.col("updated_at") == F.col("__v")) & F.col("__f").isNotNull() & earlier))
-        facts.write(taken.select(*[c for c in FACT_ORDER_COLUMNS if c != "loaded_at"], F.lit(run_ts).cast("timestamp").alias("loaded_at"),
-                                 F.col("file_id").alias("_file_id"), F.col("line_no").alias("_line_no")), batch_id)
-        if mart is not None:
-            # A list of calendar days, which every later scan can filter by.
-            days = [r.dt for r in taken.select(F.explode(F.array(utc_day("created_at"), "__old_dt")).alias("dt"))
-                    .filter(F.col("dt").isNotNull()).distinct().collect()]
-            of_days = lambda orders: orders.filter(utc_day("created_at").isin(days))
-            orders = of_days(facts.before(batch_id + 1, of_days(facts.written_before(batch_id + 1))))
-            rebuilt = daily_sales_metrics(orders, run_ts)
-            kept = mart.before(batch_id).filter(~F.col("dt").isin(days))
-            mart.write(kept.select(*MART_COLUMNS).unionByName(rebuilt.select(*MART_COLUMNS)), batch_id)
+#: What happened to an order: ``holds`` is false for what it no longer is. Instants are microseconds since 1970, money in EUR is cents.
+ORDER_STATE = ("revision long, customer_id long, created long, updated long, status string, amount_cents long, discount_cents long, "
+               "net_cents long, file_id long, line_no int")
+STATE_NAMES = tuple(field.split()[0] for field in ORDER_STATE.split(", "))
+ORDER_CHANGE = f"{ORDER_STATE}, order_id long, holds boolean, amount double, discount double, currency string, reject_reason string, since long"
+DAY = "floor(created / 86400000000)"
+#: What a buyer's orders add to a day, and a day's totals after a change.
+DAY_CHANGE = "day long, orders long, refunded long, paid long, buyers long, gross long, net long"
+DAY_TOTALS = f"{DAY_CHANGE}, revision long, since long"
+TOTALS = ("orders", "refunded", "paid", "buyers", "gross", "net")
+
+
+class OrderVersions(StatefulProcessor):
+    """Per order: the first line, in file order, of the greatest valid version, if that beats the stored order."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.order = handle.getValueState("order", ORDER_STATE)
+
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        self.order.update(tuple(initialState[name] for name in STATE_NAMES))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        line = min(rows, key=lambda r: (-(r.updated or 0), r.file_id, r.line_no))
+        held = self.order.get()
+        held = held and Row(*STATE_NAMES)(*held)
+        if held is None:
+            taken = True
+        elif held.updated is None or line.updated is None:
+            taken = False  # a stored order without a version stays, and an invalid line is told once
+        else:
+            # Of lines with the same version the first in file order counts, whichever batch brings it.
+            earlier = held.file_id is not None and (line.file_id, line.line_no) < (held.file_id, held.line_no)
+            taken = line.updated > held.updated or (line.updated == held.updated and earlier)
+        if not taken or (held and line.reject_reason):
+            return
+        since = time.time_ns() // 1000
+        revision = held.revision + 1 if held else 1
+        if held:
+            yield Row(**{**held.asDict(), "revision": revision}, order_id=line.order_id, holds=False, amount=None, discount=None, currency=None,
+                      reject_reason=None, since=since)
+        yield Row(**{k: v for k, v in line.asDict().items() if k != "key"}, revision=revision, holds=True, since=since)
+        self.order.update((revision, *(line[name] for name in STATE_NAMES[1:])))
+
+    def close(self) -> None:
+        pass
+
+
+class DayBuyers(StatefulProcessor):
+    """Per day and customer: the number of paid orders. Tells what changed orders add to the day's totals."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.paid = handle.getValueState("paid", "paid long")
+
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        self.paid.update((initialState.paid,))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        before = (self.paid.get() or (0,))[0]
+        orders = refunded = paid = gross = net = 0
+        for r in rows:
+            n = 1 if r.holds else -1
+            orders += n
+            refunded += n * (r.status == REFUNDED)
+            if r.status == PAID:
+                paid, gross, net = paid + n, gross + n * (r.amount_cents or 0), net + n * (r.net_cents or 0)
+        self.paid.update((before + paid,))
+        buyers = 0 if key[1] is None else (before + paid > 0) - (before > 0)
+        yield Row(day=key[0], orders=orders, refunded=refunded, paid=paid, buyers=buyers, gross=gross, net=net)
+
+    def close(self) -> None:
+        pass
+
+
+class SalesDays(StatefulProcessor):
+    """Per day: the totals of its orders, told after every change."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getValueState("totals", DAY_TOTALS)
+
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        self.totals.update((key[0], *(initialState[name] for name in TOTALS), 0, 0))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        held = self.totals.get() or (key[0], *(0 for _ in TOTALS), 0, 0)
+        totals = list(held[1:7])
+        for r in rows:
+            totals = [t + r[name] for t, name in zip(totals, TOTALS)]
+        now = (key[0], *totals, held[7] + 1, time.time_ns() // 1000)
+        self.totals.update(now)
+        yield Row("day", *TOTALS, "revision", "since")(*now)
+
+    def close(self) -> None:
+        pass
+
+
+def _in_cents(orders: DataFrame) -> DataFrame:
+    return orders.withColumns({f"{name}_cents": (F.col(f"{column}_eur") * 100).cast("bigint")
+                               for name, column in (("amount", "amount"), ("discount", "discount"), ("net", "net_amount"))}
+                              | {"created": F.unix_micros("created_at"), "updated": F.unix_micros("updated_at")})
+
+
+def _in_eur(cents: str, money: str) -> Column:
+    return (F.col(cents).cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast(money)
+
+
+def _order_changes(spark: SparkSession, base_dir: str, source_path: str | None, state_dir: str,
+                   max_files_per_trigger: int | None) -> tuple[DataFrame, DataFrame]:
+    """ORDER_CHANGE rows of the order feed, and the stored orders that its states start with.
 
-    run_until_caught_up(read_landing_stream(spark, source_path, "orders", max_files_per_trigger), handle,
-                        f"{state_dir}/_checkpoint")
-    return facts, mart
+    Customers count if they landed before the start; an order that came with a later one is quarantined as an orphan.
+    """
+    use_utc(spark)
+    lines = read_landing_stream(spark, source_path or table_path(base_dir, LANDING_TABLES["orders"]), "orders", max_files_per_trigger)
+    tagged = _in_cents(with_eur_columns(_tagged_order_lines(lines, _stream_parents(spark, base_dir, state_dir)())))
+    stored = _in_cents(read_warehouse(spark, base_dir, "wh_order")).withColumns({
+        "revision": F.lit(0).cast("bigint"), "file_id": F.lit(None).cast("bigint"), "line_no": F.lit(None).cast("int")})
+    first = stored.select(F.concat(F.lit("id "), F.col("order_id").cast("string")).alias("key"), *STATE_NAMES)
+    changes = (tagged.select(_state_key("order_id").alias("key"), "order_id", *STATE_NAMES[1:], "amount", "discount", "currency", REASON)
+               .groupBy("key").transformWithState(OrderVersions(), ORDER_CHANGE, "Append", "None", first.groupBy("key")))
+    return changes, stored
 
 
 def stream_order_cdc_merge_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
                                state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply the order change feed line by line to the order fact, strictly newer versions only."""
     state_dir = state_dir or new_run_dir(spark, "stream_order_cdc_merge")
-    facts, _ = _order_stream(spark, base_dir, source_path, state_dir, max_files_per_trigger, keep_mart=False)
-    return facts.latest().select(*FACT_ORDER_COLUMNS)
+    changes, stored = _order_changes(spark, base_dir, source_path, state_dir, max_files_per_trigger)
+    log = logged(spark, changes, state_dir).withColumns({"created_at": F.timestamp_micros("created"), "updated_at": F.timestamp_micros("updated")})
+    run = uuid.uuid4().hex
+    write_table(log.filter(failed()).select(*ORDER_REJECTS.names), f"{state_dir}/quarantine/{run}")
+    money = {f"{column}_eur": _in_eur(f"{name}_cents", MONEY) for name, column in (("amount", "amount"), ("discount", "discount"), ("net", "net_amount"))}
+    newest = (keep_last(log.filter(passed() & F.col("holds")), ["order_id"], ("revision",))
+              .withColumns({**money, "loaded_at": F.timestamp_micros("since")}).select(*FACT_ORDER_COLUMNS))
+    merged = stored.join(newest, "order_id", "left_anti").select(*FACT_ORDER_COLUMNS).unionByName(newest)
+    return write_table(merged, f"{state_dir}/fct_order/{run}")
 
 
 def stream_daily_sales_live_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
                                 state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the daily sales mart current while the order change feed streams into the fact."""
+    """Keep the daily sales mart current while the order change feed streams in.
+
+    A changed order leaves its old day and joins its new one. Every micro-batch logs the new totals of the days
+    that it touches; a day without orders left has no row.
+    """
     state_dir = state_dir or new_run_dir(spark, "stream_daily_sales_live")
-    _, mart = _order_stream(spark, base_dir, source_path, state_dir, max_files_per_trigger, keep_mart=True)
-    return mart.latest()
+    changes, stored = _order_changes(spark, base_dir, source_path, state_dir, max_files_per_trigger)
+    dated, paid = stored.withColumn("day", F.expr(DAY)).filter("day is not null"), F.col("status") == PAID
+    buyers = dated.filter(paid).groupBy("day", "customer_id").agg(F.count(F.lit(1)).alias("paid"))
+    days = dated.groupBy("day").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("status") == REFUNDED).alias("refunded"), F.count_if(paid).alias("paid"),
+        F.count_distinct(F.when(paid, F.col("customer_id"))).alias("buyers"),
+        *(F.coalesce(F.sum(F.when(paid, F.col(cents))), F.lit(0)).alias(name) for name, cents in (("gross", "amount_cents"), ("net", "net_cents"))))
+    added = (changes.filter(passed()).withColumn("day", F.expr(DAY)).filter("day is not null").groupBy("day", "customer_id")
+             .transformWithState(DayBuyers(), DAY_CHANGE, "Append", "None", buyers.groupBy("day", "customer_id")))
+    log = logged(spark, added.groupBy("day").transformWithState(SalesDays(), DAY_TOTALS, "Append", "None", days.groupBy("day")), state_dir)
+    never = days.select("day", *TOTALS, F.lit(-1).cast("bigint").alias("revision"), F.lit(None).cast("bigint").alias("since"))
+    newest = keep_last(log.unionByName(never), ["day"], ("revision",)).filter("orders > 0")
+    mart = with_ratios(newest.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("dt"), F.col("paid").alias("paid_orders"), F.col("buyers").alias("unique_buyers"),
+        _in_eur("gross", TOTAL).alias("gross_revenue_eur"), _in_eur("net", TOTAL).alias("net_revenue_eur"), F.col("refunded").alias("__refunded"),
+        F.col("orders").alias("__orders"), F.coalesce(F.timestamp_micros("since"), F.lit(_now())).alias("updated_at")))
+    return write_table(mart.select(*MART_COLUMNS), f"{state_dir}/mart_daily_sales/{uuid.uuid4().hex}")
 
 
 QUARANTINE_REPORT = T.StructType([T.StructField(REASON, T.StringType()), T.StructField("quarantined_lines", T.LongType())])

@@ -1,25 +1,21 @@
-"""State kept between micro-batches of ``foreachBatch`` streams, as files in the shared folder.
+"""What streams keep between micro-batches, in the shared folder.
 
-* ``VersionedTable`` is a snapshot table: micro-batch ``n`` reads the newest version older than
-  ``n`` and writes version ``n``. A batch replayed after a failure rewrites the same version from
-  the same inputs, so replays are idempotent and a restart neither skips nor repeats a batch.
-* ``BatchLog`` is an append-only table with one folder per micro-batch (quarantines, seen keys).
-* ``KeyedTable`` holds one row per key, as a log of what each micro-batch changed.
+* ``logged`` runs a stream whose state Spark keeps by key, and appends what it gives to a log.
+* ``BatchLog`` is an append-only table of ``foreachBatch`` streams, with one folder per micro-batch. A batch
+  replayed after a failure writes its own folder again.
 
-Together with the stream's checkpoint (which records the offsets of each batch) this gives
-exactly-once results on a file sink.
+Spark's checkpoint records which files each batch covered, so a restart neither skips nor repeats lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyhouse.operators.dedup import keep_last
-
+KEYED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -46,32 +42,6 @@ def committed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(out)
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 initial: Callable[[], DataFrame]):
-        self.spark, self.path, self.schema, self._initial = spark, path.rstrip("/"), schema, initial
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v={version}"
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The newest committed version older than ``batch_id``, or the initial table."""
-        older = [v for v in committed_ids(self.spark, self.path, "v=") if v < batch_id]
-        if not older:
-            return self._initial()
-        return self.spark.read.schema(self.schema).parquet(self._version_path(older[-1]))
-
-    def latest(self) -> DataFrame:
-        versions = committed_ids(self.spark, self.path, "v=")
-        if not versions:
-            return self._initial()
-        return self.spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
-
-    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        df.select(*self.schema.names).write.mode("overwrite").parquet(self._version_path(batch_id))
-        return self.spark.read.schema(self.schema).parquet(self._version_path(batch_id))
-
-
 class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
@@ -109,41 +79,22 @@ class BatchLog:
         df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
 
-class KeyedTable:
-    """The newest row of each key: a first state, and the rows that each micro-batch wrote over it.
-
-    A micro-batch looks up only its own keys, which are the small side of the join, and writes only
-    what it changes. After every ``snapshot_every`` batches the whole table is written once, so that a
-    lookup never reads more than so many batches beside it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str,
-                 initial: Callable[[], DataFrame], snapshot_every: int = 100):
-        self.schema, self.key, self._initial, self.snapshot_every = schema, key, initial, snapshot_every
-        self.changes = BatchLog(spark, f"{path}/changes", T.StructType([*schema.fields, T.StructField("_batch", T.LongType())]))
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-
-    def written_before(self, batch_id: int) -> DataFrame:
-        """Every row that held since the last snapshot, with the batch that wrote it."""
-        last = max((b for b in committed_ids(self.snapshots.spark, self.snapshots.path, "batch=") if b < batch_id), default=-1)
-        start = self._initial() if last < 0 else self.snapshots.of(last)
-        return (start.select(*self.schema.names, F.lit(-1).cast("bigint").alias("_batch"))
-                .unionByName(self.changes.between(last + 1, batch_id - 1)))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return keep_last(rows, [self.key], ("_batch",)).select(*self.schema.names)
-
-    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The rows of ``keys`` as they were before the batch."""
-        return self._newest(self.written_before(batch_id).join(keys.select(self.key), self.key, "left_semi"))
-
-    def latest(self) -> DataFrame:
-        done = committed_ids(self.changes.spark, self.changes.path, "batch=")
-        return self._newest(self.written_before(done[-1] + 1 if done else 0))
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Log the rows that the batch changes, and return them as written."""
-        self.changes.write(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self.snapshots.write(self._newest(self.written_before(batch_id + 1)), batch_id)
-        return self.changes.of(batch_id).select(*self.schema.names)
+@contextmanager
+def _keyed_state(spark: SparkSession):
+    """Streams with several states for a key need a store of this kind; other streams keep theirs."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, KEYED_STATE)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def logged(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
+    """Append what the stream gives to a log until it has caught up, and return the whole log."""
+    path = f"{state_dir}/log"
+    with _keyed_state(spark):
+        (stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{state_dir}/_checkpoint")
+         .outputMode("append").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(stream.schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], stream.schema)
