@@ -55,14 +55,15 @@ def windows(words, size=10):
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if len(words) > size else {tuple(words)} - {()}
 
 
-def test_contamination_equals_a_search_for_every_window(spark):
+@pytest.mark.parametrize("block_words", [100_000, 12])  # one pass, and several
+def test_contamination_equals_a_search_for_every_window(spark, block_words):
     chance = random.Random(5)
     letters = ["a", "b", "É", "9"]
     items = [(i, " ".join(chance.choices(letters, k=k))) for i, k in enumerate([3, 9, 10, 11, 12, 14, 30, 40, 5, 0])] + [(11, None), (2, "a b a b")]
     texts = [None, "", "...", items[6][1].upper(), items[0][1]] + ["-".join(chance.choices(letters, k=chance.randrange(200))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    for r in contamination(docs, bench).collect():
+    for r in contamination(docs, bench, block_words=block_words).collect():
         words, hit, found = alphanumeric_words(texts[r.doc_id]), set(), set()
         for item, text in items:
             for w in windows(alphanumeric_words(text)):
@@ -73,13 +74,15 @@ def test_contamination_equals_a_search_for_every_window(spark):
         assert (r.n_words, r.n_hit, r["items"]) == (len(words), len(hit), sorted(found))
 
 
-def test_passages_are_cut_and_mostly_copied_texts_dropped(spark):
+@pytest.mark.parametrize("block_words", [100_000, 10])
+def test_passages_are_cut_and_mostly_copied_texts_dropped(spark, block_words):
     passage = "one two three four five six seven eight nine ten eleven"
     filler = " ".join(f"x{i}" for i in range(30))
     hidden = f"{filler} one two three four five {passage} six seven eight nine ten {filler}"  # a cut that forms a new window
     docs = spark.createDataFrame([(1, f"{filler}, {passage.upper()}. End", "k"), (2, passage, "k"), (3, None, "k"), (4, "Clean,  text ", None), (5, hidden, "k")],
                                  "doc_id long, text string, cleaned string")
-    out = {r.doc_id: r for r in decontaminate(docs, spark.createDataFrame([(1, passage)], "item_id long, text string")).collect()}
+    items = [(1, passage)] + [(n, " ".join(f"item{n}word{i}" for i in range(20))) for n in range(2, 12)]
+    out = {r.doc_id: r for r in decontaminate(docs, spark.createDataFrame(items, "item_id long, text string"), block_words=block_words).collect()}
     assert out.keys() == {1, 3, 4, 5} and out[1].text == f"{filler}, . End" and out[3].text is None
     assert out[4].text == "Clean,  text " and out[4].cleaned is None and out[5].text == f"{filler} {filler}"
 

@@ -3,23 +3,33 @@
 A generalised suffix automaton of the items' words knows every run of consecutive item words. A text's
 words stream through it while it tracks the longest run that ends at each word; runs of at least the
 window length, and whole items shorter than a window, are hits.
+
+Tasks build the automata, one per block of the benchmark. Texts are searched in passes that hold a few blocks
+each, so memory doesn't grow with the benchmark; a benchmark of one pass needs no intermediate tables.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 import re
+from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tidyhouse.llm.common import alphanumeric_words, read_table
+from tidyhouse.llm.common import alphanumeric_words, read_table, saved, with_row_keys
 
 #: The words that alphanumeric_words finds, in a text whose letters still have their case.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WINDOW_WORDS = 10
-#: Item words per automaton; a larger benchmark is searched in several blocks.
+#: About so many item words go into an automaton (some 60 MB), and so many automata into a pass over the texts.
 BLOCK_WORDS = 100_000
+PASS_BLOCKS = 4
 
 
 class SuffixAutomaton:
@@ -145,20 +155,35 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return " ".join(part for part in (x.strip(" ") for x in [*kept, text[at:]]) if part)
 
 
-def benchmark_automata(items: DataFrame, id_column: str = "item_id", text_column: str = "text",
-                       window_words: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> list[SuffixAutomaton]:
-    """Automata of at most ``block_words`` item words each (one item is never split).
+def benchmark_blocks(items: DataFrame, window_words: int, block_words: int, id_column: str = "item_id",
+                     text_column: str = "text") -> DataFrame:
+    """A written table (block, automaton), each built by one task from about ``block_words`` item words.
 
-    The benchmark is the query set every text is searched for; it streams to the driver item by item.
+    A longer item is cut into pieces that overlap by a window less one word, so that no window is lost.
     """
-    blocks, size = [[]], 0
-    for item, text in items.select(F.col(id_column).cast("string"), F.col(text_column).cast("string")).toLocalIterator():
-        words = alphanumeric_words(text)
-        if size and size + len(words) > block_words:
-            blocks, size = [*blocks, []], 0
-        blocks[-1].append((item, words))
-        size += len(words)
-    return [SuffixAutomaton(block, window_words) for block in blocks]
+    step = block_words - window_words + 1
+    if step < 1:
+        raise ValueError("A block must hold a window")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(*(column.to_pylist() for column in batch.columns)):
+                words = alphanumeric_words(text)
+                starts = range(0, max(len(words) - window_words, 0) + 1, step) if words else ()
+                pieces = [words[at:at + block_words] for at in starts]
+                yield pa.RecordBatch.from_arrays([pa.array([item] * len(pieces), pa.string()), pa.array([b" ".join(p) for p in pieces], pa.binary()),
+                                                  pa.array([len(p) for p in pieces], pa.int64())], ["item", "words", "n_words"])
+
+    def build(block: pa.Table) -> pa.Table:
+        pieces = zip(block["item"].to_pylist(), block["words"].to_pylist())
+        automaton = SuffixAutomaton([(item, words.split()) for item, words in pieces], window_words)
+        return pa.table({"block": block["block"][:1], "automaton": pa.array([pickle.dumps(automaton)], pa.binary())})
+
+    texts = items.select(F.col(id_column).cast("string").alias("item"), F.col(text_column).cast("string").alias("text")).distinct()
+    pieces = saved(texts.mapInArrow(cut, "item string, words binary, n_words long"), "benchmark_pieces")
+    blocks = math.ceil((pieces.agg(F.sum("n_words")).first()[0] or 0) / block_words)
+    numbered = pieces.withColumn("block", F.pmod(F.xxhash64("item", "words"), F.lit(max(blocks, 1))))
+    return saved(numbered.groupBy("block").applyInArrow(build, "block long, automaton binary"), "benchmark_blocks")
 
 
 def _search_all(spark: SparkSession, automata: list[SuffixAutomaton]):
@@ -172,38 +197,89 @@ def _search_all(spark: SparkSession, automata: list[SuffixAutomaton]):
     return search
 
 
-def contamination(documents: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``id_column``, n_words, n_hit and items (ids found, sorted as text) for every row.
+def _passes(blocks: DataFrame) -> list[list[int]]:
+    numbers = sorted(r.block for r in blocks.select("block").collect())
+    return [numbers[at:at + PASS_BLOCKS] for at in range(0, len(numbers), PASS_BLOCKS)] or [[]]
+
+
+def _pass_search(blocks: DataFrame, numbers: list[int]):
+    held = blocks.where(F.col("block").isin(numbers)).select("automaton").toLocalIterator() if numbers else ()
+    return _search_all(blocks.sparkSession, [pickle.loads(row.automaton) for row in held])
+
+
+SPANS = T.ArrayType(T.StructType().add("start", T.LongType()).add("end", T.LongType()))
+HITS = T.StructType().add("n_words", T.LongType()).add("spans", SPANS).add("items", T.ArrayType(T.StringType()))
+
+
+def _as_structs(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+    return [{"start": start, "end": end} for start, end in spans]
+
+
+def _as_pairs(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
+    return [(s["start"], s["end"]) for s in spans]
 
-    Null and empty texts have no words and no hits; so has everything when the benchmark is empty. Items
-    with a null id mark words but are not listed; an id that several items share is listed once.
-    """
-    search = _search_all(documents.sparkSession, benchmark_automata(items, window_words=window_words))
 
-    @F.arrow_udf("struct<n_words: bigint, n_hit: bigint, items: array<string>>")
+def _hits(search, text: Column) -> Column:
+    @F.arrow_udf(HITS)
     def found(texts: pa.Array) -> pa.Array:
         rows = []
-        for text in texts:
-            words = alphanumeric_words(text.as_py())
+        for value in texts:
+            words = alphanumeric_words(value.as_py())
             spans, ids = search(words)
-            rows.append((len(words), sum(b - a for a, b in spans), sorted(x for x in ids if x is not None)))
-        n_words, n_hit, ids = zip(*rows) if rows else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
-                                           pa.array(ids, pa.list_(pa.string()))], ["n_words", "n_hit", "items"])
+            rows.append({"n_words": len(words), "spans": _as_structs(spans), "items": sorted(x for x in ids if x is not None)})
+        return pa.array(rows, to_arrow_type(HITS))
+    return found(text)
 
-    return documents.select(F.col(id_column), found(F.col(text_column)).alias("found")).select(id_column, "found.*")
+
+def _n_hit() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+
+
+@F.arrow_udf(returnType=SPANS)
+def _merged_spans(lists: pa.Array) -> pa.Array:
+    return pa.array([_as_structs(merged(_as_pairs(spans))) for spans in lists.to_pylist()], to_arrow_type(SPANS))
+
+
+def _hits_of_all_passes(rows: DataFrame, key: str, text_column: str, blocks: DataFrame) -> DataFrame:
+    """``key``, n_words, spans and items of every row; each pass writes what it finds, and the findings meet by key."""
+    found = [saved(rows.select(key, _hits(_pass_search(blocks, numbers), F.col(text_column)).alias("found")).select(key, "found.*"), "benchmark_hits")
+             for numbers in _passes(blocks)]
+    together = reduce(DataFrame.unionAll, found).groupBy(key).agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return together.withColumn("spans", _merged_spans("spans"))
+
+
+def contamination(documents: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                  window_words: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``id_column``, n_words, n_hit and items (ids found, sorted as text) for every row.
+
+    Null and empty texts have no words and no hits; so has everything when the benchmark is empty. Items
+    with a null id mark words but are not listed; an id that several items share is listed once.
+    """
+    blocks = benchmark_blocks(items, window_words, block_words)
+    passes = _passes(blocks)
+    if len(passes) == 1:
+        hits = documents.select(F.col(id_column), _hits(_pass_search(blocks, passes[0]), F.col(text_column)).alias("found")).select(id_column, "found.*")
+    else:
+        rows, key = with_row_keys(documents.select(id_column, text_column), "documents")
+        hits = rows.select(key, id_column).join(_hits_of_all_passes(rows, key, text_column, blocks), key)
+    return hits.select(id_column, "n_words", _n_hit().alias("n_hit"), "items")
 
 
 def decontaminate(documents: DataFrame, items: DataFrame, text_column: str = "text", max_coverage: float = 0.5,
-                  window_words: int = WINDOW_WORDS) -> DataFrame:
+                  window_words: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``documents`` with benchmark passages cut from ``text_column``, all other columns as they are.
 
     Cutting repeats until no window is left, since the parts around a cut can form one. A text of which
     more than ``max_coverage`` of the words are benchmark words is dropped whole. Texts without a hit,
     nulls among them, stay exactly as they were.
     """
-    search = _search_all(documents.sparkSession, benchmark_automata(items, window_words=window_words))
+    blocks = benchmark_blocks(items, window_words, block_words)
+    passes = _passes(blocks)
+    if len(passes) > 1:
+        return _decontaminated_in_rounds(documents, blocks, text_column, max_coverage)
+    search = _pass_search(blocks, passes[0])
 
     def cleaned(text: str | None) -> str | None:
         words = alphanumeric_words(text)
@@ -231,6 +307,27 @@ def decontaminate(documents: DataFrame, items: DataFrame, text_column: str = "te
             .withColumn(text_column, F.col(f"{result}.text")).drop(result))
 
 
+@F.arrow_udf(returnType=T.StringType())
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([without_spans(t, _as_pairs(found)) for t, found in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+
+
+def _decontaminated_in_rounds(documents: DataFrame, blocks: DataFrame, text_column: str, max_coverage: float) -> DataFrame:
+    """Every round searches all blocks and cuts; only texts that were cut take part in the next one."""
+    rows, key = with_row_keys(documents, "documents")
+    clean, most = [], max_coverage
+    while True:
+        found = saved(_hits_of_all_passes(rows, key, text_column, blocks).where("size(spans) > 0"), "benchmark_hits")
+        clean.append(rows.join(found.select(key), key, "left_anti").select(documents.columns))
+        to_cut = found.where(_n_hit() <= most * F.col("n_words")).select(F.col(key).alias("cut_key"), F.struct("spans").alias("cut_spans"))
+        if to_cut.isEmpty():
+            return reduce(DataFrame.unionAll, clean)
+        cut = _cut(rows[text_column], to_cut["cut_spans.spans"])
+        rows = saved(rows.join(to_cut, rows[key] == to_cut["cut_key"]).select(
+            *(cut.alias(c) if c == text_column else rows[c] for c in rows.columns)), "cut_documents")
+        most = 1.0  # coverage is judged once, on the text as it came
+
+
 def contamination_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which."""
     return contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")).select(
