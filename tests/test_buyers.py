@@ -110,6 +110,14 @@ def test_similar_texts_equal_a_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, found)) == sorted((a, b) for a in texts for b in texts if a < b and one_edit(a, b))
 
 
+def test_no_process_holds_all_hashes_of_the_texts(spark, tmp_path, capsys):
+    spark.createDataFrame([("a@b",), ("a@c",)], "text string").write.parquet(f"{tmp_path}/texts")  # small on disk, as repetitive addresses are
+    pairs = one_edit_apart(spark.read.schema("text string").parquet(f"{tmp_path}/texts"))
+    assert pairs.count() == 1
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_line_changes_turn_an_extract_into_the_next(spark):
     chance = random.Random(13)
     days = [(START + n * DAY).date() for n in (0, 1, 2, 5, 6)]

@@ -14,26 +14,27 @@ from tidyhouse.sources.sinks import write_table
 from tidyhouse.sources.tables import read_landing, read_warehouse
 
 
-def deletions(text: Column) -> Column:
-    """Hashes of ``text`` and of what is left of it without each one of its characters.
-
-    Texts that differ by a replaced character are equal without it, and an inserted one's text without it is the
-    other text. So any two texts one edit apart share a hash.
-    """
+def without_each(text: Column) -> Column:
+    """Hashes of what is left of ``text`` without each one of its characters, in their order."""
     without = lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.char_length(text)))
-    places = F.sequence(F.lit(1), F.char_length(text))
-    return F.array_distinct(F.concat(F.array(F.xxhash64(text)), F.transform(places, lambda i: F.xxhash64(without(i)))))
+    return F.transform(F.sequence(F.lit(1), F.char_length(text)), lambda i: F.xxhash64(without(i)))
 
 
 def one_edit_apart(texts: DataFrame) -> DataFrame:
     """Pairs (a, b), a before b, of the distinct values of ``text`` that one insertion, deletion or replacement turns into each other.
 
-    Only texts that share a hash meet: they have all but one character in common, which holds for few texts however
-    many there are. Each pair that meets is then compared exactly. Texts must not be empty.
+    Texts that differ by a replaced character are equal without it, and stand it at the same place. An inserted
+    character's text without it is the other text. So only texts meet that are one edit apart, each pair once, and the
+    exact comparison is there for equal hashes of different texts. Hashes far outnumber texts, however small the table
+    looks on disk, so both sides are sorted and merged, never held whole. Texts must not be empty.
     """
-    index = texts.select("text", F.explode(deletions(F.col("text"))).alias("key"))
-    met = index.withColumnRenamed("text", "a").join(index.withColumnRenamed("text", "b"), "key").filter("a < b")
-    return met.select("a", "b").distinct().filter(F.levenshtein("a", "b", 1) == 1)
+    places = texts.select("text", F.posexplode(without_each(F.col("text"))).alias("place", "key"))
+    side = lambda name: places.withColumnRenamed("text", name)
+    replaced = side("a").join(side("b").hint("merge"), ["place", "key"]).filter("a < b").select("a", "b")
+    shorter = texts.select(F.col("text").alias("short"), F.xxhash64("text").alias("key"))
+    longer = texts.select(F.col("text").alias("long"), F.explode(F.array_distinct(without_each(F.col("text")))).alias("key"))
+    inserted = shorter.join(longer.hint("merge"), "key").select(F.least("short", "long").alias("a"), F.greatest("short", "long").alias("b"))
+    return replaced.unionByName(inserted).filter(F.levenshtein("a", "b", 1) == 1)
 
 
 def _stars(links: DataFrame, upwards: bool) -> DataFrame:
@@ -91,7 +92,7 @@ def similar_emails(customers: DataFrame) -> DataFrame:
                           .agg(F.array_sort(F.collect_set("customer_id")).alias("ids")), f"{folder}/holders")
     side = lambda name: holders.select(F.col("text").alias(name), F.col("ids").alias(f"customer_ids_{name}"))
     pairs = write_table(one_edit_apart(holders.select("text")), f"{folder}/pairs")
-    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+    return pairs.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b").select(
         F.col("a").alias("email_a"), F.col("b").alias("email_b"), "customer_ids_a", "customer_ids_b")
 
 
