@@ -1,23 +1,21 @@
 """The event feed as a stream: the event fact, hourly counts, checkout outcomes and sessions, all kept current.
 
-The feed corrects itself: copies arrive late, and a later line of an event replaces the earlier one. So each stream
-is a chain of keyed states. The first, per event, turns lines into changes: what an event no longer is, and what
-it is now. The next ones take back and add accordingly, so they never drop a late event and need no watermark.
+The feed corrects itself: copies arrive late, and a later line of an event replaces the earlier one. So each job
+is a chain of streams with keyed states. The first, per event, turns lines into changes: what an event no longer is, and
+what it is now. The next ones read these changes after every micro-batch, so they never drop a late event and need no
+watermark. States are Spark's own aggregates, so no event costs a call into Python.
 
-Results are logs that each micro-batch appends to; the newest row of a key holds. Spark's checkpoint covers states,
-source and log, so a stream stopped at any point goes on with the same ``state_dir``.
+Results are logs that each micro-batch appends to; the newest row of a key holds. Spark's checkpoints cover states and
+sources, so a job stopped at any point goes on with the same ``state_dir``.
 """
 
 from __future__ import annotations
 
-import bisect
-import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidyhouse.operators.dedup import keep_last
 from tidyhouse.operators.rules import REASON, failed, passed, tag_rejects
@@ -27,190 +25,110 @@ from tidyhouse.sources.schemas import FEED_COLUMNS, LANDING_TABLES
 from tidyhouse.sources.sinks import write_table
 from tidyhouse.sources.tables import read_warehouse, table_path
 from tidyhouse.streaming.jobs import overwritten, read_landing_stream
-from tidyhouse.streaming.state import logged
+from tidyhouse.streaming.state import BatchLog, follow_keys
 
 CHECKOUT, PURCHASE = "checkout_started", "purchase"
 
-#: Instants are microseconds since 1970. ``change`` numbers what happened to an event; ``holds`` is false for what it no longer is.
+#: Instants are microseconds since 1970. ``change`` is the micro-batch; ``holds`` is false for what an event no longer is.
 CHANGE = ("event_id string, change long, holds boolean, customer_id long, at long, event_type string, order_id long, source string, "
           "since long, file_id long, line_no int, reject_reason string")
 OUTCOME = "event_id string, change long, holds boolean, revision long, customer_id long, at long, purchased_at long"
-PART = "customer_id long, day long, first long, last long, events long, purchases long, holds boolean"
-SESSION = "customer_id long, first long, last long, events long, purchases long, holds boolean, revision long"
+PART = "customer_id long, day long, revision long, parts array<struct<first: long, last: long, events: long, purchases: long>>"
+SESSION = "customer_id long, revision long, first long, last long, events long, purchases long"
 
+VALUES = ("event_id", "customer_id", "at", "event_type", "order_id", "source")
 
-class EventVersions(StatefulProcessor):
-    """Per event id: its distinct contents. The valid one whose first copy comes last in file order is the event.
 
-    An invalid content is told once, with its reason. ``since`` is when the event was first known.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.contents = handle.getValueState("contents", "change long, since long, contents array<struct<content: string, file_id: long, line_no: int, "
-                                             "reason: string, event_id: string, customer_id: long, at: long, event_type: string, order_id: long, source: string>>")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        change, since, stored = self.contents.get() or (0, time.time_ns() // 1000, [])
-        known = {c[0]: tuple(c) for c in stored}
-        place = lambda c: (c[1], c[2])
-        newest = lambda: max((c for c in known.values() if c[3] is None), key=place, default=None)
-        before, old = newest(), dict(known)
-        for r in rows:
-            line = (r.content, r.file_id, r.line_no, r.reject_reason, r.event_id, r.customer_id, r.at, r.event_type, r.order_id, r.source)
-            known[r.content] = min(known.get(r.content, line), line, key=place)
-        if known == old:
-            return
-
-        def told(c: tuple, holds: bool) -> Row:
-            return Row(event_id=c[4], change=change, holds=holds, customer_id=c[5], at=c[6], event_type=c[7], order_id=c[8], source=c[9],
-                       since=since, file_id=c[1], line_no=c[2], reject_reason=c[3])
-        for content in known.keys() - old.keys():
-            if known[content][3] is not None:
-                yield told(known[content], False)
-        now = newest()
-        if now and (before is None or before[5:] != now[5:]):
-            change += 1
-            if before:
-                yield told(before, False)
-            yield told(now, True)
-        self.contents.update((change, since, list(known.values())))
-
-    def close(self) -> None:
-        pass
-
-
-class CheckoutOutcomes(StatefulProcessor):
-    """Per customer and stretch of time as long as the window: checkouts in it, and purchases in it and the next one."""
-
-    def __init__(self, window: int):
-        self.window = window
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.slot = handle.getValueState("slot", "checkouts array<struct<event_id: string, change: long, revision: long, at: long, purchased_at: long>>, "
-                                                 "purchases array<struct<event_id: string, at: long>>")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        checkouts, purchases = self.slot.get() or ([], [])
-        checkouts, purchases = {c[0]: tuple(c[1:]) for c in checkouts}, {p[0]: p[1] for p in purchases}
-        outcome = lambda event_id, c, holds: Row(event_id=event_id, change=c[0], holds=holds, revision=c[1], customer_id=key[0], at=c[2], purchased_at=c[3])
-        judged = {}
-        for r in sorted(rows, key=lambda r: (r.change, r.holds)):  # what an event no longer is comes before what it is
-            if r.event_type == PURCHASE:
-                purchases.pop(r.event_id, None)
-                if r.holds:
-                    purchases[r.event_id] = r.at
-            else:
-                checkouts.pop(r.event_id, None)
-                judged.pop(r.event_id, None)
-                if r.holds:
-                    checkouts[r.event_id] = (r.change, 0, r.at, None)
-                    judged[r.event_id] = None
-                else:
-                    yield outcome(r.event_id, (r.change, 0, r.at, None), False)
-        times = sorted(purchases.values())
-        for event_id, (change, revision, at, purchased_at) in checkouts.items():
-            n = bisect.bisect_left(times, at)
-            found = times[n] if n < len(times) and times[n] <= at + self.window else None
-            if event_id in judged or found != purchased_at:
-                checkouts[event_id] = (change, revision + 1, at, found)
-                yield outcome(event_id, checkouts[event_id], True)
-        self.slot.update(([(k, *c) for k, c in checkouts.items()], list(purchases.items())))
-
-    def close(self) -> None:
-        pass
-
-
-def joined(stretches: list[tuple], gap: int) -> list[tuple]:
-    """(first, last, events, purchases) of stretches in time order, joined where no more than ``gap`` lies between."""
-    out: list[tuple] = []
-    for first, last, events, purchases in sorted(stretches):
-        if out and first - out[-1][1] <= gap:
-            out[-1] = (out[-1][0], last, out[-1][2] + events, out[-1][3] + purchases)
-        else:
-            out.append((first, last, events, purchases))
-    return out
-
-
-class SessionParts(StatefulProcessor):
-    """Per customer and day: events by instant. Tells which parts of sessions the day has and no longer has."""
-
-    def __init__(self, gap: int):
-        self.gap = gap
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.instants = handle.getValueState("instants", "instants array<struct<at: long, events: long, purchases: long>>")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        instants = {i[0]: (i[1], i[2]) for i in (self.instants.get() or ([],))[0]}
-        parts = lambda: set(joined([(at, at, *counts) for at, counts in instants.items()], self.gap))
-        before = parts()
-        for r in rows:
-            events, purchases = instants.get(r.at, (0, 0))
-            n = 1 if r.holds else -1
-            instants[r.at] = events + n, purchases + n * (r.event_type == PURCHASE)
-        instants = {at: counts for at, counts in instants.items() if counts[0]}
-        now = parts()
-        for holds, changed in ((False, before - now), (True, now - before)):
-            for part in changed:
-                yield Row(**dict(zip(("customer_id", "day", "first", "last", "events", "purchases", "holds"), (*key, *part, holds))))
-        self.instants.update(([(at, *counts) for at, counts in instants.items()],))
-
-    def close(self) -> None:
-        pass
-
-
-class CustomerSessions(StatefulProcessor):
-    """Per customer: the parts of all days, which are few even for the busiest one, joined to sessions."""
-
-    def __init__(self, gap: int):
-        self.gap = gap
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.parts = handle.getValueState("parts", "revision long, parts array<struct<first: long, last: long, events: long, purchases: long>>")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        revision, stored = self.parts.get() or (0, [])
-        parts = {tuple(p) for p in stored}
-        before = set(joined(list(parts), self.gap))
-        for r in sorted(rows, key=lambda r: r.holds):
-            (parts.add if r.holds else parts.discard)((r.first, r.last, r.events, r.purchases))
-        now = set(joined(list(parts), self.gap))
-        revision += 1
-        for holds, changed in ((False, before - now), (True, now - before)):
-            for first, last, events, purchases in changed:
-                yield Row(customer_id=key[0], first=first, last=last, events=events, purchases=purchases, holds=holds, revision=revision)
-        self.parts.update((revision, list(parts)))
-
-    def close(self) -> None:
-        pass
-
-
-def event_changes(lines: DataFrame) -> DataFrame:
-    """CHANGE rows of a stream of landed event lines. Copies change nothing, and invalid lines come with a reason.
-
-    Lines without an event id are told apart by their content, so that they do not meet in one state.
-    """
+def event_versions(lines: DataFrame) -> DataFrame:
+    """The lines seen of each event, for a stream of landed event lines. Each distinct invalid line has a key of its own."""
     content = F.sha2(F.to_json(F.struct(*FEED_COLUMNS["events"])), 256)  # null and empty text stay distinct
     tagged = tag_rejects(C.event_values(lines.withColumn("__content", content)), C.event_rules())
-    key = F.when(F.col("event_id") != "", F.concat(F.lit("id "), "event_id")).otherwise(F.col("__content"))
-    versions = tagged.select(F.coalesce(key, "__content").alias("key"), F.col("__content").alias("content"), "file_id", "line_no", REASON,
-                             "event_id", "customer_id", F.unix_micros("event_ts").alias("at"), "event_type", "order_id", "source")
-    return versions.groupBy("key").transformWithState(EventVersions(), CHANGE, "Append", "None")
+    key = F.when(passed(), F.concat(F.lit("id "), "event_id")).otherwise(F.col("__content"))
+    seen = tagged.withColumns({"key": key, "at": F.unix_micros("event_ts"), "seen": F.unix_micros(F.current_timestamp())})
+    line = F.struct(F.col("__content").alias("content"), "file_id", "line_no", "seen", REASON, F.struct(*VALUES).alias("event"))
+    return seen.groupBy("key").agg(F.collect_set(line).alias("lines")).withColumn("now", F.unix_micros(F.current_timestamp()))
+
+
+def _newest(lines: str) -> Column:
+    """Of sorted lines of an event, the one whose first copy comes last in file order."""
+    first = F.filter(lines, lambda line, i: (i == 0) | (F.get(lines, i - 1)["content"] != line["content"]))
+    return F.array_max(F.transform(first, lambda line: F.struct(line["file_id"], line["line_no"], line[REASON], line["event"])))
+
+
+def event_changes(versions: DataFrame) -> DataFrame:
+    """What events no longer are and what they are now, for events that a micro-batch touched. Copies change nothing,
+    and an invalid line is told once, with its reason."""
+    known = versions.select("now", F.sort_array("lines").alias("lines"), F.array_min(F.transform("lines", lambda line: line["seen"])).alias("since"))
+    known = known.withColumn("earlier", F.filter("lines", lambda line: line["seen"] != F.col("now")))
+    told = known.select("since", _newest("lines").alias("is"), _newest("earlier").alias("was"))
+    row = lambda line, holds: F.struct(F.lit(holds).alias("holds"), F.col(line).alias("line"))
+    valid = F.col("is")[REASON].isNull()
+    news = (F.when(F.col("was").isNull(), F.when(valid, F.array(row("is", True))).otherwise(F.array(row("is", False))))
+            .when(valid & ~F.col("is.event").eqNullSafe(F.col("was.event")), F.array(row("was", False), row("is", True))))
+    return told.select("since", F.explode(news).alias("n")).select("since", "n.holds", "n.line.*").select("*", "event.*").drop("event")
+
+
+def followed_events(lines: DataFrame, state_dir: str, then: Callable[[BatchLog], object] | None = None) -> DataFrame:
+    """CHANGE rows of all lines so far. ``then`` gets the log after each micro-batch."""
+    log = BatchLog(lines.sparkSession, f"{state_dir}/log", CHANGE)
+    return follow_keys(event_versions(lines), event_changes, log, f"{state_dir}/_checkpoint", "change", then and (lambda: then(log)))
+
+
+def _events_now(touched: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest of what was told about each event under a key; ``holds`` is false for one that has left it."""
+    return keep_last(touched.select(*keys, F.explode("events").alias("e")).select(*keys, "e.*"), [*keys, "event_id"], ("change", "holds"))
 
 
-def checkout_outcomes(changes: DataFrame, window: int) -> DataFrame:
-    """OUTCOME rows for CHANGE rows; ``window`` in microseconds. A purchase also answers the stretch before its own."""
+def checkouts_and_purchases(changes: DataFrame, window: int) -> DataFrame:
+    """Both by customer and stretch of time as long as the window (microseconds). A purchase also answers the stretch before its own."""
     slot = F.floor(F.col("at") / window)
     slots = F.when(F.col("event_type") == PURCHASE, F.array(slot - 1, slot)).otherwise(F.array(slot))
-    return (changes.filter(passed() & F.col("event_type").isin(CHECKOUT, PURCHASE)).withColumn("slot", F.explode(slots))
-            .groupBy("customer_id", "slot").transformWithState(CheckoutOutcomes(window), OUTCOME, "Append", "None"))
+    return (changes.filter(passed() & F.col("event_type").isin(CHECKOUT, PURCHASE)).withColumn("slot", F.explode(slots)).groupBy("customer_id", "slot")
+            .agg(F.collect_set(F.struct("event_id", "change", "holds", "at", "event_type")).alias("events")))
+
+
+def checkout_outcomes(touched: DataFrame, window: int) -> DataFrame:
+    """Each checkout of the touched stretches with the first purchase from then on within the window."""
+    backwards = Window.partitionBy("customer_id", "slot").orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    purchase = F.min(F.when(F.col("holds") & (F.col("event_type") == PURCHASE), F.col("at"))).over(backwards)
+    return (_events_now(touched, ["customer_id", "slot"]).withColumn("next", purchase).filter(F.col("event_type") == CHECKOUT)
+            .withColumn("purchased_at", F.when(F.col("next") <= F.col("at") + window, F.col("next"))))
+
+
+def days_of_customers(changes: DataFrame) -> DataFrame:
+    event = F.struct("event_id", "change", "holds", "at", (F.col("event_type") == PURCHASE).alias("purchase"))
+    return (changes.filter(passed()).groupBy("customer_id", F.floor(F.col("at") / 86_400_000_000).alias("day"))
+            .agg(F.collect_set(event).alias("events")))
+
+
+def _numbered(rows: DataFrame, keys: list[str], first: str, last: str, gap: int) -> DataFrame:
+    """``part`` counts up, in time order, where more than ``gap`` lies between a row and the one before it."""
+    in_order = Window.partitionBy(*keys).orderBy(first)
+    return (rows.withColumn("starts", F.when(F.col(first) - F.lag(last).over(in_order) > gap, 1).otherwise(0))
+            .withColumn("part", F.sum("starts").over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))))
+
+
+def session_parts(touched: DataFrame, gap: int) -> DataFrame:
+    """The sessions of each touched day by itself; none for a day that all events have left."""
+    keys = ["customer_id", "day"]
+    # What has left the day stands apart from what is there, so that an emptied day is told too.
+    parts = (_numbered(_events_now(touched, keys), [*keys, "holds"], "at", "at", gap).groupBy(*keys, "holds", "part")
+             .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("events"), F.count_if("purchase").alias("purchases")))
+    return parts.groupBy(*keys).agg(F.collect_list(F.when(F.col("holds"), F.struct("first", "last", "events", "purchases"))).alias("parts"))
+
+
+def parts_of_customers(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("customer_id").agg(F.collect_set(F.struct("day", "revision", "parts")).alias("days"))
 
 
-def customer_sessions(changes: DataFrame, gap: int) -> DataFrame:
-    """SESSION rows for CHANGE rows; ``gap`` in microseconds."""
-    parts = (changes.filter(passed()).withColumn("day", F.floor(F.col("at") / 86_400_000_000)).groupBy("customer_id", "day")
-             .transformWithState(SessionParts(gap), PART, "Append", "None"))
-    return parts.groupBy("customer_id").transformWithState(CustomerSessions(gap), SESSION, "Append", "None")
+def customer_sessions(touched: DataFrame, gap: int) -> DataFrame:
+    """All sessions of the touched customers: parts of their days, which are few even for the busiest one, joined where
+    the gap allows it. A customer without sessions left has a row of nulls."""
+    days = keep_last(touched.select("customer_id", F.explode("days").alias("d")).select("customer_id", "d.*"), ["customer_id", "day"], ("revision",))
+    parts = days.select("customer_id", F.explode_outer("parts").alias("p")).select("customer_id", "p.*")
+    sessions = _numbered(parts, ["customer_id"], "first", "last", gap).groupBy("customer_id", "part").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"), F.sum("purchases").alias("purchases"))
+    return sessions.drop("part")
 
 
 def _landed_events(spark: SparkSession, base_dir: str, source_path: str | None, max_files_per_trigger: int | None) -> DataFrame:
@@ -226,7 +144,7 @@ def stream_events_to_fct_event_job(spark: SparkSession, base_dir: str, source_pa
     up, the log is merged into the stored fact, and the quarantine is written beside it.
     """
     state_dir = state_dir or new_run_dir(spark, "stream_events_to_fct_event")
-    log = logged(spark, event_changes(_landed_events(spark, base_dir, source_path, max_files_per_trigger)), state_dir)
+    log = followed_events(_landed_events(spark, base_dir, source_path, max_files_per_trigger), state_dir)
     values = ["event_id", "customer_id", F.timestamp_micros("at").alias("event_ts"), "event_type", "order_id", "source"]
     run = uuid.uuid4().hex
     write_table(log.filter(failed()).select("file_id", "line_no", *values, REASON), f"{state_dir}/quarantine/{run}")
@@ -242,7 +160,7 @@ def stream_hourly_event_counts_job(spark: SparkSession, base_dir: str, source_pa
     The log tells where events appeared and where a replaced event left its old hour; counts are its sums.
     """
     lines = _landed_events(spark, base_dir, source_path, max_files_per_trigger)
-    log = logged(spark, event_changes(lines), state_dir or new_run_dir(spark, "stream_hourly_event_counts"))
+    log = followed_events(lines, state_dir or new_run_dir(spark, "stream_hourly_event_counts"))
     start = F.date_trunc("hour", F.timestamp_micros("at")).alias("window_start")
     counts = log.filter(passed()).groupBy(start, "event_type").agg(F.sum(F.when(F.col("holds"), 1).otherwise(-1)).alias("events"))
     return counts.filter("events > 0").select(
@@ -257,9 +175,12 @@ def stream_checkout_outcomes_job(spark: SparkSession, base_dir: str, window_hour
     events overturn.
     """
     lines = _landed_events(spark, base_dir, source_path, max_files_per_trigger)
-    log = logged(spark, checkout_outcomes(event_changes(lines), window_hours * 3_600_000_000),
-                  state_dir or new_run_dir(spark, "stream_checkout_outcomes"))
-    return keep_last(log, ["event_id"], ("change", "holds", "revision")).filter("holds").select(
+    state_dir, window = state_dir or new_run_dir(spark, "stream_checkout_outcomes"), window_hours * 3_600_000_000
+    outcomes = BatchLog(spark, f"{state_dir}/outcomes", OUTCOME)
+    followed_events(lines, state_dir, lambda events: follow_keys(
+        checkouts_and_purchases(events.stream(), window), lambda touched: checkout_outcomes(touched, window), outcomes,
+        f"{state_dir}/_checkpoint_outcomes", "revision"))
+    return keep_last(outcomes.all(), ["event_id"], ("change", "holds", "revision")).filter("holds").select(
         "event_id", "customer_id", F.timestamp_micros("at").alias("event_ts"), F.timestamp_micros("purchased_at").alias("purchased_at"))
 
 
@@ -270,7 +191,12 @@ def stream_customer_sessions_job(spark: SparkSession, base_dir: str, gap_minutes
     Every micro-batch writes the sessions that it starts, lengthens, joins, splits or removes.
     """
     lines = _landed_events(spark, base_dir, source_path, max_files_per_trigger)
-    log = logged(spark, customer_sessions(event_changes(lines), gap_minutes * 60_000_000),
-                  state_dir or new_run_dir(spark, "stream_customer_sessions"))
-    return keep_last(log, ["customer_id", "first"], ("revision", "holds")).filter("holds").select(
+    state_dir, gap = state_dir or new_run_dir(spark, "stream_customer_sessions"), gap_minutes * 60_000_000
+    parts, sessions = BatchLog(spark, f"{state_dir}/parts", PART), BatchLog(spark, f"{state_dir}/sessions", SESSION)
+    join_parts = lambda: follow_keys(parts_of_customers(parts.stream()), lambda touched: customer_sessions(touched, gap), sessions,
+                                     f"{state_dir}/_checkpoint_sessions", "revision")
+    followed_events(lines, state_dir, lambda events: follow_keys(
+        days_of_customers(events.stream()), lambda touched: session_parts(touched, gap), parts, f"{state_dir}/_checkpoint_parts", "revision", join_parts))
+    newest = F.max("revision").over(Window.partitionBy("customer_id"))
+    return sessions.all().withColumn("newest", newest).filter("revision = newest and first is not null").select(
         "customer_id", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"), "events", "purchases")

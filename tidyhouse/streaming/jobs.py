@@ -33,7 +33,7 @@ from tidyhouse.plans.warehouse import FACT_ORDER_COLUMNS, MART_COLUMNS
 from tidyhouse.session import new_run_dir, use_utc
 from tidyhouse.sources.schemas import DIM_CUSTOMER, LANDING_SCHEMAS, LANDING_TABLES
 from tidyhouse.sources.sinks import write_table
-from tidyhouse.sources.tables import read_feed_files, read_landing, read_warehouse, table_path
+from tidyhouse.sources.tables import read_feed_files, read_landing, read_warehouse, spread, table_path
 from tidyhouse.streaming.state import BatchLog, logged
 
 
@@ -48,7 +48,7 @@ def read_landing_stream(spark: SparkSession, path: str, feed: str, max_files_per
     reader = spark.readStream.schema(LANDING_SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+    return spread(reader.parquet(stream_source_path(path)))
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:

@@ -1,5 +1,7 @@
 """What streams keep between micro-batches, in the shared folder.
 
+* ``follow_keys`` runs a stream that gathers what Spark keeps by key in aggregates, and logs what a micro-batch
+  changes. Its log can be the source of the next such stream. All work stays in Spark's own functions.
 * ``logged`` runs a stream whose state Spark keeps by key, and appends what it gives to a log.
 * ``BatchLog`` is an append-only table of ``foreachBatch`` streams, with one folder per micro-batch. A batch
   replayed after a failure writes its own folder again.
@@ -13,6 +15,7 @@ from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEYED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,8 +46,9 @@ def committed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 
 
 class BatchLog:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _batch_paths(self, keep: Callable[[int], bool]) -> list[str]:
         return [f"{self.path}/batch={b}" for b in committed_ids(self.spark, self.path, "batch=") if keep(b)]
@@ -66,6 +70,13 @@ class BatchLog:
         known = self.before(batch_id).select(*keys).join(df.select(*keys), keys, "left_semi").distinct()
         return df.join(known, keys, "left_anti")
 
+    def has(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self.path}/batch={batch_id}/_SUCCESS")
+
+    def stream(self) -> DataFrame:
+        """The log as the source of another stream."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/batch=*")
+
     def between(self, first: int, last: int) -> DataFrame:
         return self._read(self._batch_paths(lambda b: first <= b <= last))
 
@@ -81,7 +92,7 @@ class BatchLog:
 
 @contextmanager
 def _keyed_state(spark: SparkSession):
-    """Streams with several states for a key need a store of this kind; other streams keep theirs."""
+    """Keyed states may outgrow the memory of the executors, and some have several values; this store holds them on disk."""
     name = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(name)
     spark.conf.set(name, KEYED_STATE)
@@ -91,6 +102,28 @@ def _keyed_state(spark: SparkSession):
         spark.conf.set(name, before)
 
 
+def follow_keys(stream: DataFrame, tell: Callable[[DataFrame], DataFrame], log: BatchLog, checkpoint: str, number: str,
+                then: Callable[[], object] | None = None) -> DataFrame:
+    """Run a stream of aggregates by key until it has caught up, and return its log.
+
+    ``tell`` turns the keys that a micro-batch touched into rows of the log, which get the batch's number as ``number``.
+    It must read its frame once. ``then`` runs after each batch, such as the stream that reads this log. A batch that
+    is replayed after a failure leaves a finished folder as it is, since others may have read it.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if log.has(batch_id):
+            batch.write.format("noop").mode("overwrite").save()  # the states still have to take in the batch
+        else:
+            log.write(tell(batch).withColumn(number, F.lit(batch_id).cast("bigint")), batch_id)
+        if then:
+            then()
+    with _keyed_state(log.spark):
+        query = (stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return log.all()
+
+
 def logged(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
     """Append what the stream gives to a log until it has caught up, and return the whole log."""
     path = f"{state_dir}/log"
