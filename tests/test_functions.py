@@ -25,6 +25,12 @@ def test_strip_removes_unicode_whitespace_and_keeps_blank_as_empty(spark):
     assert out == ["abc", "", "a b", "z"]
 
 
+def test_strip_looks_at_the_ends_only(spark):
+    cleaned = spark.createDataFrame([("\u2003a\u2003b\r\n",)], "v string").select(clean_text("v"))
+    assert cleaned.first()[0] == "a\u2003b"
+    assert "regexp" not in cleaned._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_case_mapping(spark):
     assert one_column(spark, [" pl ", "éire", "NA"], clean_upper) == ["PL", "ÉIRE", None]
     assert one_column(spark, [" A.B@X.COM "], clean_lower) == ["a.b@x.com"]
