@@ -152,3 +152,12 @@ def test_keyed_streams_equal_one_merge_of_all_lines(spark, data_dir, folder):
     assert fixed(jobs.stream_daily_sales_live_job(spark, base), DAILY_COLUMNS) == fixed(daily_sales_metrics(merged, None), DAILY_COLUMNS)
     columns = ["customer_id", "signup_ts", "country", "email", "is_active"]
     assert (fixed(jobs.stream_customer_upserts_job(spark, base), columns) == fixed(warehouse.load_customers_job(spark, base), columns))
+
+
+@pytest.mark.parametrize("job, checkpoints", [(jobs.stream_order_cdc_merge_job, ["_checkpoint"]),
+                                              (jobs.stream_daily_sales_live_job, ["_checkpoint", "_checkpoint_days"])])
+def test_order_states_are_aggregates_of_spark(spark, base, tmp_path, job, checkpoints):
+    job(spark, base, state_dir=f"{tmp_path}/state")
+    for name in checkpoints:
+        kept = spark.read.format("state-metadata").load(f"{tmp_path}/state/{name}")
+        assert {r.operatorName for r in kept.collect()} == {"stateStoreSave"}

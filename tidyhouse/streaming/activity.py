@@ -25,7 +25,7 @@ from tidyhouse.sources.schemas import FEED_COLUMNS, LANDING_TABLES
 from tidyhouse.sources.sinks import write_table
 from tidyhouse.sources.tables import read_warehouse, table_path
 from tidyhouse.streaming.jobs import overwritten, read_landing_stream
-from tidyhouse.streaming.state import BatchLog, follow_keys
+from tidyhouse.streaming.state import BatchLog, changed, follow_keys
 
 CHECKOUT, PURCHASE = "checkout_started", "purchase"
 
@@ -61,11 +61,7 @@ def event_changes(versions: DataFrame) -> DataFrame:
     known = versions.select("now", F.sort_array("lines").alias("lines"), F.array_min(F.transform("lines", lambda line: line["seen"])).alias("since"))
     known = known.withColumn("earlier", F.filter("lines", lambda line: line["seen"] != F.col("now")))
     told = known.select("since", _newest("lines").alias("is"), _newest("earlier").alias("was"))
-    row = lambda line, holds: F.struct(F.lit(holds).alias("holds"), F.col(line).alias("line"))
-    valid = F.col("is")[REASON].isNull()
-    news = (F.when(F.col("was").isNull(), F.when(valid, F.array(row("is", True))).otherwise(F.array(row("is", False))))
-            .when(valid & ~F.col("is.event").eqNullSafe(F.col("was.event")), F.array(row("was", False), row("is", True))))
-    return told.select("since", F.explode(news).alias("n")).select("since", "n.holds", "n.line.*").select("*", "event.*").drop("event")
+    return changed(told, "event")
 
 
 def followed_events(lines: DataFrame, state_dir: str, then: Callable[[BatchLog], object] | None = None) -> DataFrame:

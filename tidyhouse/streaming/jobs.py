@@ -1,27 +1,24 @@
 """The customer and order loads as streams, the live sales mart, and quarantines of streamed lines.
 
-Landing lines arrive as a file stream and pass the same rules as in the batch jobs. Customers, orders and days of the
-mart are states that Spark keeps by key: a micro-batch touches only its own keys and logs what it changes. Once the
-stream has caught up, the newest changes are laid over the stored table. The checkpoint covers source, states and log, so
-a stopped job started again with the same ``state_dir`` goes on where it stopped.
+Landing lines arrive as a file stream and pass the same rules as in the batch jobs. Customers, orders and the buyers of
+a day are states that Spark keeps by key in its own aggregates, so no line costs a call into Python: a micro-batch touches
+only its own keys and logs what it changes. The checkpoint covers source and states, so a stopped job started again with
+the same ``state_dir`` goes on where it stopped.
 
 Every state remembers which line it came from, so results don't depend on where micro-batches begin.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import functools
 import os
-import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidyhouse.functions.money import MONEY, with_eur_columns
 from tidyhouse.functions.parse import utc_day
@@ -31,10 +28,10 @@ from tidyhouse.operators.rules import REASON, failed, passed, tag_rejects
 from tidyhouse.plans import cleaning as C
 from tidyhouse.plans.warehouse import FACT_ORDER_COLUMNS, MART_COLUMNS
 from tidyhouse.session import new_run_dir, use_utc
-from tidyhouse.sources.schemas import DIM_CUSTOMER, LANDING_SCHEMAS, LANDING_TABLES
+from tidyhouse.sources.schemas import DIM_CUSTOMER, FCT_ORDER, LANDING_SCHEMAS, LANDING_TABLES
 from tidyhouse.sources.sinks import write_table
 from tidyhouse.sources.tables import read_feed_files, read_landing, read_warehouse, spread, table_path
-from tidyhouse.streaming.state import BatchLog, logged
+from tidyhouse.streaming.state import BatchLog, changed, follow_keys
 
 
 def stream_source_path(path: str) -> str:
@@ -58,45 +55,22 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
-
-
 def overwritten(stored: DataFrame, newest: DataFrame, key: str) -> DataFrame:
     """``stored`` with the rows of ``newest`` in place of its own. A key keeps its ``loaded_at``; a new one gets ``since``."""
     incoming = newest.join(stored.select(key, "loaded_at"), key, "left").withColumn("loaded_at", F.coalesce("loaded_at", "since"))
     return stored.join(newest, key, "left_anti").select(*stored.columns).unionByName(incoming.select(*stored.columns))
 
 
-def _state_key(id_column: str) -> Column:
-    """Valid lines meet by id, while every invalid line has a state of its own, which makes its copies known."""
-    line = F.concat(F.lit("line "), "file_id", F.lit(":"), "line_no")
-    return F.when(passed(), F.concat(F.lit("id "), F.col(id_column).cast("string"))).otherwise(line)
+def _state_keys(id_column: str) -> list[Column]:
+    """Valid lines meet by id, while every invalid line has a state of its own, with its copies."""
+    return [F.when(passed(), F.col(id_column)).alias("valid_id"), *(F.when(failed(), F.col(c)).alias(f"invalid_{c}") for c in ("file_id", "line_no"))]
 
 
 # ----------------------------------------------------------------------------------------------
 # customers
 
-CUSTOMER_LINE = ("file_id long, line_no int, customer_id long, signup_at long, country string, email string, is_active boolean, "
-                 "reject_reason string, since long")
-
-
-class LastLine(StatefulProcessor):
-    """Per customer: the place of the last line in file order. A later line is told; so is an invalid one, once."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "file_id long, line_no int, since long")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        place = lambda r: (r.file_id, r.line_no)
-        line, held = max(rows, key=place), self.last.get()
-        if held is None or place(line) > (held[0], held[1]):
-            since = held[2] if held else time.time_ns() // 1000
-            self.last.update((*place(line), since))
-            yield Row(**{k: v for k, v in line.asDict().items() if k != "key"}, since=since)
-
-    def close(self) -> None:
-        pass
+CUSTOMER_LINE = ("file_id long, line_no int, customer_id long, signup_ts timestamp, country string, email string, is_active boolean, "
+                 "reject_reason string, since timestamp, change long")
 
 
 def _quarantine(log: BatchLog, rejects: DataFrame, batch_id: int) -> None:
@@ -111,12 +85,13 @@ def stream_customer_upserts_job(spark: SparkSession, base_dir: str, source_path:
     state_dir = state_dir or new_run_dir(spark, "stream_customer_upserts")
     source_path = source_path or table_path(base_dir, LANDING_TABLES["customers"])
     tagged = C.tag_customers(read_landing_stream(spark, source_path, "customers", max_files_per_trigger))
-    lines = tagged.select(_state_key("customer_id").alias("key"), "file_id", "line_no", "customer_id", F.unix_micros("signup_ts").alias("signup_at"),
-                          "country", "email", "is_active", REASON)
-    log = logged(spark, lines.groupBy("key").transformWithState(LastLine(), CUSTOMER_LINE, "Append", "None"), state_dir)
-    log = log.withColumns({"signup_ts": F.timestamp_micros("signup_at"), "since": F.timestamp_micros("since")}).drop("signup_at")
+    line = F.struct("file_id", "line_no", "customer_id", "signup_ts", "country", "email", "is_active", REASON)
+    last = (tagged.withColumn("seen", F.current_timestamp()).groupBy(*_state_keys("customer_id"))
+            .agg(F.max(line).alias("last"), F.min("seen").alias("since")))
+    log = follow_keys(last, lambda touched: touched.select("last.*", "since"), BatchLog(spark, f"{state_dir}/log", CUSTOMER_LINE),
+                      f"{state_dir}/_checkpoint", "change")
     run = uuid.uuid4().hex
-    write_table(log.filter(failed()).drop("since"), f"{state_dir}/quarantine/{run}")
+    write_table(distinct_lines(log.filter(failed())).drop("since", "change"), f"{state_dir}/quarantine/{run}")
     dim = overwritten(read_warehouse(spark, base_dir, "wh_customer"), keep_last(log.filter(passed()), ["customer_id"]), "customer_id")
     return write_table(dim.select(*DIM_CUSTOMER.names), f"{state_dir}/dim_customer/{run}")
 
@@ -152,99 +127,16 @@ def _tagged_order_lines(batch: DataFrame, parents: DataFrame) -> DataFrame:
     return tag_rejects(lines, C.order_rules(F.col("__has_parent"))).drop("__has_parent")
 
 
-#: What happened to an order: ``holds`` is false for what it no longer is. Instants are microseconds since 1970, money in EUR is cents.
-ORDER_STATE = ("revision long, customer_id long, created long, updated long, status string, amount_cents long, discount_cents long, "
-               "net_cents long, file_id long, line_no int")
-STATE_NAMES = tuple(field.split()[0] for field in ORDER_STATE.split(", "))
-ORDER_CHANGE = f"{ORDER_STATE}, order_id long, holds boolean, amount double, discount double, currency string, reject_reason string, since long"
+#: Instants are microseconds since 1970, money in EUR is cents. ``change`` is the micro-batch; ``holds`` is false for what an order no longer is.
+ORDER_VALUES = ("order_id", "customer_id", "created", "updated", "status", "amount_cents", "discount_cents", "net_cents")
+ORDER_CHANGE = ("order_id long, change long, holds boolean, customer_id long, created long, updated long, status string, amount_cents long, "
+                "discount_cents long, net_cents long, loaded long, file_id long, line_no int, amount double, discount double, currency string, "
+                "reject_reason string")
 DAY = "floor(created / 86400000000)"
-#: What a buyer's orders add to a day, and a day's totals after a change.
-DAY_CHANGE = "day long, orders long, refunded long, paid long, buyers long, gross long, net long"
-DAY_TOTALS = f"{DAY_CHANGE}, revision long, since long"
+#: What a micro-batch adds to a day.
+DAY_CHANGE = "day long, revision long, orders long, refunded long, paid long, buyers long, gross long, net long, since long"
 TOTALS = ("orders", "refunded", "paid", "buyers", "gross", "net")
-
-
-class OrderVersions(StatefulProcessor):
-    """Per order: the first line, in file order, of the greatest valid version, if that beats the stored order."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.order = handle.getValueState("order", ORDER_STATE)
-
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        self.order.update(tuple(initialState[name] for name in STATE_NAMES))
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        line = min(rows, key=lambda r: (-(r.updated or 0), r.file_id, r.line_no))
-        held = self.order.get()
-        held = held and Row(*STATE_NAMES)(*held)
-        if held is None:
-            taken = True
-        elif held.updated is None or line.updated is None:
-            taken = False  # a stored order without a version stays, and an invalid line is told once
-        else:
-            # Of lines with the same version the first in file order counts, whichever batch brings it.
-            earlier = held.file_id is not None and (line.file_id, line.line_no) < (held.file_id, held.line_no)
-            taken = line.updated > held.updated or (line.updated == held.updated and earlier)
-        if not taken or (held and line.reject_reason):
-            return
-        since = time.time_ns() // 1000
-        revision = held.revision + 1 if held else 1
-        if held:
-            yield Row(**{**held.asDict(), "revision": revision}, order_id=line.order_id, holds=False, amount=None, discount=None, currency=None,
-                      reject_reason=None, since=since)
-        yield Row(**{k: v for k, v in line.asDict().items() if k != "key"}, revision=revision, holds=True, since=since)
-        self.order.update((revision, *(line[name] for name in STATE_NAMES[1:])))
-
-    def close(self) -> None:
-        pass
-
-
-class DayBuyers(StatefulProcessor):
-    """Per day and customer: the number of paid orders. Tells what changed orders add to the day's totals."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.paid = handle.getValueState("paid", "paid long")
-
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        self.paid.update((initialState.paid,))
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        before = (self.paid.get() or (0,))[0]
-        orders = refunded = paid = gross = net = 0
-        for r in rows:
-            n = 1 if r.holds else -1
-            orders += n
-            refunded += n * (r.status == REFUNDED)
-            if r.status == PAID:
-                paid, gross, net = paid + n, gross + n * (r.amount_cents or 0), net + n * (r.net_cents or 0)
-        self.paid.update((before + paid,))
-        buyers = 0 if key[1] is None else (before + paid > 0) - (before > 0)
-        yield Row(day=key[0], orders=orders, refunded=refunded, paid=paid, buyers=buyers, gross=gross, net=net)
-
-    def close(self) -> None:
-        pass
-
-
-class SalesDays(StatefulProcessor):
-    """Per day: the totals of its orders, told after every change."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.totals = handle.getValueState("totals", DAY_TOTALS)
-
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        self.totals.update((key[0], *(initialState[name] for name in TOTALS), 0, 0))
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        held = self.totals.get() or (key[0], *(0 for _ in TOTALS), 0, 0)
-        totals = list(held[1:7])
-        for r in rows:
-            totals = [t + r[name] for t, name in zip(totals, TOTALS)]
-        now = (key[0], *totals, held[7] + 1, time.time_ns() // 1000)
-        self.totals.update(now)
-        yield Row("day", *TOTALS, "revision", "since")(*now)
-
-    def close(self) -> None:
-        pass
+LATEST = 2**63 - 1
 
 
 def _in_cents(orders: DataFrame) -> DataFrame:
@@ -257,62 +149,96 @@ def _in_eur(cents: str, money: str) -> Column:
     return (F.col(cents).cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast(money)
 
 
-def _order_changes(spark: SparkSession, base_dir: str, source_path: str | None, state_dir: str,
-                   max_files_per_trigger: int | None) -> tuple[DataFrame, DataFrame]:
-    """ORDER_CHANGE rows of the order feed, and the stored orders that its states start with.
+def order_versions(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions seen of each order, for streams of judged lines and of stored orders.
+
+    The greatest struct holds: the greatest version and, among lines with the same one, the first in file order. A
+    stored order goes before lines of its version, and one without a version is never replaced.
+    """
+    now = F.unix_micros(F.current_timestamp())
+    lines = lines.withColumns({"version": F.when(passed(), F.col("updated")), "loaded": now, "before": -F.col("file_id")})
+    stored = stored.withColumns({"version": F.coalesce("updated", F.lit(LATEST)), "loaded": F.unix_micros("loaded_at"), "before": F.lit(LATEST)})
+    both = lines.unionByName(stored.drop("loaded_at"), allowMissingColumns=True).withColumn("seen", now)
+    quarantined = (F.when(failed(), F.col(c)).alias(c) for c in ("amount", "discount", "currency"))
+    version = F.struct("version", "before", (-F.col("line_no")).alias("before_in_file"), F.struct(*ORDER_VALUES).alias("order"), "file_id", "line_no",
+                       *quarantined, REASON, "loaded", "seen")
+    return both.groupBy(*_state_keys("order_id")).agg(F.collect_set(version).alias("versions")).withColumn("now", now)
+
+
+def order_changes(touched: DataFrame) -> DataFrame:
+    """What orders no longer are and what they are now, for orders that a micro-batch touched."""
+    earlier = F.filter("versions", lambda v: v["seen"] != F.col("now"))
+    return changed(touched.select(F.array_max("versions").alias("is"), F.array_max(earlier).alias("was")), "order")
+
+
+def followed_orders(spark: SparkSession, base_dir: str, source_path: str | None, state_dir: str, max_files_per_trigger: int | None,
+                    then: Callable[[BatchLog], object] | None = None) -> DataFrame:
+    """ORDER_CHANGE rows of the stored orders and the order feed so far. ``then`` gets the log after each micro-batch.
 
     Customers count if they landed before the start; an order that came with a later one is quarantined as an orphan.
     """
     use_utc(spark)
     lines = read_landing_stream(spark, source_path or table_path(base_dir, LANDING_TABLES["orders"]), "orders", max_files_per_trigger)
     tagged = _in_cents(with_eur_columns(_tagged_order_lines(lines, _stream_parents(spark, base_dir, state_dir)())))
-    stored = _in_cents(read_warehouse(spark, base_dir, "wh_order")).withColumns({
-        "revision": F.lit(0).cast("bigint"), "file_id": F.lit(None).cast("bigint"), "line_no": F.lit(None).cast("int")})
-    first = stored.select(F.concat(F.lit("id "), F.col("order_id").cast("string")).alias("key"), *STATE_NAMES)
-    changes = (tagged.select(_state_key("order_id").alias("key"), "order_id", *STATE_NAMES[1:], "amount", "discount", "currency", REASON)
-               .groupBy("key").transformWithState(OrderVersions(), ORDER_CHANGE, "Append", "None", first.groupBy("key")))
-    return changes, stored
+    stored = _in_cents(spark.readStream.schema(FCT_ORDER).parquet(stream_source_path(table_path(base_dir, "wh_order"))))
+    versions = order_versions(tagged.select(*ORDER_VALUES, "file_id", "line_no", "amount", "discount", "currency", REASON),
+                              stored.select(*ORDER_VALUES, "loaded_at"))
+    log = BatchLog(spark, f"{state_dir}/log", ORDER_CHANGE)
+    return follow_keys(versions, order_changes, log, f"{state_dir}/_checkpoint", "change", then and (lambda: then(log)))
 
 
 def stream_order_cdc_merge_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
                                state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply the order change feed line by line to the order fact, strictly newer versions only."""
     state_dir = state_dir or new_run_dir(spark, "stream_order_cdc_merge")
-    changes, stored = _order_changes(spark, base_dir, source_path, state_dir, max_files_per_trigger)
-    log = logged(spark, changes, state_dir).withColumns({"created_at": F.timestamp_micros("created"), "updated_at": F.timestamp_micros("updated")})
+    log = followed_orders(spark, base_dir, source_path, state_dir, max_files_per_trigger).withColumns(
+        {"created_at": F.timestamp_micros("created"), "updated_at": F.timestamp_micros("updated")})
     run = uuid.uuid4().hex
     write_table(log.filter(failed()).select(*ORDER_REJECTS.names), f"{state_dir}/quarantine/{run}")
     money = {f"{column}_eur": _in_eur(f"{name}_cents", MONEY) for name, column in (("amount", "amount"), ("discount", "discount"), ("net", "net_amount"))}
-    newest = (keep_last(log.filter(passed() & F.col("holds")), ["order_id"], ("revision",))
-              .withColumns({**money, "loaded_at": F.timestamp_micros("since")}).select(*FACT_ORDER_COLUMNS))
-    merged = stored.join(newest, "order_id", "left_anti").select(*FACT_ORDER_COLUMNS).unionByName(newest)
-    return write_table(merged, f"{state_dir}/fct_order/{run}")
+    orders = keep_last(log.filter(passed()), ["order_id"], ("change", "holds")).withColumns({**money, "loaded_at": F.timestamp_micros("loaded")})
+    return write_table(orders.select(*FACT_ORDER_COLUMNS), f"{state_dir}/fct_order/{run}")
+
+
+def orders_of_buyers(changes: DataFrame) -> DataFrame:
+    """What was told about the orders of each day and customer."""
+    now = F.unix_micros(F.current_timestamp())
+    dated = changes.filter(passed()).withColumns({"day": F.expr(DAY), "seen": now}).filter("day is not null")
+    order = F.struct("order_id", "change", F.when(F.col("holds"), 1).otherwise(-1).cast("bigint").alias("n"), "status", "amount_cents", "net_cents",
+                     "seen")
+    return dated.groupBy("day", "customer_id").agg(F.collect_set(order).alias("orders")).withColumn("now", now)
+
+
+def day_changes(touched: DataFrame) -> DataFrame:
+    """What a micro-batch adds to the totals of its days. A customer is a buyer of the day while a paid order is there."""
+    def total(orders: Column, value: Callable[[Column], Column]) -> Column:
+        return F.aggregate(orders, F.lit(0).cast("bigint"), lambda so_far, o: so_far + o["n"] * F.coalesce(value(o).cast("bigint"), F.lit(0)))
+    paid = lambda o: o["status"] == PAID
+    new, old = F.filter("orders", lambda o: o["seen"] == F.col("now")), F.filter("orders", lambda o: o["seen"] != F.col("now"))
+    buys = lambda orders: (total(orders, paid) > 0).cast("bigint")
+    added = {"orders": total(new, lambda o: F.lit(1)), "refunded": total(new, lambda o: o["status"] == REFUNDED), "paid": total(new, paid),
+             "buyers": F.when(F.col("customer_id").isNull(), 0).otherwise(buys(F.col("orders")) - buys(old)),
+             "gross": total(new, lambda o: F.when(paid(o), o["amount_cents"])), "net": total(new, lambda o: F.when(paid(o), o["net_cents"]))}
+    return touched.select("day", "now", *(v.alias(k) for k, v in added.items())).groupBy("day").agg(
+        *(F.sum(name).alias(name) for name in TOTALS), F.max("now").alias("since"))
 
 
 def stream_daily_sales_live_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
                                 state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the daily sales mart current while the order change feed streams in.
 
-    A changed order leaves its old day and joins its new one. Every micro-batch logs the new totals of the days
-    that it touches; a day without orders left has no row.
+    A changed order leaves its old day and joins its new one. Every micro-batch logs what it adds to the days
+    that it touches, and the mart is the sum; a day without orders left has no row.
     """
     state_dir = state_dir or new_run_dir(spark, "stream_daily_sales_live")
-    changes, stored = _order_changes(spark, base_dir, source_path, state_dir, max_files_per_trigger)
-    dated, paid = stored.withColumn("day", F.expr(DAY)).filter("day is not null"), F.col("status") == PAID
-    buyers = dated.filter(paid).groupBy("day", "customer_id").agg(F.count(F.lit(1)).alias("paid"))
-    days = dated.groupBy("day").agg(
-        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("status") == REFUNDED).alias("refunded"), F.count_if(paid).alias("paid"),
-        F.count_distinct(F.when(paid, F.col("customer_id"))).alias("buyers"),
-        *(F.coalesce(F.sum(F.when(paid, F.col(cents))), F.lit(0)).alias(name) for name, cents in (("gross", "amount_cents"), ("net", "net_cents"))))
-    added = (changes.filter(passed()).withColumn("day", F.expr(DAY)).filter("day is not null").groupBy("day", "customer_id")
-             .transformWithState(DayBuyers(), DAY_CHANGE, "Append", "None", buyers.groupBy("day", "customer_id")))
-    log = logged(spark, added.groupBy("day").transformWithState(SalesDays(), DAY_TOTALS, "Append", "None", days.groupBy("day")), state_dir)
-    never = days.select("day", *TOTALS, F.lit(-1).cast("bigint").alias("revision"), F.lit(None).cast("bigint").alias("since"))
-    newest = keep_last(log.unionByName(never), ["day"], ("revision",)).filter("orders > 0")
+    days = BatchLog(spark, f"{state_dir}/days", DAY_CHANGE)
+    followed_orders(spark, base_dir, source_path, state_dir, max_files_per_trigger, lambda orders: follow_keys(
+        orders_of_buyers(orders.stream()), day_changes, days, f"{state_dir}/_checkpoint_days", "revision"))
+    newest = days.all().groupBy("day").agg(*(F.sum(name).alias(name) for name in TOTALS), F.max("since").alias("since")).filter("orders > 0")
     mart = with_ratios(newest.select(
         F.date_from_unix_date(F.col("day").cast("int")).alias("dt"), F.col("paid").alias("paid_orders"), F.col("buyers").alias("unique_buyers"),
         _in_eur("gross", TOTAL).alias("gross_revenue_eur"), _in_eur("net", TOTAL).alias("net_revenue_eur"), F.col("refunded").alias("__refunded"),
-        F.col("orders").alias("__orders"), F.coalesce(F.timestamp_micros("since"), F.lit(_now())).alias("updated_at")))
+        F.col("orders").alias("__orders"), F.timestamp_micros("since").alias("updated_at")))
     return write_table(mart.select(*MART_COLUMNS), f"{state_dir}/mart_daily_sales/{uuid.uuid4().hex}")
 
 

@@ -2,7 +2,7 @@
 
 * ``follow_keys`` runs a stream that gathers what Spark keeps by key in aggregates, and logs what a micro-batch
   changes. Its log can be the source of the next such stream. All work stays in Spark's own functions.
-* ``logged`` runs a stream whose state Spark keeps by key, and appends what it gives to a log.
+* ``changed`` tells what a key no longer is and what it is now.
 * ``BatchLog`` is an append-only table of ``foreachBatch`` streams, with one folder per micro-batch. A batch
   replayed after a failure writes its own folder again.
 
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidyhouse.operators.rules import REASON
+
 KEYED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 def _fs(spark: SparkSession, path: str):
@@ -124,10 +126,14 @@ def follow_keys(stream: DataFrame, tell: Callable[[DataFrame], DataFrame], log:
     return log.all()
 
 
-def logged(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
-    """Append what the stream gives to a log until it has caught up, and return the whole log."""
-    path = f"{state_dir}/log"
-    with _keyed_state(spark):
-        (stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{state_dir}/_checkpoint")
-         .outputMode("append").trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema(stream.schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], stream.schema)
+def changed(told: DataFrame, values: str) -> DataFrame:
+    """Rows for what keys no longer are (``holds`` is false) and what they are now, from the structs ``was`` and ``is`` of each key.
+
+    Nothing is told where ``values``, a struct within both, stay the same. What fails a rule is told once, with its reason.
+    """
+    row = lambda line, holds: F.struct(F.lit(holds).alias("holds"), F.col(line).alias("line"))
+    valid = F.col("is")[REASON].isNull()
+    news = (F.when(F.col("was").isNull(), F.when(valid, F.array(row("is", True))).otherwise(F.array(row("is", False))))
+            .when(valid & ~F.col(f"is.{values}").eqNullSafe(F.col(f"was.{values}")), F.array(row("was", False), row("is", True))))
+    others = [c for c in told.columns if c not in ("is", "was")]
+    return told.select(*others, F.explode(news).alias("n")).select(*others, "n.holds", "n.line.*").select("*", f"{values}.*").drop(values)
