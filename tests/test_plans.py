@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tidyhouse.plans import activity, feeds, sales
+from tidyhouse.plans import activity, feeds, sales, warehouse
 
 
 def physical_plan(df) -> str:
@@ -33,3 +33,8 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     stored_orders = [s for s in scans if "order_id:bigint" in s]
     assert stored_orders and all("amount_eur" not in s and "loaded_at" not in s for s in stored_orders)
+
+
+@pytest.mark.parametrize("merged", [warehouse.merged_customers, warehouse.merged_orders, warehouse.merged_events])
+def test_a_merge_does_not_clean_its_feed_again_for_each_use(spark, data_dir, merged):
+    assert "/raw_" not in merged(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().toString()

@@ -92,19 +92,24 @@ def merge_events(target: DataFrame, clean_events: DataFrame, run_ts) -> DataFram
     return M.upsert_overwrite(target, clean_events, EVENT_KEY, run_ts)
 
 
+def _merged(spark: SparkSession, target: DataFrame, source: DataFrame, merge: Callable, run_ts, name: str) -> DataFrame:
+    """The merge of a cleaned feed, which is written first: a merge reads its source several times, and cleaning costs far more."""
+    return merge(target, write_table(source, f"{new_run_dir(spark, 'merged')}/{name}_source"), run_ts)
+
+
 def merged_customers(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     b = Batch(spark, base_dir)
-    return merge_customers(b.stored("wh_customer"), b.clean_customers(), run_ts)
+    return _merged(spark, b.stored("wh_customer"), b.clean_customers(), merge_customers, run_ts, "dim_customer")
 
 
 def merged_orders(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     b = Batch(spark, base_dir)
-    return merge_orders(b.stored("wh_order"), b.clean_orders(), run_ts)
+    return _merged(spark, b.stored("wh_order"), order_fact_rows(b.clean_orders()), merge_orders, run_ts, "fct_order")
 
 
 def merged_events(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     b = Batch(spark, base_dir)
-    return merge_events(b.stored("wh_event"), b.clean_events(), run_ts)
+    return _merged(spark, b.stored("wh_event"), b.clean_events(), merge_events, run_ts, "fct_event")
 
 
 # ----------------------------------------------------------------------------------------------
