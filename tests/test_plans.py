@@ -38,3 +38,8 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 @pytest.mark.parametrize("merged", [warehouse.merged_customers, warehouse.merged_orders, warehouse.merged_events])
 def test_a_merge_does_not_clean_its_feed_again_for_each_use(spark, data_dir, merged):
     assert "/raw_" not in merged(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().toString()
+
+
+def test_profiled_lines_are_spread_before_they_are_sorted(spark, data_dir):
+    plan = physical_plan(feeds.column_profile_job(spark, f"{data_dir}/sf0.001"))
+    assert len(re.findall(r"Exchange hashpartitioning\(file_id#\d+L?, line_no#\d+, \d+\), REPARTITION_BY_NUM", plan.split("Initial Plan")[0])) == 3

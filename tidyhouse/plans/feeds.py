@@ -19,7 +19,7 @@ from tidyhouse.plans import cleaning as C
 from tidyhouse.session import new_run_dir, use_utc
 from tidyhouse.sources.schemas import FEED_COLUMNS
 from tidyhouse.sources.sinks import write_sorted, write_table
-from tidyhouse.sources.tables import read_feed_files, read_landing
+from tidyhouse.sources.tables import read_feed_files, read_landing, spread
 
 FEEDS = ("customers", "orders", "events")
 
@@ -263,13 +263,14 @@ def column_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls, missing tokens, blanks, padding, distinct values and length per landing column.
 
     The columns of a feed are unpivoted into (column_name, value) with ``stack`` and profiled by
-    one grouping, so the work is one pass per feed whatever the number of columns.
+    one grouping, so the work is one pass per feed whatever the number of columns. Lines are spread by their
+    place first, so that no task sorts or groups more of them than its share, however large the files are.
     """
     use_utc(spark)
     parts = []
     for feed in FEEDS:
         cols = FEED_COLUMNS[feed]
-        lines = distinct_lines(read_landing(spark, base_dir, feed))
+        lines = distinct_lines(spread(read_landing(spark, base_dir, feed), "file_id", "line_no"))
         pairs = ", ".join(f"'{c}', `{c}`" for c in cols)
         long = lines.select(F.expr(f"stack({len(cols)}, {pairs}) as (column_name, value)"))
         v = F.col("value")
