@@ -122,6 +122,17 @@ def test_csv_files_land_once_in_file_order(spark, tmp_path):
         (7, 1, " 1.0 ", 'a "b",\r\nc\\', None, None), (7, 2, "2", None, "de", None), (8, 1, "3", "x", "PL", None)]
 
 
+def test_landed_csv_files_are_not_opened_again(spark, tmp_path):
+    def deliver(file_id, text):
+        (tmp_path / f"in/file_id={file_id}").mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"in/file_id={file_id}/part.csv").write_text(text)
+        return append_new_files(read_csv_extracts(spark, f"{tmp_path}/in", "customers", most_columns=5), f"{tmp_path}/landed")
+    deliver(1, "customer_id,country\n1,PL\n")
+    deliver(2, "customer_id,country\n2,DE\n")
+    (tmp_path / "in/file_id=1/part.csv").write_text("a,b,c,d,e,f\n")  # made up: reading this header would fail
+    assert sorted((r.file_id, r.customer_id) for r in deliver(3, "customer_id\n3\n").collect()) == [(1, "1"), (2, "2"), (3, "3")]
+
+
 def test_csv_files_may_order_their_columns_differently(spark, tmp_path):
     # Made-up extracts; the third has a column of its own, the fourth only a header.
     for name, text in (("1", "customer_id,email,country\n1,a@x,PL\n"), ("2", "country,customer_id,email\nDE,2,b@x\nFR,3,\n"),

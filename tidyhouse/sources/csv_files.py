@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,18 @@ from tidyhouse.functions.text import MISSING_TOKENS
 from tidyhouse.sources.schemas import FEED_COLUMNS
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Each file has a folder of its own; Spark would start a task for each of them to list it."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def read_csv_extracts(spark: SparkSession, path: str, feed: str, most_columns: int = 40) -> DataFrame:
     """The records of one feed's files, ``<path>/file_id=<id>/*.csv``, as delivered text in file order.
 
@@ -19,9 +34,10 @@ def read_csv_extracts(spark: SparkSession, path: str, feed: str, most_columns: i
     """
     columns = FEED_COLUMNS[feed]
     places = [f"_{n}" for n in range(most_columns)]
-    values = (spark.read.schema(", ".join(f"{p} string" for p in places) + ", file_id long").option("multiLine", True).option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
-              .select("file_id", F.col("_metadata.file_path").alias("file"), F.array(*places).alias("values"), F.monotonically_increasing_id().alias("at")))
+    with _few_listing_tasks(spark):
+        files = (spark.read.schema(", ".join(f"{p} string" for p in places) + ", file_id long").option("multiLine", True).option("escape", '"')
+                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    values = (files.select("file_id", F.col("_metadata.file_path").alias("file"), F.array(*places).alias("values"), F.monotonically_increasing_id().alias("at")))
     in_order = Window.partitionBy("file_id").orderBy("at")
     records = (values.withColumn("is_header", ~F.col("file").eqNullSafe(F.lag("file").over(in_order)))
                .withColumn("header", F.last(F.when(F.col("is_header"), F.col("values")), ignorenulls=True).over(in_order))
@@ -35,12 +51,14 @@ def read_csv_extracts(spark: SparkSession, path: str, feed: str, most_columns: i
 def append_new_files(lines: DataFrame, table_path: str) -> DataFrame:
     """Append the files of ``lines`` that the landing table does not hold yet; return the whole table.
 
-    Rows already in the table stay as they are, and landing a file again adds nothing.
+    Rows already in the table stay as they are, and landing a file again adds nothing. Files that have landed are named
+    in the filter, so that where each file has its own partition they are not even opened.
     """
     spark = lines.sparkSession
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        landed = spark.read.schema(lines.schema).parquet(table_path).select("file_id").distinct()
-        lines = lines.join(landed, "file_id", "left_anti").select(lines.columns)
+        landed = spark.read.schema(lines.schema).parquet(table_path).where("file_id is not null").select("file_id").distinct().collect()
+        if landed:
+            lines = lines.where(f"file_id is null or file_id not in ({', '.join(str(r.file_id) for r in landed)})")
     lines.write.mode("append").parquet(table_path)
     return spark.read.schema(lines.schema).parquet(table_path)
