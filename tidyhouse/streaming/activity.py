@@ -1,9 +1,12 @@
 """The event feed as a stream: the event fact, hourly counts, checkout outcomes and sessions, all kept current.
 
-The feed corrects itself: copies arrive late, and a later line of an event replaces the earlier one. So each job
-is a chain of streams with keyed states. The first, per event, turns lines into changes: what an event no longer is, and
-what it is now. The next ones read these changes after every micro-batch, so they never drop a late event and need no
-watermark. States are Spark's own aggregates, so no event costs a call into Python.
+The feed corrects itself: copies arrive late, and a later line of an event replaces the earlier one.
+
+* The event fact and the hourly counts need each event only once the stream has caught up. Their micro-batches
+  judge their own lines and append them to a log, from which the events are taken.
+* Checkout outcomes and sessions are chains of streams with keyed states. The first, per event, turns lines into changes:
+  what an event no longer is, and what it is now. The next ones read these changes after every micro-batch, so they never
+  drop a late event and need no watermark. States are Spark's own aggregates, so no event costs a call into Python.
 
 Results are logs that each micro-batch appends to; the newest row of a key holds. Spark's checkpoints cover states and
 sources, so a job stopped at any point goes on with the same ``state_dir``.
@@ -17,14 +20,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyhouse.operators.dedup import keep_last
+from tidyhouse.operators.dedup import keep_first, keep_last
 from tidyhouse.operators.rules import REASON, failed, passed, tag_rejects
 from tidyhouse.plans import cleaning as C
 from tidyhouse.session import new_run_dir, use_utc
 from tidyhouse.sources.schemas import FEED_COLUMNS, LANDING_TABLES
 from tidyhouse.sources.sinks import write_table
-from tidyhouse.sources.tables import read_warehouse, table_path
-from tidyhouse.streaming.jobs import overwritten, read_landing_stream
+from tidyhouse.sources.tables import read_warehouse, spread, table_path
+from tidyhouse.streaming.jobs import landing_stream, overwritten, run_until_caught_up
 from tidyhouse.streaming.state import BatchLog, changed, follow_keys
 
 CHECKOUT, PURCHASE = "checkout_started", "purchase"
@@ -38,11 +41,42 @@ SESSION = "customer_id long, revision long, first long, last long, events long,
 
 VALUES = ("event_id", "customer_id", "at", "event_type", "order_id", "source")
 
+#: A landed line, the first of its copies in its micro-batch. ``content`` is the digest of its delivered text.
+LINE = ("file_id long, line_no int, event_id string, customer_id long, event_ts timestamp, event_type string, order_id long, source string, "
+        "reject_reason string, content binary, seen timestamp")
+
+
+def _content() -> Column:
+    return F.sha2(F.to_json(F.struct(*FEED_COLUMNS["events"])), 256)  # null and empty text stay distinct
+
+
+def logged_lines(lines: DataFrame, state_dir: str) -> DataFrame:
+    """The first copy of every line of an event stream so far, judged, from a log that each micro-batch appends to.
+
+    The log is all that is kept between micro-batches, and no micro-batch reads it. An exact copy of a line of another
+    micro-batch is dropped here.
+    """
+    log = BatchLog(lines.sparkSession, f"{state_dir}/lines", LINE)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        first = C.first_exact_copies(batch).withColumn("__content", F.unhex(_content()))
+        judged = tag_rejects(C.event_values(first), C.event_rules())
+        log.write(judged.withColumnRenamed("__content", "content").withColumn("seen", F.current_timestamp()), batch_id)
+    run_until_caught_up(lines, handle, f"{state_dir}/_checkpoint_lines")
+    # One exchange serves this step and the choice of each event's last line; lines without an id are spread by their text.
+    event = F.when(F.col("event_id") != "", F.col("event_id").cast("binary")).otherwise(F.col("content"))
+    return keep_first(spread(log.all().withColumn("event", event), "event"), ["event", "content"])
+
+
+def logged_events(lines: DataFrame) -> DataFrame:
+    """The last valid line of each event; ``since`` is when the event was first seen."""
+    since = F.min("seen").over(Window.partitionBy("event"))
+    return keep_last(lines.filter(passed()).withColumn("since", since), ["event"])
+
 
 def event_versions(lines: DataFrame) -> DataFrame:
     """The lines seen of each event, for a stream of landed event lines. Each distinct invalid line has a key of its own."""
-    content = F.sha2(F.to_json(F.struct(*FEED_COLUMNS["events"])), 256)  # null and empty text stay distinct
-    tagged = tag_rejects(C.event_values(lines.withColumn("__content", content)), C.event_rules())
+    tagged = tag_rejects(C.event_values(spread(lines).withColumn("__content", _content())), C.event_rules())
     key = F.when(passed(), F.concat(F.lit("id "), "event_id")).otherwise(F.col("__content"))
     seen = tagged.withColumns({"key": key, "at": F.unix_micros("event_ts"), "seen": F.unix_micros(F.current_timestamp())})
     line = F.struct(F.col("__content").alias("content"), "file_id", "line_no", "seen", REASON, F.struct(*VALUES).alias("event"))
@@ -129,24 +163,21 @@ def customer_sessions(touched: DataFrame, gap: int) -> DataFrame:
 
 def _landed_events(spark: SparkSession, base_dir: str, source_path: str | None, max_files_per_trigger: int | None) -> DataFrame:
     use_utc(spark)
-    return read_landing_stream(spark, source_path or table_path(base_dir, LANDING_TABLES["events"]), "events", max_files_per_trigger)
+    return landing_stream(spark, source_path or table_path(base_dir, LANDING_TABLES["events"]), "events", max_files_per_trigger)
 
 
 def stream_events_to_fct_event_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
                                    state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the event feed as a stream into the event fact, where a later valid line of an event wins.
 
-    Each micro-batch logs only what it changes, and the invalid lines that it finds. Once the stream has caught
-    up, the log is merged into the stored fact, and the quarantine is written beside it.
+    Each micro-batch logs its own lines. Once the stream has caught up, the log's events are merged into the stored
+    fact, and the quarantine is written beside it.
     """
-    state_dir = state_dir or new_run_dir(spark, "stream_events_to_fct_event")
-    log = followed_events(_landed_events(spark, base_dir, source_path, max_files_per_trigger), state_dir)
-    values = ["event_id", "customer_id", F.timestamp_micros("at").alias("event_ts"), "event_type", "order_id", "source"]
-    run = uuid.uuid4().hex
-    write_table(log.filter(failed()).select("file_id", "line_no", *values, REASON), f"{state_dir}/quarantine/{run}")
-    events = keep_last(log.filter(passed()), ["event_id"], ("change", "holds")).select(*values, F.timestamp_micros("since").alias("since"))
-    merged = overwritten(read_warehouse(spark, base_dir, "wh_event"), events, "event_id")
-    return write_table(merged, f"{state_dir}/fct_event/{run}")
+    state_dir, run = state_dir or new_run_dir(spark, "stream_events_to_fct_event"), uuid.uuid4().hex
+    lines = logged_lines(_landed_events(spark, base_dir, source_path, max_files_per_trigger), state_dir)
+    write_table(lines.filter(failed()).select("file_id", "line_no", *C.EVENT_COLUMNS, REASON), f"{state_dir}/quarantine/{run}")
+    events = write_table(logged_events(lines).select(*C.EVENT_COLUMNS, "since"), f"{state_dir}/events/{run}")
+    return write_table(overwritten(read_warehouse(spark, base_dir, "wh_event"), events, "event_id"), f"{state_dir}/fct_event/{run}")
 
 
 def stream_hourly_event_counts_job(spark: SparkSession, base_dir: str, source_path: str | None = None,

@@ -41,11 +41,15 @@ def stream_source_path(path: str) -> str:
     return path
 
 
-def read_landing_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landing_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LANDING_SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return spread(reader.parquet(stream_source_path(path)))
+    return reader.parquet(stream_source_path(path))
+
+
+def read_landing_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return spread(landing_stream(spark, path, feed, max_files_per_trigger))
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
