@@ -3,9 +3,13 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from tidyhouse.plans.activity import clean_events, sessionize_events_job
-from tidyhouse.sources.schemas import LANDING_SCHEMAS
-from tidyhouse.streaming.activity import stream_checkout_outcomes_job, stream_customer_sessions_job
+from tidyhouse.plans.feeds import clean_events_rejects_job
+from tidyhouse.sources.schemas import FCT_EVENT, LANDING_SCHEMAS
+from tidyhouse.streaming.activity import (stream_checkout_outcomes_job, stream_customer_sessions_job, stream_events_to_fct_event_job,
+                                          stream_hourly_event_counts_job)
 
 COLUMNS = ["customer_id", "session_start", "session_end", "events", "purchases"]
 
@@ -53,3 +57,22 @@ def test_streams_follow_a_feed_that_corrects_itself(spark, tmp_path):
                 later = [t for _, c, t, k in events if c == customer and k == "purchase" and 0 <= (t - at).total_seconds() <= 86_400]
                 expected.append((event_id, customer, at, min(later, default=None)))
         assert sorted(map(tuple, outcomes.collect()), key=lambda r: r[0]) == sorted(expected)
+
+
+def test_event_fact_and_hourly_counts_follow_a_feed_without_a_state_per_event(spark, tmp_path):
+    rows = made_up_feed(5) + [(5, 900 + n, None, "1", None, "error", None, "web") for n in (1, 1, 2)]
+    landing, base, state = f"{tmp_path}/landing", f"{tmp_path}/base", tmp_path / "state"
+    spark.createDataFrame([], FCT_EVENT).write.parquet(f"{base}/wh_event.parquet")
+    for batch in range(6):
+        land(spark, [r for r in rows if r[0] == batch], landing, batch)
+        if batch in (1, 5):  # two starts
+            fact = stream_events_to_fct_event_job(spark, base, source_path=landing, state_dir=f"{state}/fact", max_files_per_trigger=1)
+            hourly = stream_hourly_event_counts_job(spark, base, source_path=landing, state_dir=f"{state}/hourly", max_files_per_trigger=2)
+    spark.read.schema(LANDING_SCHEMAS["events"]).parquet(landing).write.parquet(f"{base}/raw_events.parquet")
+    in_order = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    clean = clean_events(spark, base)
+    assert in_order(fact.drop("loaded_at")) == in_order(clean)
+    assert in_order(hourly.drop("window_end")) == in_order(clean.groupBy(F.date_trunc("hour", "event_ts"), "event_type").count())
+    last = max((state / "fact/quarantine").iterdir(), key=os.path.getmtime)
+    assert in_order(spark.read.parquet(str(last)).drop("file_id", "line_no")) == in_order(clean_events_rejects_job(spark, base))
+    assert not list(state.glob("*/*/state"))

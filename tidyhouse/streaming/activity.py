@@ -184,13 +184,11 @@ def stream_hourly_event_counts_job(spark: SparkSession, base_dir: str, source_pa
                                    state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly clean event counts per type over the event stream, late events in their own hour.
 
-    The log tells where events appeared and where a replaced event left its old hour; counts are its sums.
+    A replaced event counts in the hour of its last line only, whichever micro-batches its lines came with.
     """
     lines = _landed_events(spark, base_dir, source_path, max_files_per_trigger)
-    log = followed_events(lines, state_dir or new_run_dir(spark, "stream_hourly_event_counts"))
-    start = F.date_trunc("hour", F.timestamp_micros("at")).alias("window_start")
-    counts = log.filter(passed()).groupBy(start, "event_type").agg(F.sum(F.when(F.col("holds"), 1).otherwise(-1)).alias("events"))
-    return counts.filter("events > 0").select(
+    events = logged_events(logged_lines(lines, state_dir or new_run_dir(spark, "stream_hourly_event_counts")))
+    return events.groupBy(F.date_trunc("hour", "event_ts").alias("window_start"), "event_type").agg(F.count(F.lit(1)).alias("events")).select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "event_type", "events")
 
 
