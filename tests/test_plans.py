@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tidyhouse.plans import activity, feeds, sales, warehouse
+from tidyhouse.sources.schemas import LANDING_SCHEMAS, LANDING_TABLES, WAREHOUSE_SCHEMAS
 
 
 def physical_plan(df) -> str:
@@ -35,11 +36,19 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert stored_orders and all("amount_eur" not in s and "loaded_at" not in s for s in stored_orders)
 
 
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory):
+    base = str(tmp_path_factory.mktemp("empty"))
+    for name, schema in [*((LANDING_TABLES[feed], schema) for feed, schema in LANDING_SCHEMAS.items()), *WAREHOUSE_SCHEMAS.items()]:
+        spark.createDataFrame([], schema).write.parquet(f"{base}/{name}.parquet")
+    return base
+
+
 @pytest.mark.parametrize("merged", [warehouse.merged_customers, warehouse.merged_orders, warehouse.merged_events])
-def test_a_merge_does_not_clean_its_feed_again_for_each_use(spark, data_dir, merged):
-    assert "/raw_" not in merged(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().toString()
+def test_a_merge_does_not_clean_its_feed_again_for_each_use(spark, empty_tables, merged):
+    assert "/raw_" not in merged(spark, empty_tables)._jdf.queryExecution().toString()
 
 
-def test_profiled_lines_are_spread_before_they_are_sorted(spark, data_dir):
-    plan = physical_plan(feeds.column_profile_job(spark, f"{data_dir}/sf0.001"))
+def test_profiled_lines_are_spread_before_they_are_sorted(spark, empty_tables):
+    plan = physical_plan(feeds.column_profile_job(spark, empty_tables))
     assert len(re.findall(r"Exchange hashpartitioning\(file_id#\d+L?, line_no#\d+, \d+\), REPARTITION_BY_NUM", plan.split("Initial Plan")[0])) == 3
