@@ -43,11 +43,11 @@ def keep_first(df: DataFrame, keys: Sequence[Column | str],
     return _top1(df, keys, [F.col(c).asc() for c in position])
 
 
-def keep_newest_version(df: DataFrame, key: str, version: str,
+def keep_newest_version(df: DataFrame, key: str | Sequence[str], version: str,
                         position: Sequence[str] = POSITION) -> DataFrame:
     """One row per key value (all null keys form one group): the greatest ``version``.
 
     A null version ranks below every value; equal versions go to the later line in file order.
     """
     order = [F.col(version).desc_nulls_last()] + [F.col(c).desc() for c in position]
-    return _top1(df, [key], order)
+    return _top1(df, [key] if isinstance(key, str) else key, order)

@@ -12,29 +12,36 @@ is only anti-joined against the batch's keys and semi-joined to fetch the stored
 needs; with a small batch, adaptive execution broadcasts the key side at runtime and the target
 is never shuffled. Each result row carries a ``_change`` tag (inserted, updated, unchanged) that
 reports can count; ``drop_change`` removes it before a write.
+
+``overwrites_in_turn`` and ``newer_in_turn`` apply the same rules to the batches of many days at once, each merged into
+what the day before left. They return every row that the table held on any of these days, with the day on which it came
+(``held_from``, null for a row from before) and the day on which it left (``held_until``, null for one that is still there).
+So the work grows with the batches, not with the days times the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHANGE = "_change"
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+FROM, UNTIL = "held_from", "held_until"
+
 
 class SourceKeyError(ValueError):
     """The batch has a null or repeated key; nothing may be written."""
 
 
-def key_violations(source: DataFrame, key: str) -> DataFrame:
-    """Source keys that are null or repeated, with how often they occur."""
-    return source.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1))
+def key_violations(source: DataFrame, key: str, *batch: str) -> DataFrame:
+    """Source keys that are null or repeated, with how often they occur. ``batch`` tells several batches apart."""
+    return source.groupBy(key, *batch).count().filter(F.col(key).isNull() | (F.col("count") > 1))
 
 
-def require_unique_key(source: DataFrame, key: str) -> None:
+def require_unique_key(source: DataFrame, key: str, *batch: str) -> None:
     """Raise ``SourceKeyError`` when a key is null or repeated (an action over the batch only)."""
-    bad = key_violations(source, key).limit(5).collect()
+    bad = key_violations(source, key, *batch).limit(5).collect()
     if bad:
         shown = ", ".join(f"{r[key]!r} x{r['count']}" for r in bad)
         raise SourceKeyError(f"source key {key} is null or repeated: {shown}")
@@ -99,3 +106,39 @@ def upsert_if_newer(target: DataFrame, source: DataFrame, key: str, version: str
     )
     kept = target.join(taken.select(key), key, "left_anti").withColumn(CHANGE, F.lit(UNCHANGED))
     return kept.unionByName(taken)
+
+
+def midnight_after(day: Column | str) -> Column:
+    """The load time of a day's batch."""
+    return F.date_add(day, 1).cast("timestamp")
+
+
+def _held_in_turn(target: DataFrame, sources: DataFrame, loaded_at: str) -> DataFrame:
+    """Stored rows and the rows of every day's batch, which is stamped with its load time."""
+    batches = sources.withColumn(loaded_at, midnight_after(FROM))
+    return target.withColumn(FROM, F.lit(None).cast("date")).unionByName(batches.select(*target.columns, FROM))
+
+
+def _until_the_next(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of a key replace each other; the first one is an insert unless it was stored before."""
+    in_turn = Window.partitionBy(key).orderBy(FROM)
+    change = F.when(F.col(FROM).isNull(), UNCHANGED).when(F.row_number().over(in_turn) == 1, INSERTED).otherwise(UPDATED)
+    return rows.withColumns({UNTIL: F.lead(FROM).over(in_turn), CHANGE: change})
+
+
+def overwrites_in_turn(target: DataFrame, sources: DataFrame, key: str, loaded_at: str = "loaded_at") -> DataFrame:
+    """``upsert_overwrite`` for one batch a day; ``sources`` names each row's day in ``held_from``."""
+    first = F.first(loaded_at).over(Window.partitionBy(key).orderBy(FROM))
+    return _until_the_next(_held_in_turn(target, sources, loaded_at), key).withColumn(loaded_at, first)
+
+
+def newer_in_turn(target: DataFrame, sources: DataFrame, key: str, version: str, loaded_at: str = "loaded_at") -> DataFrame:
+    """``upsert_if_newer`` for one batch a day; ``sources`` names each row's day in ``held_from``.
+
+    A row that was refused has no newer version than the one held, so the newest version so far is always the held one.
+    """
+    in_turn = Window.partitionBy(key).orderBy(FROM)
+    newest = F.max(version).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    replaceable = F.first(version).over(in_turn).isNotNull()  # a row without a version is never replaced
+    taken = F.col(FROM).isNull() | (F.row_number().over(in_turn) == 1) | (replaceable & (F.col(version) > newest))
+    return _until_the_next(_held_in_turn(target, sources, loaded_at).withColumn("__taken", taken).filter("__taken").drop("__taken"), key)

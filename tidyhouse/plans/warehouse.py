@@ -458,16 +458,15 @@ def _done(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _new_attempt(day_dir: str) -> str:
+def new_attempt(day_dir: str) -> str:
     return f"{day_dir}/attempt={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
 
 
-def _finished_attempt(spark: SparkSession, day_dir: str) -> str | None:
-    """The attempt that completed this day, if one did. What other attempts left behind is never read."""
-    if not _done(spark, f"{day_dir}/finished"):
-        return None
-    row = spark.read.schema("value string").text(f"{day_dir}/finished").agg(F.min("value")).first()
-    return row[0]
+def finished_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """The attempts that completed, in order. What other attempts left behind is never read."""
+    if not _done(spark, f"{folder}/finished"):
+        return []
+    return [r[0] for r in spark.read.schema("value string").text(f"{folder}/finished").distinct().orderBy("value").collect()]
 
 
 def _finish(spark: SparkSession, day_dir: str, attempt: str) -> None:
@@ -493,17 +492,6 @@ def daily_run(spark: SparkSession, base_dir: str, extract_date: dt.date, state:
     return WarehouseRun(batch, out_dir, run_ts, parents="dimension").run()
 
 
-STATE_NAMES = {"wh_customer": "dim_customer", "wh_order": "fct_order", "wh_event": "fct_event",
-               "wh_daily_sales": "mart_daily_sales"}
-STATE_SCHEMAS = {"dim_customer": DIM_CUSTOMER, "fct_order": FCT_ORDER, "fct_event": FCT_EVENT,
-                 "mart_daily_sales": MART_DAILY_SALES}
-
-
-def _read_day_state(spark: SparkSession, day_dir: str) -> dict[str, DataFrame]:
-    return {wh: spark.read.schema(STATE_SCHEMAS[name]).parquet(f"{day_dir}/{name}")
-            for wh, name in STATE_NAMES.items()}
-
-
 def daily_dag_run_job(spark: SparkSession, base_dir: str, extract_date: dt.date | None = None,
                       state_dir: str | None = None) -> DataFrame:
     """One scheduled run: load that extract day's customer, order and event files into the stored
@@ -517,32 +505,10 @@ def daily_dag_run_job(spark: SparkSession, base_dir: str, extract_date: dt.date
     extract_date = extract_date or extract_dates(spark, base_dir)[0]
     state_dir = state_dir or new_run_dir(spark, "daily_dag_run")
     day_dir = f"{state_dir}/extract_date={extract_date.isoformat()}"
-    if attempt := _finished_attempt(spark, day_dir):
-        return spark.read.parquet(f"{attempt}/report")
-    attempt = _new_attempt(day_dir)
+    if attempts := finished_attempts(spark, day_dir):
+        return spark.read.parquet(f"{attempts[0]}/report")
+    attempt = new_attempt(day_dir)
     run = daily_run(spark, base_dir, extract_date, {}, attempt)
     report = write_table(run.report(spark, extract_date), f"{attempt}/report")
     _finish(spark, day_dir, attempt)
     return report
-
-
-def catchup_daily_loads_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Run every extract day in order, each on the warehouse state the previous day left.
-
-    Each day's tables are written under ``state_dir``; rerunning with the same ``state_dir``
-    resumes after the last finished day. Returns the reports of all days.
-    """
-    use_utc(spark)
-    state_dir = state_dir or new_run_dir(spark, "catchup_daily_loads")
-    state: dict[str, DataFrame] = {}
-    reports = []
-    for day in extract_dates(spark, base_dir):
-        day_dir = f"{state_dir}/extract_date={day.isoformat()}"
-        if not (attempt := _finished_attempt(spark, day_dir)):
-            attempt = _new_attempt(day_dir)
-            write_table(daily_run(spark, base_dir, day, state, attempt).report(spark, day), f"{attempt}/report")
-            _finish(spark, day_dir, attempt)
-        state = _read_day_state(spark, attempt)
-        reports.append(f"{attempt}/report")
-    schema = "extract_date date, step string, target string, metric string, value bigint"
-    return spark.read.schema(schema).parquet(*reports) if reports else spark.createDataFrame([], schema)
