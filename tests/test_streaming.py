@@ -1,8 +1,10 @@
 """Streams over a landing table split into one file per delivered file: the final tables equal the
 batch loads whatever the micro-batch boundaries, and a restart continues without loss or repeats."""
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -161,3 +163,26 @@ def test_order_states_are_aggregates_of_spark(spark, base, tmp_path, job, checkp
     for name in checkpoints:
         kept = spark.read.format("state-metadata").load(f"{tmp_path}/state/{name}")
         assert {r.operatorName for r in kept.collect()} == {"stateStoreSave"}
+
+
+def test_only_rejected_order_lines_have_a_state(spark, tmp_path):
+    schemas, ts, base, state = jobs.LANDING_SCHEMAS, "2026-07-0{}T10:00:00Z", str(tmp_path), f"{tmp_path}/state"
+    save = lambda rows, schema, name: spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/{name}.parquet")
+    at = lambda day: dt.datetime(2026, 7, day, 10, tzinfo=dt.timezone.utc)
+    # Made-up orders: 1 has a newer line, 2 an equal one, and 3 is stored without a version.
+    save([(i, 7, at(1), updated, "shipped", *map(Decimal, (5, 0, 5)), at(1)) for i, updated in ((1, at(2)), (2, at(3)), (3, None))], FCT_ORDER, "wh_order")
+    save([(1, 1, "7", ts.format(1), "PL", None, "true")], schemas["customers"], "raw_customers")
+    (tmp_path / "raw_orders.parquet").mkdir()
+    run = lambda: {r.order_id: (int(r.amount_eur), r.status) for r in jobs.stream_order_cdc_merge_job(
+        spark, base, source_path=f"{base}/raw_orders.parquet", state_dir=state).collect()}
+    assert run() == {i: (5, "shipped") for i in (1, 2, 3)}  # no file has landed yet
+    line = lambda file, n, order, updated, status="paid": (file, n, str(order), "7", ts.format(1), ts.format(updated), status, f"{10 * file + n}", "0", "EUR")
+    first = [line(1, n, order, 3) for n, order in enumerate((1, 2, 3, 4))] + [line(1, 8, 5, 3, "odd")]
+    for lines in (first, [*first, line(2, 1, 4, 4), line(2, 2, 1, 2), line(2, 3, 6, 2, "odd")]):  # the second start brings retry copies
+        save(lines, schemas["orders"], "raw_orders")
+        last = run()
+    assert last == {1: (10, "paid"), 2: (5, "shipped"), 3: (5, "shipped"), 4: (21, "paid")}
+    quarantine = max((tmp_path / "state/quarantine").iterdir(), key=os.path.getmtime)
+    rejected = [(1, 8, "invalid_status"), (2, 3, "invalid_status")]
+    assert rows(spark.read.parquet(str(quarantine)), ["file_id", "line_no", "reject_reason"]) == rejected
+    assert spark.read.format("statestore").load(f"{state}/_checkpoint").count() == len(rejected)

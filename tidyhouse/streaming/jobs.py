@@ -1,9 +1,10 @@
 """The customer and order loads as streams, the live sales mart, and quarantines of streamed lines.
 
-Landing lines arrive as a file stream and pass the same rules as in the batch jobs. Customers, orders and the buyers of
-a day are states that Spark keeps by key in its own aggregates, so no line costs a call into Python: a micro-batch touches
-only its own keys and logs what it changes. The checkpoint covers source and states, so a stopped job started again with
-the same ``state_dir`` goes on where it stopped.
+Landing lines arrive as a file stream and pass the same rules as in the batch jobs. The order fact needs each order only
+once the stream has caught up, so its micro-batches just log their judged lines. Customers, rejected lines and, for the live
+mart, orders and the buyers of a day are states that Spark keeps by key in its own aggregates, so no line costs a call into
+Python: a micro-batch touches only its own keys and logs what it changes. The checkpoint covers source and states, so a stopped
+job started again with the same ``state_dir`` goes on where it stopped.
 
 Every state remembers which line it came from, so results don't depend on where micro-batches begin.
 """
@@ -20,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyhouse.functions.money import MONEY, with_eur_columns
+from tidyhouse.functions.money import with_eur_columns
 from tidyhouse.functions.parse import utc_day
-from tidyhouse.operators.dedup import distinct_lines, keep_last
+from tidyhouse.operators.dedup import distinct_lines, keep_first, keep_last
 from tidyhouse.operators.metrics import PAID, REFUNDED, TOTAL, with_ratios
 from tidyhouse.operators.rules import REASON, failed, passed, tag_rejects
 from tidyhouse.plans import cleaning as C
@@ -191,17 +192,47 @@ def followed_orders(spark: SparkSession, base_dir: str, source_path: str | None,
     return follow_keys(versions, order_changes, log, f"{state_dir}/_checkpoint", "change", then and (lambda: then(log)))
 
 
+#: A landed order line, judged when its micro-batch came.
+ORDER_LINE = ("file_id long, line_no int, order_id long, customer_id long, created_at timestamp, updated_at timestamp, status string, "
+              "amount double, discount double, currency string, reject_reason string, seen timestamp")
+REJECTED = f"{ORDER_LINE}, change long"
+
+
+def logged_orders(spark: SparkSession, base_dir: str, source_path: str | None, state_dir: str, max_files_per_trigger: int | None) -> BatchLog:
+    """The order lines so far, judged, as a log that each micro-batch appends to and none reads."""
+    log, parents = BatchLog(spark, f"{state_dir}/lines", ORDER_LINE), _stream_parents(spark, base_dir, state_dir)
+    lines = read_landing_stream(spark, source_path or table_path(base_dir, LANDING_TABLES["orders"]), "orders", max_files_per_trigger)
+    run_until_caught_up(lines, lambda batch, batch_id: log.write(
+        _tagged_order_lines(batch, parents()).withColumn("seen", F.current_timestamp()), batch_id), f"{state_dir}/_checkpoint_lines")
+    return log
+
+
+def newest_orders(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order's greatest version; among equal ones the stored one, then the first valid line in file order.
+
+    A stored order without a version is never replaced.
+    """
+    valid = with_eur_columns(lines.filter(passed())).withColumnRenamed("seen", "loaded_at")
+    versions = stored.select(*FACT_ORDER_COLUMNS).unionByName(valid.select(*FACT_ORDER_COLUMNS, "file_id", "line_no"), allowMissingColumns=True)
+    older = -F.coalesce(F.unix_micros("updated_at"), F.lit(LATEST))
+    return keep_first(versions.withColumn("older", older), ["order_id"], ("older", "file_id", "line_no")).select(*FACT_ORDER_COLUMNS)
+
+
 def stream_order_cdc_merge_job(spark: SparkSession, base_dir: str, source_path: str | None = None,
                                state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply the order change feed line by line to the order fact, strictly newer versions only."""
-    state_dir = state_dir or new_run_dir(spark, "stream_order_cdc_merge")
-    log = followed_orders(spark, base_dir, source_path, state_dir, max_files_per_trigger).withColumns(
-        {"created_at": F.timestamp_micros("created"), "updated_at": F.timestamp_micros("updated")})
-    run = uuid.uuid4().hex
-    write_table(log.filter(failed()).select(*ORDER_REJECTS.names), f"{state_dir}/quarantine/{run}")
-    money = {f"{column}_eur": _in_eur(f"{name}_cents", MONEY) for name, column in (("amount", "amount"), ("discount", "discount"), ("net", "net_amount"))}
-    orders = keep_last(log.filter(passed()), ["order_id"], ("change", "holds")).withColumns({**money, "loaded_at": F.timestamp_micros("loaded")})
-    return write_table(orders.select(*FACT_ORDER_COLUMNS), f"{state_dir}/fct_order/{run}")
+    """Apply the order change feed line by line to the order fact, strictly newer versions only.
+
+    Each micro-batch logs its own lines. Only rejected lines have a state, which tells a retry copy from a new line. Once the
+    stream has caught up, the newest versions are merged with the stored orders, and the quarantine is written beside them.
+    """
+    use_utc(spark)
+    state_dir, run = state_dir or new_run_dir(spark, "stream_order_cdc_merge"), uuid.uuid4().hex
+    lines = logged_orders(spark, base_dir, source_path, state_dir, max_files_per_trigger)
+    rejects = lines.stream().filter(failed()).groupBy("file_id", "line_no").agg(F.min(F.struct("seen", *ORDER_REJECTS.names[2:])).alias("line"))
+    told = follow_keys(rejects, lambda touched: touched.select("file_id", "line_no", "line.*"), BatchLog(spark, f"{state_dir}/rejects", REJECTED),
+                       f"{state_dir}/_checkpoint", "change")
+    write_table(distinct_lines(told).select(*ORDER_REJECTS.names), f"{state_dir}/quarantine/{run}")
+    return write_table(newest_orders(read_warehouse(spark, base_dir, "wh_order"), lines.all()), f"{state_dir}/fct_order/{run}")
 
 
 def orders_of_buyers(changes: DataFrame) -> DataFrame:
